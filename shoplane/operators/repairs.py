@@ -135,9 +135,11 @@ def fix_applications(facts: DataFrame, fixes: DataFrame, fx: DataFrame) -> tuple
     """Split facts into rows no fix selects, and the audit of selected rows.
 
     Returns (untouched fact rows, audit) where audit has one row per fix and
-    selected fact row, in request order: fix_id, requested_at, the six fact
-    columns with total_price as before any fix, old_price, new_price, and
-    ``_step``/``_n_steps`` (position of the fix among the row's fixes).
+    selected fact row, in request order: fix_id, requested_at, the columns
+    of ``facts`` with total_price as before any fix, old_price, new_price,
+    ``_mult`` and ``_step``/``_n_steps`` (position of the fix among the
+    row's fixes). Extra columns of ``facts`` (partition columns, say) are
+    carried through.
 
     Identical fact rows are handled as one distinct row with a multiplicity,
     so the sequential application needs no row identifier and each group
@@ -152,10 +154,11 @@ def fix_applications(facts: DataFrame, fixes: DataFrame, fx: DataFrame) -> tuple
         .withColumn("_hit", F.col("_d").isNotNull() | F.col("_o").isNotNull())
         .drop("_d", "_o")
     )
-    untouched = flagged.where(~F.col("_hit")).select(*FACT_COLUMNS)
+    row_cols = facts.columns
+    untouched = flagged.where(~F.col("_hit")).select(*row_cols)
     selected = (
         flagged.where(F.col("_hit"))
-        .groupBy(*FACT_COLUMNS)
+        .groupBy(*row_cols)
         .agg(F.count(F.lit(1)).alias("_mult"))
     )
     date_pairs = selected.join(
@@ -166,11 +169,11 @@ def fix_applications(facts: DataFrame, fixes: DataFrame, fx: DataFrame) -> tuple
     ).drop("sel_order_id")
     pairs = with_effective_rate(date_pairs.unionByName(id_pairs), fx, name="_eff")
     factor = F.coalesce(F.col("fix_rate"), F.col("_eff"))
-    row_key: list[Column] = [F.col(c) for c in FACT_COLUMNS]
+    row_key: list[Column] = [F.col(c) for c in row_cols]
     w = Window.partitionBy(*row_key).orderBy("requested_at", "fix_id")
     w_all = Window.partitionBy(*row_key)
     stepped = pairs.select(
-        *FACT_COLUMNS,
+        *row_cols,
         "_mult",
         "fix_id",
         "requested_at",
@@ -180,7 +183,7 @@ def fix_applications(facts: DataFrame, fixes: DataFrame, fx: DataFrame) -> tuple
         F.count(F.lit(1)).over(w_all).alias("_n_steps"),
     )
     audit = stepped.select(
-        *FACT_COLUMNS,
+        *row_cols,
         "_mult",
         "fix_id",
         "requested_at",
@@ -198,13 +201,16 @@ def _repeat(df: DataFrame) -> DataFrame:
 
 
 def apply_price_fixes(facts: DataFrame, fixes: DataFrame, fx: DataFrame) -> DataFrame:
-    """All fact rows after every distinct fix request is applied once."""
+    """All fact rows after every distinct fix request is applied once.
+
+    Columns are those of ``facts``.
+    """
     untouched, audit = fix_applications(facts, fixes, fx)
     last = audit.where(F.col("_step") == F.col("_n_steps")).select(
-        *[F.col("new_price").alias(c) if c == "total_price" else F.col(c) for c in FACT_COLUMNS],
+        *[F.col("new_price").alias(c) if c == "total_price" else F.col(c) for c in facts.columns],
         "_mult",
     )
-    return untouched.unionByName(_repeat(last).select(*FACT_COLUMNS))
+    return untouched.unionByName(_repeat(last).select(*facts.columns))
 
 
 def audit_price_fixes(facts: DataFrame, fixes: DataFrame, fx: DataFrame) -> DataFrame:
