@@ -35,6 +35,8 @@ _OTHER_DIGITS, _ASCII_OF_OTHER_DIGITS = _decimal_digit_tables()
 # information separators, which also count as white space when parsing.
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 _INTEGER_TEXT = r"^[+-]?[0-9]+(_[0-9]+)*$"
+# Plain ASCII integers of at most 18 digits always fit in 64 bits.
+_PLAIN_INTEGER = r"^[+-]?[0-9]{1,18}$"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
@@ -50,16 +52,22 @@ def trim_space(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """True for NULL, empty or all-white-space text."""
     c = _col(c)
-    return c.isNull() | (F.length(trim_space(c)) == 0)
+    return c.isNull() | c.rlike(r"(?U)^[\s\x1c-\x1f]*$")
 
 
 def parse_integer(c: Column | str) -> Column:
-    """Integer value of the text, or NULL when it is not an integer."""
+    """Integer value of the text, or NULL when it is not an integer.
+
+    Plain ASCII values take a direct cast; only the rest go through
+    white-space trimming, digit translation and the underscore rule.
+    """
+    c = _col(c)
     ascii_text = F.translate(trim_space(c), _OTHER_DIGITS, _ASCII_OF_OTHER_DIGITS)
-    return F.when(
+    general = F.when(
         ascii_text.rlike(_INTEGER_TEXT),
         F.regexp_replace(ascii_text, "_", "").try_cast("bigint"),
     )
+    return F.when(c.rlike(_PLAIN_INTEGER), c.cast("bigint")).otherwise(general)
 
 
 def strip_single_quotes(c: Column | str) -> Column:
@@ -70,7 +78,7 @@ def strip_single_quotes(c: Column | str) -> Column:
 def parse_order_date(c: Column | str) -> Column:
     """DATE of an order date text, or NULL when it is blank or not a date."""
     text = strip_single_quotes(c)
-    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-M-d"))
+    return F.when(text.rlike(_DATE_TEXT), text.try_cast("date"))
 
 
 def order_date_is_blank(c: Column | str) -> Column:

@@ -40,13 +40,11 @@ CHUNK_ROWS = 10_000
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """One row per (src_file, line_no), with ``n_copies`` counting deliveries.
 
-    Copies of a line are identical, so any copy's fields stand for all.
+    Deliveries of a line are identical rows, so grouping by every column
+    keeps one row per (src_file, line_no). This is a hash aggregate whose
+    partial step drops repeats before the shuffle; no sort is needed.
     """
-    others = [c for c in raw.columns if c not in LINE_KEY]
-    return raw.groupBy(*LINE_KEY).agg(
-        *[F.any_value(c).alias(c) for c in others],
-        F.count(F.lit(1)).alias("n_copies"),
-    )
+    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def filter_valid_orders(raw: DataFrame) -> DataFrame:
