@@ -61,14 +61,14 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
 def accepted_rows(uploads: DataFrame) -> DataFrame:
     """Rows of accepted uploads only.
 
-    The per-upload check result has one row per upload file, so it is joined
-    back by broadcast when its measured size allows.
+    The per-upload check result has one row per upload; adaptive execution
+    measures it at run time and broadcasts it when it is small.
     """
     ok = validate_uploads(uploads).where("accepted").select(
         F.col("upload_file").alias("_uf"), F.col("uploaded_at").alias("_ua")
     )
     kept = uploads.join(
-        F.broadcast(ok),
+        ok,
         (F.col("upload_file") == F.col("_uf")) & (F.col("uploaded_at") == F.col("_ua")),
         "left_semi",
     )

@@ -8,7 +8,6 @@ and price fixes commit through the audit table.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -104,8 +103,13 @@ def ingest_orders_batch(
 
 
 def _read_months(spark: SparkSession, table: str, months: DataFrame) -> DataFrame:
+    """Committed rows of the given month partitions (the NULL-date partition included).
+
+    The month list is bounded by the calendar, so it is always broadcast.
+    """
     rows = fact_table.read_facts(spark, table, keep_partition_columns=True)
-    return rows.join(F.broadcast(months), "order_month", "left_semi")
+    wanted = months.select(F.col("order_month").alias("_m"))
+    return rows.join(F.broadcast(wanted), rows.order_month.eqNullSafe(F.col("_m")), "left_semi")
 
 
 def rewrite_months(
@@ -233,34 +237,36 @@ def apply_price_fixes_job(spark: SparkSession, table: str, fixes: DataFrame, fx:
     multiplying again, so no fix is ever applied twice or half.
     """
     done = _applied_fixes(spark, table).select("fix_id")
-    pending = repairs.distinct_fixes(fixes).join(F.broadcast(done), "fix_id", "left_anti")
-    ids = sorted(r["fix_id"] for r in pending.select("fix_id").collect())
-    if not ids:
+    pending = repairs.distinct_fixes(fixes).join(done, "fix_id", "left_anti")
+    batch = _files_id(pending.select(F.col("fix_id").alias("src_file")), "B")
+    if batch is None:
         return None
-    batch = "B" + hashlib.sha1("\n".join(ids).encode()).hexdigest()[:16]
     staging = f"{table}/_staging/{batch}"
-    if not (_exists(spark, f"{staging}/facts") and _exists(spark, f"{staging}/audit")):
+    if not all(_exists(spark, f"{staging}/{part}") for part in ("facts", "audit", "fix_ids")):
         current = fact_table.read_facts(spark, table, keep_partition_columns=True)
         untouched, audit = repairs.fix_applications(current.drop("order_month", "load_id"), pending, fx)
         del untouched
         by_date, by_id = repairs.fix_selectors(pending)
         hit_months = (
-            current.join(F.broadcast(by_date.select(F.col("sel_date").alias("order_created_date")).distinct()),
+            current.join(by_date.select(F.col("sel_date").alias("order_created_date")).distinct(),
                          "order_created_date", "left_semi")
             .select("order_month")
             .unionByName(
-                current.join(F.broadcast(by_id.select(F.col("sel_order_id").alias("order_id")).distinct()),
+                current.join(by_id.select(F.col("sel_order_id").alias("order_id")).distinct(),
                              "order_id", "left_semi").select("order_month")
             )
             .distinct()
         )
-        months_rows = current.join(F.broadcast(hit_months), "order_month", "left_semi")
+        months_rows = current.join(hit_months, current.order_month.eqNullSafe(hit_months.order_month), "left_semi")
         fixed = repairs.apply_price_fixes(months_rows, pending, fx)
         fixed.write.mode("overwrite").parquet(f"{staging}/facts")
         repairs_audit = repairs.audit_price_fixes(
             current.drop("order_month", "load_id"), pending, fx
         ).withColumn("fix_batch", F.lit(batch))
         repairs_audit.write.mode("overwrite").parquet(f"{staging}/audit")
+        pending.select("fix_id").withColumn("fix_batch", F.lit(batch)).write.mode("overwrite").parquet(
+            f"{staging}/fix_ids"
+        )
     staged = spark.read.parquet(f"{staging}/facts")
     fact_table.write_partitions(
         staged.sortWithinPartitions("order_month", "load_id", "product_id"),
@@ -270,6 +276,6 @@ def apply_price_fixes_job(spark: SparkSession, table: str, fixes: DataFrame, fx:
     fact_table.write_partitions(
         spark.read.parquet(f"{staging}/audit"), f"{table}/{AUDIT}", ["fix_batch"]
     )
-    log = spark.createDataFrame([(i, batch) for i in ids], "fix_id string, fix_batch string")
-    fact_table.write_partitions(log, f"{table}/{_BATCH_LOG}", ["fix_batch"])
+    staged_ids = spark.read.parquet(f"{staging}/fix_ids")
+    fact_table.write_partitions(staged_ids, f"{table}/{_BATCH_LOG}", ["fix_batch"])
     return batch

@@ -71,11 +71,16 @@ def fact_schema(extra: list[T.StructField] | None = None) -> T.StructType:
 def write_facts(facts: DataFrame, table: str) -> None:
     """Write fact rows carrying ``load_id``, partitioned by order month and load.
 
-    Rows are sorted by product within each month so Parquet statistics let
-    product filters skip row groups; no shuffle is added for the write.
+    Rows are range-partitioned by (month, product, order) before the write:
+    each task writes a contiguous slice, so files are few and clustered by
+    product (Parquet statistics then skip row groups for product filters),
+    and a month or product holding a large share of rows is split across
+    tasks by the order id tiebreaker.
     """
-    out = facts.withColumn("order_month", month_start("order_created_date")).sortWithinPartitions(
-        "order_month", "load_id", "product_id"
+    out = (
+        facts.withColumn("order_month", month_start("order_created_date"))
+        .repartitionByRange(F.col("order_month"), F.col("product_id"), F.col("order_id"))
+        .sortWithinPartitions("order_month", "load_id", "product_id")
     )
     write_partitions(out, _path(table, FACTS), ["order_month", "load_id"])
 
@@ -93,7 +98,7 @@ def read_facts(
     except AnalysisException:
         rows = spark.createDataFrame([], schema)
     committed = committed_loads(spark, table)
-    rows = rows.join(F.broadcast(committed), "load_id", "left_semi")
+    rows = rows.join(committed, "load_id", "left_semi")
     cols = FACT_COLUMNS + [f.name for f in (extra or [])]
     if keep_partition_columns:
         cols = cols + ["order_month", "load_id"]
@@ -103,7 +108,7 @@ def read_facts(
 def read_part(spark: SparkSession, table: str, part: str) -> DataFrame:
     """Committed rows of the quarantine or run summary of the table."""
     rows = spark.read.parquet(_path(table, part))
-    return rows.join(F.broadcast(committed_loads(spark, table)), "load_id", "left_semi").drop("load_id")
+    return rows.join(committed_loads(spark, table), "load_id", "left_semi").drop("load_id")
 
 
 def commit_load(files: DataFrame, table: str) -> None:
