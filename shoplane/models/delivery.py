@@ -39,7 +39,7 @@ def shipment_features(shipments: DataFrame) -> DataFrame:
     )
 
 
-def delivery_pipeline(seed: int = 7) -> Pipeline:
+def delivery_model(seed: int = 7) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
@@ -65,7 +65,7 @@ def estimate_delivery(shipments: DataFrame, cutoff: dt.datetime) -> DataFrame:
         (F.col("status") == "delivered") & F.col("delivered_at").isNotNull() & (F.col("ordered_at") < F.lit(cutoff))
     )
     todo = feats.where(F.col("ordered_at") >= F.lit(cutoff))
-    model = delivery_pipeline().fit(train)
+    model = delivery_model().fit(train)
     scored = model.transform(todo)
     predicted_days = F.col("prediction").cast("double")
     arrival = F.timestamp_micros(

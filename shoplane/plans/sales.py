@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplane.operators import catalog, ingest, kpis
 from shoplane.sources import tables
 
-# Cut-off reference date of the "recent months" category report.
+# As-of date of the "recent months" category report.
 RECENT_AS_OF = dt.date(2025, 12, 31)
 
 

@@ -116,8 +116,8 @@ def sales_alerts_stream(
 
     Hourly sums of each micro-batch are kept per batch; a window closes
     when the largest event time seen in the feed moves past its end by the
-    lateness allowance, and each closed window is judged once. ``close_open_windows``
-    judges the windows still open when the feed ends.
+    lateness allowance, and each closed window is evaluated once. ``close_open_windows``
+    evaluates the windows still open when the feed ends.
     """
     events = event_stream(spark, source, max_files_per_trigger).select("event_name", "event_ts", "value")
     in_range = (F.col("event_ts") >= F.lit(start)) & (F.col("event_ts") < F.lit(end))
@@ -126,7 +126,7 @@ def sales_alerts_stream(
     alerts_path = f"{work}/alerts"
     lateness_us = 4 * 86_400_000_000
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
             sums = rows.where((F.col("event_name") == "purchase") & in_range).groupBy(
@@ -152,7 +152,7 @@ def sales_alerts_stream(
         if after_write is not None:
             after_write(batch_id)
 
-    writer = events.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint)
+    writer = events.writeStream.foreachBatch(score_batch).option("checkpointLocation", checkpoint)
     query = with_trigger(writer, trigger).start()
     if trigger is None:
         run_to_end(query)
@@ -178,7 +178,7 @@ def _emit(spark, baseline, hourly_path, alerts_path, lo, hi, batch_id, z) -> Non
 
 
 def close_open_windows(spark: SparkSession, baseline: DataFrame, work: str, z: float = 3.0) -> None:
-    """At the end of the feed, judge every window not closed yet."""
+    """At the end of the feed, evaluate every window not closed yet."""
     progress = read_or_empty(spark, f"{work}/progress", _PROGRESS)
     last = progress.agg(F.max("batch_id").alias("b"), F.max("max_event_ts").alias("m")).first()
     if last["m"] is None:
