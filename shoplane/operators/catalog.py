@@ -211,6 +211,11 @@ def merge_into(
     return latest.select("id", "v.name", "v.category", "v.price")
 
 
+def lookup_product(products: DataFrame, product_id: int) -> DataFrame:
+    """Name and price of one product id: one row, or none when it is unknown."""
+    return products.where(F.col("id") == F.lit(product_id)).select("id", "name", "price").limit(1)
+
+
 def with_final_category(facts: DataFrame, uploads: DataFrame, **join_options) -> DataFrame:
     """Add ``category``: each product's category in the final catalog (NULL if absent)."""
     cats = merge_products(uploads).select(F.col("id").alias("_cat_id"), F.col("category"))

@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from shoplane.functions.time import month_start
-from shoplane.operators import ingest, repairs
+from shoplane.operators import catalog, ingest, repairs
 from shoplane.operators.joins import fits_broadcast
 from shoplane.schemas import FACT_COLUMNS
-from shoplane.sources import fact_table, order_files
+from shoplane.sources import catalog_files, fact_table, order_files
 
 CATEGORY_FIELD = [T.StructField("category", T.StringType())]
 
@@ -102,6 +102,28 @@ def ingest_orders_batch(
     return load_order_lines(spark, raw, uploads, table, with_category)
 
 
+def merge_catalog_uploads(
+    spark: SparkSession, uploads: DataFrame, products_table: str, version: int | None = None
+) -> int:
+    """Upsert catalog uploads (rows in the catalog-uploads layout) into the products table.
+
+    Refused uploads change nothing; the merged catalog is published as a
+    new version, laid out by category, and becomes visible in one step.
+    Returns the published version.
+    """
+    current = catalog_files.latest_version(spark, products_table)
+    if version is None:
+        version = 0 if current is None else current + 1
+    base = catalog_files.read_products(spark, products_table, before=version)
+    catalog_files.publish_products(catalog.merge_into(base, uploads), products_table, version)
+    return version
+
+
+def merge_catalog_files(spark: SparkSession, uploads_root: str, products_table: str) -> int:
+    """Read catalog upload CSV files with their typed schema and merge them."""
+    return merge_catalog_uploads(spark, catalog_files.read_catalog_csv(spark, uploads_root), products_table)
+
+
 def _read_months(spark: SparkSession, table: str, months: DataFrame) -> DataFrame:
     """Committed rows of the given month partitions (the NULL-date partition included).
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from shoplane.operators import repairs
 from shoplane.plans import jobs, reports
 from shoplane.session import scratch_path
-from shoplane.sources import exports, fact_table, tables
+from shoplane.sources import catalog_files, exports, fact_table, tables
 
 
 def load_facts(spark: SparkSession, tables_dir: str, with_category: bool = False) -> str:
@@ -31,6 +31,13 @@ def load_facts(spark: SparkSession, tables_dir: str, with_category: bool = False
     return table
 
 
+def merge_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every catalog upload into a new products table and read it back."""
+    table = scratch_path(spark, "products")
+    jobs.merge_catalog_uploads(spark, tables.catalog_uploads(spark, tables_dir), table)
+    return catalog_files.read_products(spark, table)
+
+
 def ingest_orders_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_table.read_facts(spark, load_facts(spark, tables_dir))
 

@@ -53,6 +53,7 @@ PAIRS = {
 }
 
 JOB_PAIRS = {
+    "merge_products_job": (loads.merge_products, sales_sql.MERGE_PRODUCTS_SQL),
     "ingest_orders_batch": (loads.ingest_orders_batch, loads_sql.INGEST_ORDERS_BATCH_SQL),
     "enrich_with_category": (loads.enrich_with_category, loads_sql.ENRICH_WITH_CATEGORY_SQL),
     "apply_price_fixes_job": (loads.apply_price_fixes, loads_sql.APPLY_PRICE_FIXES_SQL),

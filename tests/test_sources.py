@@ -95,3 +95,48 @@ def test_chunk_files_hold_at_most_the_cap(spark, tmp):
         for f in os.listdir(f"{tmp}/chunks") if f.endswith(".csv")
     )
     assert sizes == [5_000, 10_000, 10_000]
+
+
+def test_catalog_files_merge_into_a_versioned_products_table(spark, tmp):
+    from shoplane.operators import catalog
+    from shoplane.plans import jobs
+    from shoplane.sources import catalog_files
+
+    root = f"{tmp}/catalog"
+    os.makedirs(f"{root}/2024-01-01")
+    os.makedirs(f"{root}/2024-02-01")
+    first = f"{root}/2024-01-01/products_000.csv"
+    with open(first, "w") as fh:
+        # Made-up catalog rows.
+        fh.write('id,name,category,price\n1,"Lamp, ""XL""",Home,20.0\n2,Mug,Kitchen,4.5\n3,,,\n')
+    bad = f"{root}/2024-02-01/products_001.csv"
+    with open(bad, "w") as fh:
+        fh.write("id,name,category,price\n1,Lamp,Home,1.0\n1,Lamp,Home,2.0\n")
+    _touch(first, LANDED)
+    _touch(bad, LANDED + dt.timedelta(days=1))
+    rows = catalog_files.read_catalog_csv(spark, root)
+    got = {(r["upload_file"], r["row_no"]): r for r in rows.collect()}
+    assert got[("2024-01-01/products_000.csv", 1)]["name"] == 'Lamp, "XL"'
+    assert got[("2024-01-01/products_000.csv", 3)]["price"] is None
+    table = f"{tmp}/products"
+    assert jobs.merge_catalog_files(spark, root, table) == 0
+    products = {r["id"]: tuple(r) for r in catalog_files.read_products(spark, table).collect()}
+    assert products[1] == (1, 'Lamp, "XL"', "Home", 20.0)
+    assert set(products) == {1, 2, 3}
+    assert jobs.merge_catalog_files(spark, root, table) == 1
+    again = {r["id"]: tuple(r) for r in catalog_files.read_products(spark, table).collect()}
+    assert again == products
+    assert catalog.lookup_product(catalog_files.read_products(spark, table), 2).count() == 1
+    assert catalog.lookup_product(catalog_files.read_products(spark, table), 99).count() == 0
+
+
+def test_publishing_a_null_id_fails_and_keeps_the_old_version(spark, tmp):
+    from shoplane.sources import catalog_files
+
+    table = f"{tmp}/products"
+    good = spark.createDataFrame([(1, "a", "c", 1.0)], "id long, name string, category string, price double")
+    catalog_files.publish_products(good, table, 0)
+    bad = spark.createDataFrame([(None, "b", "c", 2.0)], "id long, name string, category string, price double")
+    with pytest.raises(Exception):
+        catalog_files.publish_products(bad, table, 1)
+    assert [tuple(r) for r in catalog_files.read_products(spark, table).collect()] == [(1, "a", "c", 1.0)]
