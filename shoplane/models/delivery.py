@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -60,7 +61,8 @@ def estimate_delivery(shipments: DataFrame, cutoff: dt.datetime) -> DataFrame:
     The estimated date is the UTC date of the order time plus the predicted
     (fractional) days.
     """
-    feats = shipment_features(shipments)
+    # Every stage of the pipeline fit reads the features; keep them once.
+    feats = shipment_features(shipments).persist(StorageLevel.MEMORY_AND_DISK)
     train = feats.where(
         (F.col("status") == "delivered") & F.col("delivered_at").isNotNull() & (F.col("ordered_at") < F.lit(cutoff))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -44,7 +45,9 @@ def forecast_daily_revenue(
     actual revenue is more than ``z`` robust deviations from the forecast.
     """
     daily = daily_revenue_filled(facts, train_start, forecast_end)
-    feats = _calendar_features(daily, train_start)
+    # One row per calendar day: kept so that every fitting pass reads it
+    # instead of recomputing the daily totals from the order lines.
+    feats = _calendar_features(daily, train_start).persist(StorageLevel.MEMORY_AND_DISK)
     train = feats.where(F.col("order_date") <= F.lit(train_end))
     future = feats.where(F.col("order_date").between(F.lit(forecast_start), F.lit(forecast_end)))
     stages = [

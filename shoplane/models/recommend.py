@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def interaction_strength(item_events: DataFrame) -> DataFrame:
 
 def recommend_products(item_events: DataFrame, k: int = 10, rank: int = 16, seed: int = 7) -> DataFrame:
     """(user_id, rank, product_id, score): the k best unseen-or-seen products per user."""
-    strength = interaction_strength(item_events)
+    strength = interaction_strength(item_events).persist(StorageLevel.MEMORY_AND_DISK)
     users = dense_index(strength, "user_id", "u")
     items = dense_index(strength, "product_id", "i")
     ratings = strength.join(users, "user_id").join(items, "product_id")
