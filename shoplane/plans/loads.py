@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplane.functions.money import line_revenue, money_sum
 from shoplane.operators import repairs
 from shoplane.plans import jobs, reports
 from shoplane.session import scratch_path
@@ -47,6 +48,21 @@ def enrich_with_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_table.read_facts(spark, table, extra=jobs.CATEGORY_FIELD)
 
 
+def category_sales_at_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and revenue per category as it stood when each line landed.
+
+    Reads the fact table that stores the category at purchase, so no
+    catalog join is needed; later catalog changes do not move past sales.
+    """
+    table = load_facts(spark, tables_dir, with_category=True)
+    rows = fact_table.read_facts(spark, table, extra=jobs.CATEGORY_FIELD)
+    return rows.groupBy("category").agg(
+        F.count_distinct("order_id").cast("long").alias("total_orders"),
+        F.sum("quantity").cast("long").alias("total_quantity"),
+        money_sum(line_revenue()).alias("total_revenue"),
+    )
+
+
 def convert_price_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = load_facts(spark, tables_dir)
     jobs.convert_table_by_date(

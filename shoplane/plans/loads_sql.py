@@ -49,7 +49,16 @@ UNION ALL SELECT 'top_categories', (row_number() OVER (ORDER BY q DESC, category
 """
 )
 
+CATEGORY_SALES_AT_PURCHASE_SQL = with_facts(
+    """
+SELECT landed_category AS category, count(DISTINCT order_id)::BIGINT AS total_orders,
+       sum(quantity)::BIGINT AS total_quantity, sum(quantity * total_price)::DOUBLE AS total_revenue
+FROM facts GROUP BY 1
+"""
+)
+
 __all__ = [
+    "CATEGORY_SALES_AT_PURCHASE_SQL",
     "APPLY_PRICE_FIXES_SQL",
     "AUDIT_PRICE_FIXES_SQL",
     "CONVERT_PRICE_BY_DATE_SQL",

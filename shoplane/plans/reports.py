@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplane.functions.money import MONEY_DECIMAL, line_revenue
 from shoplane.functions.time import month_start, utc_date
-from shoplane.operators import catalog, ingest, kpis, repairs, reports, web
+from shoplane.operators import catalog, ingest, kpis, logistics, repairs, reports, web
 from shoplane.plans.sales import facts
 from shoplane.sources import tables
 
@@ -137,6 +137,10 @@ def sales_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return web.sales_baseline(tables.web_events(spark, tables_dir), BASELINE_START, BASELINE_END)
 
 
+def carrier_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logistics.carrier_delivery_performance(tables.shipments(spark, tables_dir))
+
+
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Busiest date, top product and top three categories as five KPI rows."""
     f = facts(spark, tables_dir)

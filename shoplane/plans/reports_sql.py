@@ -269,3 +269,19 @@ filled AS (SELECT hours.h, coalesce(per.r, 0)::DOUBLE AS revenue FROM hours LEFT
 SELECT isodow(h)::INT AS weekday, hour(h)::INT AS hour, avg(revenue) AS expected, stddev_samp(revenue) AS stddev
 FROM filled GROUP BY 1, 2
 """
+
+CARRIER_DELIVERY_PERFORMANCE_SQL = """
+WITH p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY shipment_id) AS rn FROM shipments) WHERE rn = 1
+),
+d AS (
+  SELECT *, CASE WHEN status = 'delivered' AND delivered_at IS NOT NULL
+                 THEN (epoch_us(delivered_at) - epoch_us(ordered_at)) / 86400000000.0 END AS days
+  FROM p
+)
+SELECT carrier, service, count(*)::BIGINT AS n_parcels,
+       count(days) / count(*) AS delivered_share,
+       count(*) FILTER (WHERE status = 'lost') / count(*) AS lost_share,
+       avg(days) AS avg_days, quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.9) AS p90_days
+FROM d GROUP BY carrier, service
+"""

@@ -50,6 +50,7 @@ PAIRS = {
     "daily_conversion_rate": (reports.daily_conversion_rate, reports_sql.DAILY_CONVERSION_RATE_SQL),
     "user_category_affinity": (reports.user_category_affinity, reports_sql.USER_CATEGORY_AFFINITY_SQL),
     "sales_baseline": (reports.sales_baseline, reports_sql.SALES_BASELINE_SQL),
+    "carrier_delivery_performance": (reports.carrier_delivery_performance, reports_sql.CARRIER_DELIVERY_PERFORMANCE_SQL),
 }
 
 JOB_PAIRS = {
@@ -63,6 +64,7 @@ JOB_PAIRS = {
     "export_order_information": (loads.export_order_information, loads_sql.EXPORT_ORDER_INFORMATION_SQL),
     "export_dual_currency": (loads.export_dual_currency, loads_sql.EXPORT_DUAL_CURRENCY_SQL),
     "export_kpi_summary": (loads.export_kpi_summary, loads_sql.EXPORT_KPI_SUMMARY_SQL),
+    "category_sales_at_purchase": (loads.category_sales_at_purchase, loads_sql.CATEGORY_SALES_AT_PURCHASE_SQL),
 }
 
 
