@@ -24,21 +24,39 @@ from shoplane.schemas import ORDER_FILE_TEXT, RAW_ORDER_FIELDS
 REQUIRED_FIELDS = ["id", "product_id", "quantity", "created_date"]
 
 
-def _relative_name(root: str) -> F.Column:
+def _relative_name(root: str, path: F.Column) -> F.Column:
     plain = root.rstrip("/")
     if plain.startswith("file:"):
         plain = plain[len("file:") :]
     pattern = "^.*?" + re.escape(plain).replace("\\/", "/") + "/"
-    return F.regexp_replace(F.col("_metadata.file_path"), pattern, "")
+    return F.regexp_replace(path, pattern, "")
 
 
-def _with_positions(df: DataFrame, root: str) -> DataFrame:
-    located = df.select(
+def with_file_columns(df: DataFrame) -> DataFrame:
+    """Keep the file path, split start and modification time of each row.
+
+    Select these before any transformation; ``number_lines`` needs them.
+    """
+    return df.select(
         *RAW_ORDER_FIELDS,
-        _relative_name(root).alias("src_file"),
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("_mtime"),
+    )
+
+
+def number_lines(df: DataFrame, root: str) -> DataFrame:
+    """Raw order lines (raw-orders layout) from rows carrying their file columns.
+
+    ``df`` must still be partitioned as read, one input split per task,
+    so that row positions within a task follow the file.
+    """
+    located = df.select(
+        *RAW_ORDER_FIELDS,
+        _relative_name(root, F.col("_path")).alias("src_file"),
+        "_block",
         F.monotonically_increasing_id().alias("_pos"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_mtime").alias("landed_at"),
     )
     w = Window.partitionBy("src_file").orderBy("_block", "_pos")
     return located.select(
@@ -65,7 +83,26 @@ def read_order_csv(spark: SparkSession, root: str, glob: str = "**/*.csv") -> Da
     for c in RAW_ORDER_FIELDS:
         if c not in text.columns:
             text = text.withColumn(c, F.lit(None).cast("string"))
-    return _with_positions(text, root)
+    return number_lines(with_file_columns(text), root)
+
+
+def order_csv_stream(spark: SparkSession, root: str, max_files_per_trigger: int) -> DataFrame:
+    """Order files arriving under ``root`` as a stream, with their file columns.
+
+    A stream declares one header layout: the five text fields in order; a
+    file whose header differs fails the read.
+    """
+    text = (
+        spark.readStream.schema(ORDER_FILE_TEXT)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("escape", '"')
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .csv(root)
+    )
+    return with_file_columns(text)
 
 
 def read_order_json(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
@@ -76,4 +113,4 @@ def read_order_json(spark: SparkSession, root: str, glob: str = "*") -> DataFram
         .option("pathGlobFilter", glob)
         .json(root)
     )
-    return _with_positions(text, root)
+    return number_lines(with_file_columns(text), root)
