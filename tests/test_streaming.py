@@ -113,3 +113,7 @@ def test_landing_and_loading_survive_crashes_and_redelivery(spark, tmp, uploads_
     assert staged.count() == len(want)
     report = orders_stream.load_report(spark, table)
     assert report.agg(F.sum("n_rows")).first()[0] == len(want)
+    assert orders_stream.load_pending_chunks(spark, f"{work}/staging", table, f"{tmp}/cp-load") == {
+        "files": 0,
+        "rows": 0,
+    }
