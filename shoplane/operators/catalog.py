@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplane.operators.joins import lookup_join
+from shoplane.operators.joins import DEFAULT_BROADCAST_BYTES, fits_broadcast, lookup_join
 
 UPLOAD_KEY = ["upload_file", "uploaded_at"]
 ATTRS = ["name", "category", "price"]
@@ -30,6 +30,17 @@ def _null_safe_differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
+def catalog_fits_broadcast(uploads: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether catalog versions or the final catalog are small enough to broadcast.
+
+    Both hold a subset of the upload rows with the same fields, plus at most
+    one more timestamp each, so measuring the upload rows (one scan, no
+    validation or window) bounds their size from above.
+    """
+    bound = uploads.select("id", "name", "category", "price", "uploaded_at", F.lit(0).cast("long").alias("_to"))
+    return fits_broadcast(bound, max_bytes)
+
+
 def validate_uploads(uploads: DataFrame) -> DataFrame:
     """One row per upload with its id checks and whether it may be merged.
 
@@ -219,6 +230,10 @@ def lookup_product(products: DataFrame, product_id: int) -> DataFrame:
 def with_final_category(facts: DataFrame, uploads: DataFrame, **join_options) -> DataFrame:
     """Add ``category``: each product's category in the final catalog (NULL if absent)."""
     cats = merge_products(uploads).select(F.col("id").alias("_cat_id"), F.col("category"))
+    if "broadcast" not in join_options:
+        join_options["broadcast"] = catalog_fits_broadcast(
+            uploads, join_options.get("max_broadcast_bytes", DEFAULT_BROADCAST_BYTES)
+        )
     joined = lookup_join(
         facts, cats, "product_id", "_cat_id", how="left", **join_options
     )

@@ -29,8 +29,8 @@ from shoplane.functions.parsing import (
     parse_order_date,
 )
 from shoplane.functions.time import month_start
-from shoplane.operators.catalog import catalog_versions
-from shoplane.operators.joins import as_of_join
+from shoplane.operators.catalog import catalog_fits_broadcast, catalog_versions
+from shoplane.operators.joins import DEFAULT_BROADCAST_BYTES, as_of_join
 from shoplane.schemas import FACT_COLUMNS, QUARANTINE_COLUMNS
 
 LINE_KEY = ["src_file", "line_no"]
@@ -64,6 +64,14 @@ def filter_valid_orders(raw: DataFrame) -> DataFrame:
     return parsed.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
 
 
+def _with_broadcast_choice(uploads: DataFrame, join_options: dict) -> dict:
+    """Decide once, from the upload rows, whether catalog versions are broadcast."""
+    if "broadcast" not in join_options:
+        limit = join_options.get("max_broadcast_bytes", DEFAULT_BROADCAST_BYTES)
+        join_options = {**join_options, "broadcast": catalog_fits_broadcast(uploads, limit)}
+    return join_options
+
+
 def enrich_orders(raw: DataFrame, uploads: DataFrame, **join_options) -> DataFrame:
     """Valid rows with name and unit price from the catalog as of landing.
 
@@ -78,6 +86,7 @@ def enrich_orders(raw: DataFrame, uploads: DataFrame, **join_options) -> DataFra
         parse_integer("product_id").alias("product_id"),
         parse_integer("quantity").alias("quantity"),
     ).where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
+    join_options = _with_broadcast_choice(uploads, join_options)
     joined = as_of_join(
         valid,
         catalog_versions(uploads),
@@ -116,6 +125,7 @@ def classify_lines(raw: DataFrame, uploads: DataFrame, **join_options) -> DataFr
     )
     lookup_key = F.when(F.col("quantity_value").isNotNull(), F.col("product_id_value"))
     parsed = parsed.withColumn("_lookup_id", lookup_key)
+    join_options = _with_broadcast_choice(uploads, join_options)
     joined = as_of_join(
         parsed,
         catalog_versions(uploads),
