@@ -88,3 +88,16 @@ def test_price_history_and_changes(uploads):
     assert (first["n_inserted"], first["n_updated"], first["n_price_changes"], first["n_category_changes"]) == (1, 1, 1, 1)
     again = changes["c1.csv" + str(T3)]
     assert (again["n_inserted"], again["n_updated"], again["n_price_changes"], again["n_nulled"]) == (0, 2, 0, 1)
+
+
+def test_upload_rows_bound_the_size_of_catalog_versions(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from shoplane.operators.joins import estimated_bytes
+
+    uploads = spark.read.parquet(str(data_root / "odd" / "catalog_uploads.parquet"))
+    bound = estimated_bytes(
+        uploads.select("id", "name", "category", "price", "uploaded_at", F.lit(0).cast("long").alias("_to"))
+    )
+    assert estimated_bytes(catalog.catalog_versions(uploads)) <= bound
+    assert estimated_bytes(catalog.merge_products(uploads)) <= bound
