@@ -157,7 +157,9 @@ def classify_lines(raw: DataFrame, uploads: DataFrame, **join_options) -> DataFr
 
 def accepted_lines(classified: DataFrame) -> DataFrame:
     """Accepted lines: the fact columns plus src_file, line_no, landed_at,
-    customer_id and the category as of landing."""
+    customer_id (NULL when the input had none) and the category as of landing."""
+    if "customer_id" not in classified.columns:
+        classified = classified.withColumn("customer_id", F.lit(None).cast("string"))
     return classified.where(F.col("reject_reason").isNull()).select(
         "order_created_date",
         "order_id",
@@ -179,8 +181,13 @@ def to_facts(accepted: DataFrame) -> DataFrame:
 
 
 def order_facts(raw: DataFrame, uploads: DataFrame, **join_options) -> DataFrame:
-    """The order fact rows that a load of ``raw`` produces."""
-    return to_facts(accepted_lines(classify_lines(raw, uploads, **join_options)))
+    """The order fact rows that a load of ``raw`` produces.
+
+    The customer column plays no part in the facts; dropping it before
+    de-duplication keeps it out of the scan.
+    """
+    lines = raw.drop("customer_id") if "customer_id" in raw.columns else raw
+    return to_facts(accepted_lines(classify_lines(lines, uploads, **join_options)))
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
