@@ -233,6 +233,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .where("copies > 1")
         .drop("copies")
     )
+    # Saved, so that the join deals out both sides itself and can split a frequent prefix.
+    prefixes = saved(prefixes, "repeated-prefixes")
     shared = saved(found.join(prefixes, "prefix"), "shared-segments")
 
     different = shared.where("mixed").groupBy("prefix", "segment", "size").agg(
