@@ -13,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -128,3 +130,11 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         last = keys[-1]
     if held:
         yield pa.Table.from_batches(held)
+
+
+@F.arrow_udf(LongType())
+def word_count(texts: pa.Array) -> pa.Array:
+    """The number of words in each text; 0 for null."""
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    counts = [split_words(part.column("text")).count() for part in pieces(batch, "text")]
+    return pa.array(np.concatenate(counts) if counts else np.empty(0, dtype=np.int64), pa.int64())
