@@ -185,3 +185,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """The documents without near duplicates: of each group, the one with the smallest id stays, with all its columns."""
+    keyed = docs.withColumn("_row", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    groups = near_duplicates(keyed, "_row", text_col, shingle, distance)
+    return keyed.join(groups.where("_row = component_id").select("_row").distinct(), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
