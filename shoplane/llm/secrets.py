@@ -75,7 +75,11 @@ def _findings(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
-    """All rows of docs with a column findings: start, rank, stop, value and copied for each."""
+    """All rows of docs with a column findings: start, rank, stop, value and copied for each.
+
+    A column findings that docs has already is replaced.
+    """
+    docs = docs.drop("findings")
     row = F.xxhash64(id_col, owner_col, text_col)
     found = docs.select(F.col(id_col).alias("id"), F.col(owner_col).alias("owner"), row.alias("row_key"), _findings(text_col).alias("found"))
     found = saved(found.where(F.size("found") > 0).distinct(), "secret-findings")
