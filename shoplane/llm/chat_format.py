@@ -34,7 +34,7 @@ TURN_END = "<|im_end|>\n"
 #: Stands for a line feed inside a role.
 LINE_FEED = "<|lf|>"
 #: What follows the first character of a control string: <|name|>, <s>, </s>, [INST], [/INST], <<SYS>>, <</SYS>>.
-_REST = r"(?=\|[A-Za-z0-9_]*\|>|/?s>|/?INST\]|<?/?SYS>)"
+_REST = r"(?=\|[A-Za-z0-9_]*\|>|/?s>|/?INST\]|/?SYS>)"
 #: Rows whose texts are joined at once; a longer conversation is joined from such parts.
 PART = 256
 

@@ -90,7 +90,7 @@ def learn(samples: dict[str, str]) -> Model:
     codes = codes[plain]
     automata = [_automaton(bytes(codes[np.frombuffer(t, dtype=np.uint8)])) for t in texts]
     roots = 1 + np.concatenate([[0], np.cumsum([len(a) for a in automata])]).astype(np.int32)
-    moves = np.zeros((roots[-1], len(seen) + 2), dtype=np.int32)
+    moves = np.zeros((roots[-1] + 1, len(seen) + 2), dtype=np.int32)  # the last state has no moves
     for root, automaton in zip(roots, automata):
         for state, out in enumerate(automaton):
             for code, to in out.items():
@@ -106,15 +106,15 @@ def phrases(model: Model, texts: list[bytes]) -> np.ndarray:
     codes = np.where(raw == 0, _END, model.codes[raw]).reshape(-1, BLOCK).T.astype(np.int32)
     width, flat = model.moves.shape[1], model.moves.ravel()
     roots = np.repeat(model.roots, codes.shape[1])
-    state, count = roots.copy(), np.zeros(len(roots), dtype=np.int32)
+    last = len(model.moves) - 1  # before the first phrase, and after a byte that the sample lacks
+    state, count = np.full(len(roots), last, dtype=np.int32), np.zeros(len(roots), dtype=np.int32)
     for column in codes:
         code = np.tile(column, len(model.roots))
         state = flat.take(state * width + code)
         ended = np.flatnonzero(state == 0)
         count[ended] += 1
         fresh = flat.take(roots[ended] * width + code[ended])
-        state[ended] = np.where(fresh == 0, roots[ended], fresh)
-    count += 1
+        state[ended] = np.where(fresh == 0, last, fresh)
     by_text = np.concatenate([[0], np.cumsum(filled)])
     sums = np.concatenate([np.zeros((len(model.roots), 1), int), np.cumsum(count.reshape(len(model.roots), -1), axis=1)], axis=1)
     return (sums[:, by_text[1:]] - sums[:, by_text[:-1]]).T
