@@ -40,7 +40,7 @@ def category_performance(lines_with_category: DataFrame) -> DataFrame:
         "total_orders",
         "total_quantity",
         F.col("_rev").cast("double").alias("total_revenue"),
-        F.when(total != 0, (F.col("_rev") / total).cast("double")).alias("revenue_share"),
+        F.when(total != 0, F.col("_rev").cast("double") / total.cast("double")).alias("revenue_share"),
     )
 
 
@@ -66,7 +66,7 @@ def category_monthly_growth(rows: DataFrame) -> DataFrame:
     is_adjacent = F.col("_prev.month") == F.add_months(F.col("month"), -1)
     growth = F.when(
         is_adjacent & (F.col("_prev._rev") != 0),
-        (F.col("_rev") / F.col("_prev._rev")).cast("double") - F.lit(1.0),
+        F.col("_rev").cast("double") / F.col("_prev._rev").cast("double") - F.lit(1.0),
     )
     return with_prev.select(
         "category", "month", F.col("_rev").cast("double").alias("revenue"), growth.alias("growth")

@@ -125,13 +125,13 @@ def merge_catalog_files(spark: SparkSession, uploads_root: str, products_table:
 
 
 def _read_months(spark: SparkSession, table: str, months: DataFrame) -> DataFrame:
-    """Committed rows of the given month partitions (the NULL-date partition included).
+    """Committed rows of the given month partitions, with every stored column."""
+    return _all_columns(spark, table).where(fact_table.in_months(months))
 
-    The month list is bounded by the calendar, so it is always broadcast.
-    """
-    rows = fact_table.read_facts(spark, table, keep_partition_columns=True)
-    wanted = months.select(F.col("order_month").alias("_m"))
-    return rows.join(F.broadcast(wanted), rows.order_month.eqNullSafe(F.col("_m")), "left_semi")
+
+def _all_columns(spark: SparkSession, table: str) -> DataFrame:
+    extras = fact_table.stored_extras(spark, table)
+    return fact_table.read_facts(spark, table, extra=extras, keep_partition_columns=True)
 
 
 def rewrite_months(
@@ -256,18 +256,20 @@ def apply_price_fixes_job(spark: SparkSession, table: str, fixes: DataFrame, fx:
     month partitions and its audit rows are staged under the table first;
     publishing the partitions and then logging the batch's fix ids is the
     commit. A retry after a crash republishes the staged batch instead of
-    multiplying again, so no fix is ever applied twice or half.
+    multiplying again, also when new fixes have come in since, so no fix is ever
+    applied twice or half.
     """
+    finished = None
+    for finished in _staged_batches(spark, table):
+        _publish_fixes(spark, table, finished)
     done = _applied_fixes(spark, table).select("fix_id")
     pending = repairs.distinct_fixes(fixes).join(done, "fix_id", "left_anti")
     batch = _files_id(pending.select(F.col("fix_id").alias("src_file")), "B")
     if batch is None:
-        return None
+        return finished
     staging = f"{table}/_staging/{batch}"
     if not all(_exists(spark, f"{staging}/{part}") for part in ("facts", "audit", "fix_ids")):
-        current = fact_table.read_facts(spark, table, keep_partition_columns=True)
-        untouched, audit = repairs.fix_applications(current.drop("order_month", "load_id"), pending, fx)
-        del untouched
+        current = _all_columns(spark, table)
         by_date, by_id = repairs.fix_selectors(pending)
         hit_months = (
             current.join(by_date.select(F.col("sel_date").alias("order_created_date")).distinct(),
@@ -279,16 +281,33 @@ def apply_price_fixes_job(spark: SparkSession, table: str, fixes: DataFrame, fx:
             )
             .distinct()
         )
-        months_rows = current.join(hit_months, current.order_month.eqNullSafe(hit_months.order_month), "left_semi")
+        months_rows = current.where(fact_table.in_months(hit_months))
         fixed = repairs.apply_price_fixes(months_rows, pending, fx)
         fixed.write.mode("overwrite").parquet(f"{staging}/facts")
         repairs_audit = repairs.audit_price_fixes(
-            current.drop("order_month", "load_id"), pending, fx
+            months_rows.drop("order_month", "load_id"), pending, fx
         ).withColumn("fix_batch", F.lit(batch))
         repairs_audit.write.mode("overwrite").parquet(f"{staging}/audit")
         pending.select("fix_id").withColumn("fix_batch", F.lit(batch)).write.mode("overwrite").parquet(
             f"{staging}/fix_ids"
         )
+    _publish_fixes(spark, table, batch)
+    return batch
+
+
+def _staged_batches(spark: SparkSession, table: str) -> list[str]:
+    """Fix batches that were staged in full but never logged: a job stopped while publishing them."""
+    try:
+        staged = spark.read.schema("fix_id string, fix_batch string").parquet(f"{table}/_staging/B*/fix_ids")
+    except AnalysisException:
+        return []
+    logged = _applied_fixes(spark, table).select("fix_batch").distinct()
+    return [r["fix_batch"] for r in staged.select("fix_batch").distinct().join(logged, "fix_batch", "left_anti").collect()]
+
+
+def _publish_fixes(spark: SparkSession, table: str, batch: str) -> None:
+    """Puts a staged batch into the table and logs it; doing so again changes nothing."""
+    staging = f"{table}/_staging/{batch}"
     staged = spark.read.parquet(f"{staging}/facts")
     fact_table.write_partitions(
         staged.sortWithinPartitions("order_month", "load_id", "product_id"),
@@ -300,4 +319,3 @@ def apply_price_fixes_job(spark: SparkSession, table: str, fixes: DataFrame, fx:
     )
     staged_ids = spark.read.parquet(f"{staging}/fix_ids")
     fact_table.write_partitions(staged_ids, f"{table}/{_BATCH_LOG}", ["fix_batch"])
-    return batch

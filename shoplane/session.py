@@ -2,7 +2,8 @@
 
 Jobs that cut lineage or stage output write under the shared folder named
 by ``spark.checkpoint.dir``. A session without that setting (a local run or
-a test) gets a fresh private folder, created once per session.
+a test) gets a fresh private folder, created once per session; on a cluster
+its absence is an error.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         key = id(spark.sparkContext)
         if key not in _LOCAL_FALLBACK:

@@ -17,7 +17,7 @@ adds nothing. Every write replaces exactly the partitions it produces
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -105,6 +105,25 @@ def read_facts(
     return rows.select(*cols)
 
 
+def stored_extras(spark: SparkSession, table: str) -> list[T.StructField]:
+    """Columns that the table stores beyond the six that every fact row has."""
+    known = {*FACT_COLUMNS, "order_month", "load_id"}
+    try:
+        return [f for f in spark.read.parquet(_path(table, FACTS)).schema if f.name not in known]
+    except AnalysisException:
+        return []
+
+
+def in_months(months: DataFrame) -> Column:
+    """A filter for the months in the column order_month (null included), which prunes partitions.
+
+    The list is bounded by the calendar.
+    """
+    wanted = [r["order_month"] for r in months.select("order_month").distinct().collect()]
+    found = F.col("order_month").isin([m for m in wanted if m is not None])
+    return found | F.col("order_month").isNull() if None in wanted else found
+
+
 def read_part(spark: SparkSession, table: str, part: str) -> DataFrame:
     """Committed rows of the quarantine or run summary of the table."""
     rows = spark.read.parquet(_path(table, part))

@@ -15,6 +15,7 @@ ordered by their start offset, so no file has to be read by one task.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,25 +69,35 @@ def number_lines(df: DataFrame, root: str) -> DataFrame:
 
 
 def read_order_csv(spark: SparkSession, root: str, glob: str = "**/*.csv") -> DataFrame:
-    """Order lines of every CSV file under ``root``."""
-    text = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("recursiveFileLookup", True)
+    """Order lines of every CSV file under ``root``; each file is bound by its own header."""
+    lines = (
+        spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob.rsplit("/", 1)[-1])
-        .csv(root)
+        .text(root)
+        .where("_metadata.file_block_start = 0")
+        .select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("place"))
     )
+    headers = lines.groupBy("path").agg(F.min_by("value", "place").alias("header"))
+    layouts = headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
+    if not layouts:
+        return number_lines(with_file_columns(spark.read.schema(ORDER_FILE_TEXT).csv(root)), root)
+    parts = [_read_layout(spark, layout["paths"]) for layout in layouts]
+    return number_lines(reduce(DataFrame.unionByName, parts), root)
+
+
+def _read_layout(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The rows, with their file columns, of CSV files that share one header."""
+    text = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(paths)
     missing = [c for c in REQUIRED_FIELDS if c not in text.columns]
     if missing:
         raise ValueError(f"order files lack the columns {missing}")
     for c in RAW_ORDER_FIELDS:
         if c not in text.columns:
             text = text.withColumn(c, F.lit(None).cast("string"))
-    return number_lines(with_file_columns(text), root)
+    return with_file_columns(text)
 
 
-def order_csv_stream(spark: SparkSession, root: str, max_files_per_trigger: int) -> DataFrame:
+def order_csv_stream(spark: SparkSession, root: str, max_files_per_trigger: int, max_age: str) -> DataFrame:
     """Order files arriving under ``root`` as a stream, with their file columns.
 
     A stream declares one header layout: the five text fields in order; a
@@ -99,6 +110,7 @@ def order_csv_stream(spark: SparkSession, root: str, max_files_per_trigger: int)
         .option("escape", '"')
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
+        .option("maxFileAge", max_age)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .csv(root)
     )

@@ -12,6 +12,10 @@ from pyspark.sql.utils import AnalysisException
 # its progress; a hook that raises simulates a crash at that point.
 AfterWrite = Callable[[int], None]
 
+# Files are taken whenever they arrive. By default a stream skips files that are a
+# week older than the newest one it has seen, which would lose late deliveries.
+ANY_AGE = "36500d"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable file or folder."""

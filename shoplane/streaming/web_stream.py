@@ -17,7 +17,7 @@ from shoplane.functions.money import MONEY_DECIMAL
 from shoplane.functions.time import iso_weekday, utc_date, utc_hour, utc_hour_start
 from shoplane.schemas import WEB_EVENTS
 from shoplane.sources.fact_table import write_partitions
-from shoplane.streaming.common import AfterWrite, read_or_empty, run_to_end, with_trigger
+from shoplane.streaming.common import ANY_AGE, AfterWrite, read_or_empty, run_to_end, with_trigger
 
 # Longest delay between an event and its delivery, plus a margin.
 LATENESS = "4 days"
@@ -28,6 +28,7 @@ def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int =
     """The event feed with repeated deliveries dropped across micro-batches."""
     return (
         spark.readStream.schema(WEB_EVENTS)
+        .option("maxFileAge", ANY_AGE)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source)
         .withWatermark("event_ts", DEDUP_DELAY)

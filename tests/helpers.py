@@ -12,7 +12,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
@@ -21,7 +21,15 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    # Floats sort by their leading digits, so that a last digit can't change the order.
+    return tuple((x is None, str(type(x)), (float(f"{x:.6g}") if isinstance(x, float) else x) if x is not None else 0) for x in row)
+
+
+def _same(a, b) -> bool:
+    return len(a) == len(b) and all(
+        math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) if isinstance(x, float) and isinstance(y, float) else x == y
+        for x, y in zip(a, b, strict=True)
+    )
 
 
 def canonical(rows) -> list[tuple]:
@@ -30,7 +38,7 @@ def canonical(rows) -> list[tuple]:
 
 def assert_same_rows(spark_rows, sql_rows):
     a, b = canonical(spark_rows), canonical(sql_rows)
-    if a != b:
+    if len(a) != len(b) or not all(map(_same, a, b)):
         only_a = [r for r in a if r not in b][:5]
         only_b = [r for r in b if r not in a][:5]
         raise AssertionError(f"{len(a)} vs {len(b)} rows; only spark: {only_a}; only sql: {only_b}")
