@@ -1,7 +1,7 @@
 """A content-addressed archive of WARC records.
 
 ``store`` turns web pages into WARC records and writes two tables. ``payloads`` holds
-the bytes of each different payload once, under their SHA-256; ``heads`` holds every
+the bytes of each different payload once, compressed, under their SHA-256; ``heads`` holds every
 record's exact headers and that digest. ``load`` joins the two and gives every record
 with its full payload back. It fails if stored bytes no longer match their digest.
 ``export`` writes loaded records as plain WARC files.
@@ -17,8 +17,12 @@ columns are ignored.
 
 from __future__ import annotations
 
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from shoplane.llm.storage import saved
 from shoplane.session import scratch_path
@@ -35,6 +39,17 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*parts), _DIGITS, _BASE32)
 
 
+@F.arrow_udf(BinaryType())
+def packed(payload: pa.Array) -> pa.Array:
+    """The payloads compressed, as they are moved and stored."""
+    return pa.array([zlib.compress(x, 1) for x in payload.to_pylist()], pa.binary())
+
+
+@F.arrow_udf(BinaryType())
+def unpacked(payload: pa.Array) -> pa.Array:
+    return pa.array([zlib.decompress(x) for x in payload.to_pylist()], pa.binary())
+
+
 def _head(revisit: Column) -> tuple[Column, Column]:
     """The WARC header block of a record and the HTTP header that opens its content."""
     line = "\r\n"
@@ -78,17 +93,17 @@ def store(
     warc, http = _head(revisit)
     light.join(firsts, "address").select("address", warc.alias("head"), http.alias("http_head")).write.parquet(f"{folder}/heads")
 
-    leads = rows.join(firsts, "address").where(F.col("id").eqNullSafe(F.col("first_id")))
-    leads.groupBy("address").agg(F.any_value("payload").alias("payload")).write.parquet(f"{folder}/payloads")
+    leads = rows.select("id", "address", packed("payload").alias("packed")).join(firsts, "address").where(F.col("id").eqNullSafe(F.col("first_id")))
+    leads.groupBy("address").agg(F.any_value("packed").alias("packed")).write.parquet(f"{folder}/payloads")
 
 
 def load(spark: SparkSession, folder: str) -> DataFrame:
     """Every record: head, http_head, payload (the full one, of revisits too)."""
-    payloads = spark.read.parquet(f"{folder}/payloads")
     sound = F.when(F.sha2("payload", 256) == F.col("address"), F.col("payload")).otherwise(
         F.raise_error(F.concat(F.lit("stored payload is damaged: "), F.col("address")))
     )
-    return spark.read.parquet(f"{folder}/heads").join(payloads.select("address", sound.alias("payload")), "address").drop("address")
+    records = spark.read.parquet(f"{folder}/heads").join(spark.read.parquet(f"{folder}/payloads"), "address")
+    return records.withColumn("payload", unpacked("packed")).select("head", "http_head", sound.alias("payload"))
 
 
 def export(records: DataFrame, folder: str) -> None:
