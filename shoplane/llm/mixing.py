@@ -15,6 +15,7 @@ its own and comes last. Other columns are ignored, except by ``mixed_documents``
 from __future__ import annotations
 
 from itertools import cycle
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,8 @@ from shoplane.llm.words import word_count
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_PASSES = 2
-#: Words in a slot, about; slots ranked in one task, and documents laid out in one.
-BLOCK, CHUNK, BUCKET = 1024, 1 << 16, 5000
+#: Words in a slot, about, and slots ranked in one task.
+BLOCK, CHUNK = 1024, 1 << 16
 _GOLDEN = 0x9E3779B97F4A7C15  # 2**64 divided by the golden ratio
 
 
@@ -56,8 +57,12 @@ def source_targets(sizes: dict[str | None, int], weights=WEIGHTS, share: float =
 
 
 def _laid_out(docs: DataFrame, count: int) -> DataFrame:
-    """Adds start: the words before each document in its source's shuffled order."""
-    buckets = max(1, count // BUCKET)
+    """Adds start: the words before each document in its source's shuffled order.
+
+    Documents are summed up in buckets, and buckets in sources. With as many buckets as
+    a bucket has documents, neither step is large for one task.
+    """
+    buckets = max(1, isqrt(count))
     placed = docs.withColumn("bucket", F.pmod("draw", F.lit(buckets)))
     sums = placed.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
