@@ -42,6 +42,8 @@ WIDTH = 35
 PREFIX = 12
 LONG_PREFIX = 34
 GROUP = 20_000
+#: Bytes of text that a task works on at once.
+SLICE = 1 << 19
 
 
 def _smallest_at(values: np.ndarray, span: int) -> np.ndarray:
@@ -78,7 +80,7 @@ def segments(words: W.Words, hashes: np.ndarray, width: int, prefix: int) -> dic
 def _find_segments(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in W.pieces(batch, "text"):
+            for part in W.pieces(batch, "text", SLICE):
                 words = W.split_words(part.column("text"))
                 hashes = W.hash_words(words)
                 found = segments(words, hashes, width, PREFIX)
@@ -104,7 +106,7 @@ def _cut_segments(width: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in W.pieces(batch, "text", 1 << 20):
+            for part in W.pieces(batch, "text", SLICE):
                 words = W.split_words(part.column("text"))
                 wanted = part.column("wanted")
                 owner = np.repeat(np.arange(part.num_rows), np.diff(wanted.offsets.to_numpy()))
@@ -196,7 +198,7 @@ def _grow_subtrees(width: int):
 
 def _drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in W.pieces(batch, "text"):
+        for part in W.pieces(batch, "text", SLICE):
             words = W.split_words(part.column("text"))
             spans = part.column("spans")
             depth = np.zeros(len(words.starts) + 1, dtype=np.int64)

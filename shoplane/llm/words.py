@@ -79,10 +79,15 @@ def hash_spans(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray
     return mix((sums[ends] - sums[starts]) * inverse[: len(values) + 1][starts])
 
 
-def hash_words(words: Words) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    values = np.frombuffer(words.data, dtype=np.uint8).astype(np.uint64) + np.uint64(1)
-    return hash_spans(values, words.starts, words.ends, _BYTE_BASE)
+def hash_words(words: Words, block: int = 1 << 15) -> np.ndarray:
+    """A 64-bit hash of each word, so many words at a time, as the arrays hold 8 bytes for each byte."""
+    data = np.frombuffer(words.data, dtype=np.uint8)
+    hashes = np.empty(len(words.starts), dtype=np.uint64)
+    for at in range(0, len(hashes), block):
+        starts, ends = words.starts[at : at + block], words.ends[at : at + block]
+        values = data[starts[0] : ends[-1]].astype(np.uint64) + np.uint64(1)
+        hashes[at : at + block] = hash_spans(values, starts - starts[0], ends - starts[0], _BYTE_BASE)
+    return hashes
 
 
 def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
