@@ -243,6 +243,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.count("*").alias("copies"), F.min(F.struct("row_key", "start")).alias("at")
     )
     crowded = different.groupBy("prefix").count().where(F.col("count") > GROUP).select("prefix", F.lit(True).alias("crowded"))
+    crowded = saved(crowded, "crowded-prefixes")
     wanted = (
         different.join(crowded, "prefix", "left")
         .groupBy(F.col("at.row_key").alias("row_key"))
