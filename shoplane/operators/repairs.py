@@ -50,33 +50,31 @@ def daily_rates(fx: DataFrame, base: str = "BRL", quote: str = "USD") -> DataFra
     return rows.groupBy("rate_date").agg(F.max_by("rate", "fetched_at").alias("rate"))
 
 
-def rate_intervals(fx: DataFrame, base: str = "BRL", quote: str = "USD") -> DataFrame:
-    """Validity ranges [rate_from, rate_to) of each daily rate.
+def rates_by_day(fx: DataFrame, base: str = "BRL", quote: str = "USD") -> DataFrame:
+    """The effective rate of every calendar day from the first rate to the last.
 
-    The table has at most one row per calendar day and currency, so it is
-    bounded by the calendar, not by the order volume.
+    The calendar bounds the table, not the order volume.
     """
-    daily = daily_rates(fx, base, quote)
-    w = Window.partitionBy(F.lit(1)).orderBy("rate_date")
-    return daily.select(
-        F.col("rate_date").alias("rate_from"),
-        F.lead("rate_date").over(w).alias("rate_to"),
-        F.col("rate").alias("fx_rate"),
+    next_rate = F.lead("rate_date").over(Window.partitionBy(F.lit(1)).orderBy("rate_date"))
+    ranges = daily_rates(fx, base, quote).where("rate_date IS NOT NULL").withColumn(
+        "until", F.coalesce(F.date_sub(next_rate, 1), "rate_date")
     )
+    return ranges.select(F.explode(F.sequence("rate_date", "until")).alias("rate_day"), F.col("rate").alias("fx_rate"))
 
 
 def with_effective_rate(
     facts: DataFrame, fx: DataFrame, date_col: str = "order_created_date", name: str = "fx_rate"
 ) -> DataFrame:
-    """Attach the effective BRL->USD rate of each row's date (NULL if none)."""
-    ranges = rate_intervals(fx)
-    cond = (F.col(date_col) >= F.col("rate_from")) & (
-        F.col("rate_to").isNull() | (F.col(date_col) < F.col("rate_to"))
-    )
-    if fits_broadcast(ranges):
-        ranges = F.broadcast(ranges)
-    joined = facts.join(ranges, cond, "left").drop("rate_from", "rate_to")
-    return joined.withColumnRenamed("fx_rate", name) if name != "fx_rate" else joined
+    """Attach the effective BRL->USD rate of each row's date (NULL if none).
+
+    Dates after the last rate use that one.
+    """
+    last = F.lit(daily_rates(fx).agg(F.max("rate_date")).first()[0]).cast("date")
+    rates = rates_by_day(fx).withColumnRenamed("fx_rate", name)
+    if fits_broadcast(rates):
+        rates = F.broadcast(rates)
+    day = F.when(F.col(date_col) > last, last).otherwise(F.col(date_col))
+    return facts.join(rates, day == F.col("rate_day"), "left").drop("rate_day")
 
 
 def convert_price_by_rate_table(
@@ -168,7 +166,7 @@ def fix_applications(facts: DataFrame, fixes: DataFrame, fx: DataFrame) -> tuple
         _maybe_broadcast(by_id), F.col("order_id") == F.col("sel_order_id"), "inner"
     ).drop("sel_order_id")
     pairs = with_effective_rate(date_pairs.unionByName(id_pairs), fx, name="_eff")
-    factor = F.coalesce(F.col("fix_rate"), F.col("_eff"))
+    factor = F.coalesce("fix_rate", "_eff", F.lit(1.0))  # without any rate the price stays
     row_key: list[Column] = [F.col(c) for c in row_cols]
     w = Window.partitionBy(*row_key).orderBy("requested_at", "fix_id")
     w_all = Window.partitionBy(*row_key)

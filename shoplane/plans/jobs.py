@@ -8,6 +8,7 @@ and price fixes commit through the audit table.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -134,27 +135,33 @@ def _all_columns(spark: SparkSession, table: str) -> DataFrame:
     return fact_table.read_facts(spark, table, extra=extras, keep_partition_columns=True)
 
 
+def _still_to_do(spark: SparkSession, table: str, fix_id: str) -> bool:
+    """Whether a fix was never applied; fixes that were staged but not published are finished first."""
+    for batch in _staged_batches(spark, table):
+        _publish_fixes(spark, table, batch)
+    return not _applied_fixes(spark, table).where(F.col("fix_id") == fix_id).head(1)
+
+
 def rewrite_months(
     spark: SparkSession,
     table: str,
     months: DataFrame,
     transform: Callable[[DataFrame], DataFrame],
-    staging: str,
+    fix_id: str,
 ) -> None:
     """Rewrite whole month partitions through ``transform``; others stay untouched.
 
-    The new partitions are written to ``staging`` first and published from
+    The new partitions are staged under the table first and published from
     there, so a transform that fails leaves the table unchanged and the
-    table is never overwritten while it is being read.
+    table is never overwritten while it is being read. The staged fix id marks
+    them as complete; a retry publishes them and doesn't transform again.
     """
-    current = _read_months(spark, table, months)
-    transform(current).write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    fact_table.write_partitions(
-        staged.sortWithinPartitions("order_month", "load_id", "product_id"),
-        f"{table}/{fact_table.FACTS}",
-        ["order_month", "load_id"],
-    )
+    batch = f"R{hashlib.sha256(fix_id.encode()).hexdigest()[:16]}"
+    staging = f"{table}/_staging/{batch}"
+    transform(_read_months(spark, table, months)).write.mode("overwrite").parquet(f"{staging}/facts")
+    ids = spark.range(1).select(F.lit(fix_id).alias("fix_id"), F.lit(batch).alias("fix_batch"))
+    ids.write.mode("overwrite").parquet(f"{staging}/fix_ids")
+    _publish_fixes(spark, table, batch)
 
 
 def _month_list(dates: list[dt.date]) -> list[dt.date]:
@@ -162,33 +169,39 @@ def _month_list(dates: list[dt.date]) -> list[dt.date]:
 
 
 def convert_table_by_date(
-    spark: SparkSession, table: str, dates: list[dt.date], rate: float, staging: str
+    spark: SparkSession, table: str, dates: list[dt.date], rate: float, fix_id: str
 ) -> None:
-    """Multiply prices on the given order dates; rewrites only their months."""
+    """Multiply prices on the given order dates, once per fix id; rewrites only their months."""
+    if not _still_to_do(spark, table, fix_id):
+        return
     months = spark.createDataFrame([(m,) for m in _month_list(dates)], "order_month date")
     rewrite_months(
-        spark, table, months, lambda df: repairs.convert_price_by_date(df, dates, rate), staging
+        spark, table, months, lambda df: repairs.convert_price_by_date(df, dates, rate), fix_id
     )
 
 
 def convert_table_by_id(
-    spark: SparkSession, table: str, order_ids: list[int], rate: float, staging: str
+    spark: SparkSession, table: str, order_ids: list[int], rate: float, fix_id: str
 ) -> None:
-    """Multiply prices of every line of the given orders; rewrites the months holding them."""
+    """Multiply prices of every line of the given orders, once per fix id; rewrites the months holding them."""
+    if not _still_to_do(spark, table, fix_id):
+        return
     rows = fact_table.read_facts(spark, table, keep_partition_columns=True)
     months = rows.where(F.col("order_id").isin(order_ids)).select("order_month").distinct()
     rewrite_months(
-        spark, table, months, lambda df: repairs.convert_price_by_id(df, order_ids, rate), staging
+        spark, table, months, lambda df: repairs.convert_price_by_id(df, order_ids, rate), fix_id
     )
 
 
 def convert_table_by_rate_table(
-    spark: SparkSession, table: str, fx: DataFrame, start: dt.date, end: dt.date, staging: str
+    spark: SparkSession, table: str, fx: DataFrame, start: dt.date, end: dt.date, fix_id: str
 ) -> None:
-    """Multiply prices dated in [start, end] by each day's effective rate.
+    """Multiply prices dated in [start, end] by each day's effective rate, once per fix id.
 
     Fails before publishing anything when a selected row has no rate.
     """
+    if not _still_to_do(spark, table, fix_id):
+        return
     months = spark.range(1).select(
         F.explode(F.sequence(month_start(F.lit(start)), month_start(F.lit(end)), F.expr("INTERVAL 1 MONTH"))).alias(
             "order_month"
@@ -207,7 +220,7 @@ def convert_table_by_rate_table(
             *[price.alias(c) if c == "total_price" else F.col(c) for c in FACT_COLUMNS], *extra
         )
 
-    rewrite_months(spark, table, months, transform, staging)
+    rewrite_months(spark, table, months, transform, fix_id)
 
 
 AUDIT = "price_fix_audit"
@@ -298,7 +311,7 @@ def apply_price_fixes_job(spark: SparkSession, table: str, fixes: DataFrame, fx:
 def _staged_batches(spark: SparkSession, table: str) -> list[str]:
     """Fix batches that were staged in full but never logged: a job stopped while publishing them."""
     try:
-        staged = spark.read.schema("fix_id string, fix_batch string").parquet(f"{table}/_staging/B*/fix_ids")
+        staged = spark.read.schema("fix_id string, fix_batch string").parquet(f"{table}/_staging/*/fix_ids")
     except AnalysisException:
         return []
     logged = _applied_fixes(spark, table).select("fix_batch").distinct()
@@ -314,8 +327,7 @@ def _publish_fixes(spark: SparkSession, table: str, batch: str) -> None:
         f"{table}/{fact_table.FACTS}",
         ["order_month", "load_id"],
     )
-    fact_table.write_partitions(
-        spark.read.parquet(f"{staging}/audit"), f"{table}/{AUDIT}", ["fix_batch"]
-    )
+    if _exists(spark, f"{staging}/audit"):
+        fact_table.write_partitions(spark.read.parquet(f"{staging}/audit"), f"{table}/{AUDIT}", ["fix_batch"])
     staged_ids = spark.read.parquet(f"{staging}/fix_ids")
     fact_table.write_partitions(staged_ids, f"{table}/{_BATCH_LOG}", ["fix_batch"])

@@ -66,7 +66,7 @@ def category_sales_at_purchase(spark: SparkSession, tables_dir: str) -> DataFram
 def convert_price_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = load_facts(spark, tables_dir)
     jobs.convert_table_by_date(
-        spark, table, reports.REPAIR_DATES, repairs.DEFAULT_BRL_USD_RATE, scratch_path(spark, "stage")
+        spark, table, reports.REPAIR_DATES, repairs.DEFAULT_BRL_USD_RATE, "brl-prices-by-date"
     )
     return fact_table.read_facts(spark, table)
 
@@ -74,7 +74,7 @@ def convert_price_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 def convert_price_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = load_facts(spark, tables_dir)
     jobs.convert_table_by_id(
-        spark, table, reports.REPAIR_ORDER_IDS, repairs.DEFAULT_BRL_USD_RATE, scratch_path(spark, "stage")
+        spark, table, reports.REPAIR_ORDER_IDS, repairs.DEFAULT_BRL_USD_RATE, "brl-prices-by-order"
     )
     return fact_table.read_facts(spark, table)
 
@@ -87,7 +87,7 @@ def convert_price_by_rate_table(spark: SparkSession, tables_dir: str) -> DataFra
         tables.fx_rates(spark, tables_dir),
         reports.RATE_TABLE_START,
         reports.RATE_TABLE_END,
-        scratch_path(spark, "stage"),
+        "brl-prices-by-daily-rate",
     )
     return fact_table.read_facts(spark, table)
 

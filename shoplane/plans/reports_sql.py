@@ -200,7 +200,7 @@ pairs AS (
   SELECT r.*, s.fix_id, s.requested_at, s.rate FROM rows r JOIN sel_ids s ON r.order_id = s.o
 ),
 steps AS (
-  SELECT p.*, coalesce(p.fix_rate, eff.rate) AS factor FROM pairs p LEFT JOIN eff ON p.order_created_date = eff.day
+  SELECT p.*, coalesce(p.fix_rate, eff.rate, 1) AS factor FROM pairs p LEFT JOIN eff ON p.order_created_date = eff.day
 ),
 audit AS (
   SELECT *, total_price * coalesce(product(factor) OVER (PARTITION BY rid ORDER BY requested_at, fix_id

@@ -82,7 +82,7 @@ def test_repair_by_date_rewrites_only_its_month(spark, inputs, tmp):
     jobs.ingest_orders_batch(spark, raw_path, cat_path, table, fmt="lines")
     before_jan = _files_of(table, "2024-01-01")
     before_feb = _files_of(table, "2024-02-01")
-    jobs.convert_table_by_date(spark, table, [dt.date(2024, 2, 20)], 0.5, f"{tmp}/stage")
+    jobs.convert_table_by_date(spark, table, [dt.date(2024, 2, 20)], 0.5, "february")
     assert _files_of(table, "2024-01-01") == before_jan
     assert _files_of(table, "2024-02-01") != before_feb
     prices = {r["order_created_date"]: r["total_price"] for r in fact_table.read_facts(spark, table).collect()}
@@ -100,7 +100,7 @@ def test_rate_table_repair_fails_without_writing(spark, inputs, tmp):
         [(dt.date(2024, 2, 1), "BRL", "USD", 0.2, dt.datetime(2024, 2, 1, 18))], FX_RATES
     )
     with pytest.raises(Exception):
-        jobs.convert_table_by_rate_table(spark, table, fx, dt.date(2024, 1, 1), dt.date(2024, 1, 31), f"{tmp}/s")
+        jobs.convert_table_by_rate_table(spark, table, fx, dt.date(2024, 1, 1), dt.date(2024, 1, 31), "january")
     assert sorted(map(tuple, fact_table.read_facts(spark, table).collect())) == before
 
 

@@ -7,6 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from shoplane.operators import repairs
 from shoplane.plans import jobs
 from shoplane.schemas import CATALOG_UPLOADS, FX_RATES, PRICE_FIXES
 from shoplane.sources import exports, fact_table, order_files
@@ -60,13 +61,45 @@ def stored(spark, table):
 
 
 def test_repair_keeps_stored_columns_and_prunes_months(spark, table, tmp):
-    jobs.convert_table_by_date(spark, table, [dt.date(2024, 1, 1)], 0.5, f"{tmp}/staging")
+    jobs.convert_table_by_date(spark, table, [dt.date(2024, 1, 1)], 0.5, "fix-1")
     assert stored(spark, table) == {1: (5.0, "Kitchen"), 2: (10.0, "Kitchen"), 3: (10.0, "Kitchen")}
     months = spark.sql("SELECT DATE'2024-01-01' AS order_month")
     plan = jobs._read_months(spark, table, months)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [order_month" in plan or "PartitionFilters: [isnotnull(order_month" in plan
 
 
+def test_repair_with_one_fix_id_applies_once(spark, table, monkeypatch):
+    real = fact_table.write_partitions
+
+    def crash(df, path, cols):
+        if path.endswith(jobs._BATCH_LOG):
+            raise RuntimeError("stopped before the log")
+        real(df, path, cols)
+
+    monkeypatch.setattr(fact_table, "write_partitions", crash)
+    with pytest.raises(RuntimeError):
+        jobs.convert_table_by_id(spark, table, [1], 0.5, "fix-1")
+    monkeypatch.setattr(fact_table, "write_partitions", real)
+    for _ in range(2):
+        jobs.convert_table_by_id(spark, table, [1], 0.5, "fix-1")
+        jobs.convert_table_by_date(spark, table, [dt.date(2024, 1, 2)], 0.1, "fix-2")
+    assert {k: v[0] for k, v in stored(spark, table).items()} == {1: 5.0, 2: 1.0, 3: 10.0}
+
+
+def test_fix_without_any_rate_keeps_the_price(spark, table):
+    fixes = spark.createDataFrame([("f1", DAY, "orders", None, [1], None, None)], PRICE_FIXES)
+    fixed = repairs.apply_price_fixes(fact_table.read_facts(spark, table), fixes, spark.createDataFrame([], FX_RATES))
+    assert {r.total_price for r in fixed.collect()} == {10.0}
+
+
+def test_rates_join_by_day(spark):
+    rates = [(dt.date(2024, 1, d), "BRL", "USD", r, DAY) for d, r in ((2, 0.2), (5, 0.5))]
+    facts = spark.createDataFrame([(dt.date(2024, 1, d) if d else None, d) for d in (0, 1, 2, 4, 5, 9)], "order_created_date date, order_id long")
+    joined = repairs.with_effective_rate(facts, spark.createDataFrame(rates, FX_RATES))
+    assert {r.order_id: r.fx_rate for r in joined.collect()} == {0: None, 1: None, 2: 0.2, 4: 0.2, 5: 0.5, 9: 0.5}
+    assert "NestedLoop" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_new_fix_after_a_crash_does_not_repeat_the_old_one(spark, table, monkeypatch):
     fx = spark.createDataFrame([], FX_RATES)
     fix = lambda name, order: (name, DAY, "orders", None, [order], 0.5, None)
