@@ -38,3 +38,22 @@ def carrier_delivery_performance(shipments: DataFrame) -> DataFrame:
         "median_days",
         "p90_days",
     )
+
+
+PROMISED_DAYS = {"express": 6, "standard": 8, "bulky": 11}
+
+
+def route_delivery_sla(shipments: DataFrame, promised_days: dict[str, int] = PROMISED_DAYS) -> DataFrame:
+    """Per warehouse, destination region and service: parcels, and how many came within the promised days.
+
+    Repeated parcel rows count once. Lost and undelivered parcels are not on
+    time. A service without a promise has NULL for both.
+    """
+    parcels = shipments.dropDuplicates(["shipment_id"])
+    promise = F.create_map(*[F.lit(x) for pair in promised_days.items() for x in pair])[F.col("service")]
+    limit = promise.cast("long") * F.lit(int(_MICROS_PER_DAY))
+    in_time = (F.col("status") == "delivered") & (F.unix_micros("delivered_at") - F.unix_micros("ordered_at") <= limit)
+    return parcels.groupBy("warehouse", "dest_region", "service").agg(
+        F.count(F.lit(1)).alias("n_parcels"),
+        F.sum(F.when(promise.isNotNull(), F.coalesce(in_time, F.lit(False)).cast("long"))).alias("n_on_time"),
+    ).withColumn("on_time_share", F.col("n_on_time") / F.col("n_parcels"))

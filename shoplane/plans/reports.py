@@ -141,6 +141,11 @@ def carrier_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFr
     return logistics.carrier_delivery_performance(tables.shipments(spark, tables_dir))
 
 
+def route_delivery_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of parcels delivered within the promised days per route and service."""
+    return logistics.route_delivery_sla(tables.shipments(spark, tables_dir))
+
+
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Busiest date, top product and top three categories as five KPI rows."""
     f = facts(spark, tables_dir)

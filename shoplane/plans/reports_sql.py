@@ -270,6 +270,19 @@ SELECT isodow(h)::INT AS weekday, hour(h)::INT AS hour, avg(revenue) AS expected
 FROM filled GROUP BY 1, 2
 """
 
+ROUTE_DELIVERY_SLA_SQL = """
+WITH promise(service, days) AS (VALUES ('express', 6), ('standard', 8), ('bulky', 11)),
+parcels AS (SELECT DISTINCT ON (shipment_id) * FROM shipments),
+judged AS (
+  SELECT s.*, CASE WHEN p.days IS NOT NULL THEN
+         coalesce(s.status = 'delivered' AND s.delivered_at <= s.ordered_at + p.days * INTERVAL 24 HOURS, false)::BIGINT END AS on_time
+  FROM parcels s LEFT JOIN promise p ON s.service = p.service
+)
+SELECT warehouse, dest_region, service, count(*)::BIGINT AS n_parcels, sum(on_time)::BIGINT AS n_on_time,
+       sum(on_time) / count(*) AS on_time_share
+FROM judged GROUP BY 1, 2, 3
+"""
+
 CARRIER_DELIVERY_PERFORMANCE_SQL = """
 WITH p AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY shipment_id) AS rn FROM shipments) WHERE rn = 1

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplane.functions.money import MONEY_DECIMAL
-from shoplane.functions.time import iso_weekday, utc_date, utc_hour, utc_hour_start
+from shoplane.functions.time import iso_weekday, utc_date, utc_hour
 from shoplane.schemas import WEB_EVENTS
 from shoplane.sources.fact_table import write_partitions
 from shoplane.streaming.common import ANY_AGE, AfterWrite, read_or_empty, run_to_end, with_trigger
 
-# Longest delay between an event and its delivery, plus a margin.
-LATENESS = "4 days"
+# Longest delay between an event and its delivery (4 days), plus a margin.
 DEDUP_DELAY = "5 days"
 
 
@@ -63,19 +62,6 @@ def read_web_events(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).select(*WEB_EVENTS.fieldNames())
 
 
-_HOURLY = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("rev", T.DecimalType(38, 9)),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-_PROGRESS = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("max_event_ts", T.TimestampType()),
-    ]
-)
 ALERTS = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
@@ -115,78 +101,32 @@ def sales_alerts_stream(
 ):
     """Alert on one-hour windows of purchase revenue far from the baseline.
 
-    Hourly sums of each micro-batch are kept per batch; a window closes
-    when the largest event time seen in the feed moves past its end by the
-    lateness allowance, and each closed window is evaluated once. ``close_open_windows``
-    evaluates the windows still open when the feed ends.
+    A window is judged once, when the watermark passes its end, so a window still
+    open when the feed stops is judged after the feed goes on. Alerts are
+    kept by micro-batch, and a replayed one replaces its own.
     """
-    events = event_stream(spark, source, max_files_per_trigger).select("event_name", "event_ts", "value")
-    in_range = (F.col("event_ts") >= F.lit(start)) & (F.col("event_ts") < F.lit(end))
-    hourly_path = f"{work}/hourly"
-    progress_path = f"{work}/progress"
     alerts_path = f"{work}/alerts"
-    lateness_us = 4 * 86_400_000_000
-
-    def score_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            sums = rows.where((F.col("event_name") == "purchase") & in_range).groupBy(
-                utc_hour_start("event_ts").alias("window_start")
-            ).agg(F.sum(F.col("value").cast(MONEY_DECIMAL)).alias("rev"))
-            write_partitions(sums.withColumn("batch_id", F.lit(batch_id).cast("long")), hourly_path, ["batch_id"])
-            prev = read_or_empty(spark, progress_path, _PROGRESS).where(F.col("batch_id") < batch_id)
-            prev_max = prev.agg(F.max("max_event_ts").alias("m")).first()["m"]
-            batch_max = rows.agg(F.max("event_ts").alias("m")).first()["m"]
-            new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
-            if new_max is not None:
-                write_partitions(
-                    spark.createDataFrame([(batch_id, new_max)], _PROGRESS).withColumn("b", F.col("batch_id")),
-                    progress_path,
-                    ["b"],
-                )
-            closed_before = _closed_until(prev_max, lateness_us)
-            closed_now = _closed_until(new_max, lateness_us)
-            if closed_now is not None and (closed_before is None or closed_now > closed_before):
-                _emit(spark, baseline, hourly_path, alerts_path, closed_before, closed_now, batch_id, z)
-        finally:
-            rows.unpersist()
+    # The conditions stand inside the sums: as a filter below the watermark they would hold it back.
+    counted = (F.col("event_name") == "purchase") & (F.col("event_ts") >= F.lit(start)) & (F.col("event_ts") < F.lit(end))
+    hourly = (
+        event_stream(spark, source, max_files_per_trigger)
+        .groupBy(F.window("event_ts", "1 hour").alias("hour"))
+        .agg(F.sum(F.when(counted, F.col("value").cast(MONEY_DECIMAL))).cast("double").alias("revenue"))
+        .select(F.col("hour.start").alias("window_start"), "revenue")
+    )
+
+    def judge(windows: DataFrame, batch_id: int) -> None:
+        alerts = _alerts_for(windows, baseline, z).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        write_partitions(alerts, alerts_path, ["batch_id"])
         if after_write is not None:
             after_write(batch_id)
 
-    writer = events.writeStream.foreachBatch(score_batch).option("checkpointLocation", checkpoint)
+    writer = hourly.writeStream.outputMode("append").foreachBatch(judge).option("checkpointLocation", checkpoint)
     query = with_trigger(writer, trigger).start()
     if trigger is None:
         run_to_end(query)
     return query
 
 
-def _closed_until(max_ts, lateness_us: int):
-    """Windows ending at or before this instant are closed."""
-    if max_ts is None:
-        return None
-    return max_ts - dt.timedelta(microseconds=lateness_us)
-
-
-def _emit(spark, baseline, hourly_path, alerts_path, lo, hi, batch_id, z) -> None:
-    hourly = read_or_empty(spark, hourly_path, _HOURLY)
-    closing = hourly.where(
-        (F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(hi))
-        & (F.lit(True) if lo is None else (F.col("window_start") + F.expr("INTERVAL 1 HOUR") > F.lit(lo)))
-    )
-    windows = closing.groupBy("window_start").agg(F.sum("rev").cast("double").alias("revenue"))
-    alerts = _alerts_for(windows, baseline, z).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    write_partitions(alerts, alerts_path, ["batch_id"])
-
-
-def close_open_windows(spark: SparkSession, baseline: DataFrame, work: str, z: float = 3.0) -> None:
-    """At the end of the feed, evaluate every window not closed yet."""
-    progress = read_or_empty(spark, f"{work}/progress", _PROGRESS)
-    last = progress.agg(F.max("batch_id").alias("b"), F.max("max_event_ts").alias("m")).first()
-    if last["m"] is None:
-        return
-    lo = _closed_until(last["m"], 4 * 86_400_000_000)
-    _emit(spark, baseline, f"{work}/hourly", f"{work}/alerts", lo, dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc), -1, z)
-
-
 def read_alerts(spark: SparkSession, work: str) -> DataFrame:
     return read_or_empty(spark, f"{work}/alerts", ALERTS).select(*ALERTS.fieldNames())

@@ -50,6 +50,7 @@ PAIRS = {
     "daily_conversion_rate": (reports.daily_conversion_rate, reports_sql.DAILY_CONVERSION_RATE_SQL),
     "user_category_affinity": (reports.user_category_affinity, reports_sql.USER_CATEGORY_AFFINITY_SQL),
     "sales_baseline": (reports.sales_baseline, reports_sql.SALES_BASELINE_SQL),
+    "route_delivery_sla": (reports.route_delivery_sla, reports_sql.ROUTE_DELIVERY_SLA_SQL),
     "carrier_delivery_performance": (reports.carrier_delivery_performance, reports_sql.CARRIER_DELIVERY_PERFORMANCE_SQL),
 }
 

@@ -127,4 +127,8 @@ def test_loaders_with_their_own_checkpoints_keep_each_others_rows(spark, tmp):
         )
         exports.write_csv(row.select(*orders_stream.STAGED_COLUMNS), f"{tmp}/staging{n}/{orders_stream.STAGING_PREFIX}-x")
         orders_stream.load_chunks_stream(spark, f"{tmp}/staging{n}", f"{tmp}/facts", f"{tmp}/checkpoint{n}", trigger=None)
+        assert fact_table.read_facts(spark, f"{tmp}/facts").count() == n - 1, "chunks without a mark may be rewritten"
+        for _ in range(2):
+            orders_stream.mark_complete(spark, f"{tmp}/staging{n}", f"{orders_stream.STAGING_PREFIX}-x")
+        orders_stream.load_chunks_stream(spark, f"{tmp}/staging{n}", f"{tmp}/facts", f"{tmp}/checkpoint{n}", trigger=None)
     assert {r.order_id for r in fact_table.read_facts(spark, f"{tmp}/facts").collect()} == {1, 2}
