@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplane.operators import catalog, ingest
-from shoplane.schemas import CATALOG_UPLOADS, RAW_ORDER_LINES, STAGED_CHUNK
+from shoplane.schemas import CATALOG_UPLOADS, RAW_ORDER_LINES, STAGED_CHUNK, WEB_EVENTS
 from shoplane.sources import exports, fact_table
-from shoplane.streaming import catalog_stream, orders_stream
+from shoplane.streaming import catalog_stream, orders_stream, web_stream
 
 
 class Crash(RuntimeError):
@@ -117,3 +117,23 @@ def test_landing_and_loading_survive_crashes_and_redelivery(spark, tmp, uploads_
         "files": 0,
         "rows": 0,
     }
+
+
+def test_sales_alert_comes_once_after_its_window_closes(spark, tmp):
+    # Made-up events: purchases in one hour, then page views that move the feed on.
+    monday = dt.datetime(2025, 1, 6, 10, tzinfo=dt.timezone.utc)
+    baseline = spark.createDataFrame([(1, 10, 1.0, 1.0)], "weekday int, hour int, expected double, stddev double")
+    feed = [
+        [(1, "purchase", 0, 100.0)],
+        [(2, "purchase", 0.5 / 24, 50.0), (1, "purchase", 0, 100.0), (3, "page_view", 10, None)],
+        [(4, "page_view", 20, None)],
+    ]
+    seen = []
+    for events in feed:
+        rows = [(i, 1, "s", name, monday + dt.timedelta(days=d), monday + dt.timedelta(days=d), 1, v, "web") for i, name, d, v in events]
+        spark.createDataFrame(rows, WEB_EVENTS).coalesce(1).write.mode("append").parquet(f"{tmp}/events")
+        web_stream.sales_alerts_stream(
+            spark, f"{tmp}/events", baseline, f"{tmp}/work", f"{tmp}/checkpoint", monday, monday + dt.timedelta(days=1)
+        )
+        seen.append([(r.revenue, r.direction) for r in web_stream.read_alerts(spark, f"{tmp}/work").collect()])
+    assert seen == [[], [(150.0, "above")], [(150.0, "above")]]
