@@ -30,7 +30,7 @@ from shoplane.functions.parsing import (
 )
 from shoplane.functions.time import month_start
 from shoplane.operators.catalog import catalog_fits_broadcast, catalog_versions
-from shoplane.operators.joins import DEFAULT_BROADCAST_BYTES, as_of_join
+from shoplane.operators.joins import DEFAULT_BROADCAST_BYTES, as_of_join, lookup_join
 from shoplane.schemas import FACT_COLUMNS, QUARANTINE_COLUMNS
 
 LINE_KEY = ["src_file", "line_no"]
@@ -107,6 +107,11 @@ def enrich_orders(raw: DataFrame, uploads: DataFrame, **join_options) -> DataFra
 
 
 def classify_lines(raw: DataFrame, uploads: DataFrame, **join_options) -> DataFrame:
+    """Every distinct raw line judged against the catalog that the uploads made up when it landed."""
+    return classify_by_versions(raw, catalog_versions(uploads), **_with_broadcast_choice(uploads, join_options))
+
+
+def classify_by_versions(raw: DataFrame, versions: DataFrame, **join_options) -> DataFrame:
     """Every distinct raw line with its parsed values and reject reason.
 
     Columns: the raw columns, n_copies, order_created_date, order_id,
@@ -125,10 +130,9 @@ def classify_lines(raw: DataFrame, uploads: DataFrame, **join_options) -> DataFr
     )
     lookup_key = F.when(F.col("quantity_value").isNotNull(), F.col("product_id_value"))
     parsed = parsed.withColumn("_lookup_id", lookup_key)
-    join_options = _with_broadcast_choice(uploads, join_options)
     joined = as_of_join(
         parsed,
-        catalog_versions(uploads),
+        versions,
         fact_key="_lookup_id",
         fact_ts="landed_at",
         fact_row_id=LINE_KEY,
@@ -222,3 +226,43 @@ def run_summary(classified: DataFrame) -> DataFrame:
 def with_order_month(facts: DataFrame) -> DataFrame:
     """Add the partition column ``order_month`` (first day of the month)."""
     return facts.withColumn("order_month", month_start("order_created_date"))
+
+
+def recovered_lines(rejected: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Lines rejected for an unknown product that the catalog has listed since.
+
+    Columns: src_file, line_no, recovered_at (when the first upload with the product
+    came), the fact columns and the category, with name and price of that moment.
+    Lines with an invalid order id or date stay out.
+    """
+    first = (
+        catalog_versions(uploads)
+        .where("v_to IS NULL OR v_to > v_from")
+        .groupBy(F.col("v_key").alias("listed_id"))
+        .agg(F.min_by(F.struct("v_from", "product_name", "product_price", "product_category"), "v_from").alias("first"))
+        .select("listed_id", "first.*")
+    )
+    lines = rejected.where(F.col("reject_reason") == "unknown_product").select(
+        *LINE_KEY,
+        "landed_at",
+        parse_order_date("created_date").alias("order_created_date"),
+        parse_integer("id").alias("order_id"),
+        parse_integer("product_id").alias("product_id"),
+        parse_integer("quantity").alias("quantity"),
+        (is_blank("id") | parse_integer("id").isNotNull()).alias("_id_ok"),
+        (order_date_is_blank("created_date") | parse_order_date("created_date").isNotNull()).alias("_date_ok"),
+    )
+    found = lookup_join(
+        lines.where("_id_ok AND _date_ok"), first, "product_id", "listed_id", LINE_KEY, "inner", broadcast=catalog_fits_broadcast(uploads)
+    )
+    return found.where("v_from > landed_at").select(
+        *LINE_KEY,
+        F.col("v_from").alias("recovered_at"),
+        "order_created_date",
+        "order_id",
+        "product_id",
+        "product_name",
+        "quantity",
+        F.col("product_price").alias("total_price"),
+        F.col("product_category").alias("category"),
+    )

@@ -1,10 +1,12 @@
-"""Delivery performance of carriers from the shipment outcomes."""
+"""Delivery performance of carriers and routes, and the parcels of each order."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplane.functions.money import line_revenue, money_sum
+
 _MICROS_PER_DAY = 86_400_000_000.0
 
 
@@ -57,3 +59,30 @@ def route_delivery_sla(shipments: DataFrame, promised_days: dict[str, int] = PRO
         F.count(F.lit(1)).alias("n_parcels"),
         F.sum(F.when(promise.isNotNull(), F.coalesce(in_time, F.lit(False)).cast("long"))).alias("n_on_time"),
     ).withColumn("on_time_share", F.col("n_on_time") / F.col("n_parcels"))
+
+
+def order_fulfilment(facts: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Per order id found among the order lines or the parcels: its lines, value, parcels and state.
+
+    States: no_order (parcels without an order), not_shipped, lost (any parcel
+    is), delivered (all parcels are) and open. Repeated parcel rows count once,
+    and lines without an order id are left out.
+    """
+    orders = facts.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), money_sum(line_revenue()).alias("order_value")
+    )
+    parcels = shipments.select("shipment_id", "order_id", "status").dropDuplicates(["shipment_id"]).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_parcels"),
+        F.count_if(F.col("status") == "delivered").alias("n_delivered"),
+        F.count_if(F.col("status") == "lost").alias("n_lost"),
+    )
+    counts = ["n_lines", "n_parcels", "n_delivered", "n_lost"]
+    both = orders.join(parcels, "order_id", "full").fillna(0, counts)
+    state = (
+        F.when(F.col("n_lines") == 0, "no_order")
+        .when(F.col("n_parcels") == 0, "not_shipped")
+        .when(F.col("n_lost") > 0, "lost")
+        .when(F.col("n_delivered") == F.col("n_parcels"), "delivered")
+        .otherwise("open")
+    )
+    return both.select("order_id", "n_lines", "order_value", "n_parcels", "n_delivered", "n_lost", state.alias("state"))

@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplane.functions.money import MONEY_DECIMAL, line_revenue
+from shoplane.functions.time import month_start
 from shoplane.operators.joins import fits_broadcast
 from shoplane.schemas import FACT_COLUMNS
 
@@ -217,3 +219,63 @@ def audit_price_fixes(facts: DataFrame, fixes: DataFrame, fx: DataFrame) -> Data
     return _repeat(audit).select(
         "fix_id", "order_id", "product_id", "order_created_date", "quantity", "old_price", "new_price"
     )
+
+
+def revenue_before_and_after(facts: DataFrame, fixes: DataFrame, fx: DataFrame) -> DataFrame:
+    """Per product and order month: repaired lines, and revenue before and after the repairs.
+
+    Equal fact rows stay one row with their number, so no copies are made.
+    """
+    untouched, audit = fix_applications(facts, fixes, fx)
+    last = audit.where(F.col("_step") == F.col("_n_steps"))
+    lines = untouched.select(
+        "product_id", "order_created_date", F.lit(0).cast("long").alias("n"), line_revenue().alias("before"), line_revenue().alias("after")
+    ).unionByName(
+        last.select(
+            "product_id",
+            "order_created_date",
+            F.col("_mult").alias("n"),
+            (line_revenue() * F.col("_mult")).alias("before"),
+            (line_revenue(unit_price="new_price") * F.col("_mult")).alias("after"),
+        )
+    )
+    return lines.groupBy("product_id", month_start("order_created_date").alias("month")).agg(
+        F.sum("n").alias("n_repaired_lines"),
+        F.sum(F.col("before").cast(MONEY_DECIMAL)).alias("reported"),
+        F.sum(F.col("after").cast(MONEY_DECIMAL)).alias("restated"),
+    )
+
+
+def propose_price_fixes(lines: DataFrame, times: float = 3.0) -> DataFrame:
+    """Order dates and orders whose unit prices look recorded in BRL.
+
+    lines: fact rows with ``catalog_price``, the product's catalog price when the line
+    landed. A line is suspect if its price is more than ``times`` that. A date is
+    proposed if all its lines with a positive catalog price are suspect and belong to
+    two orders at least; suspect lines of other dates are proposed by order.
+
+    Columns: scope, order_date, order_id, n_lines and n_suspect_lines.
+    """
+    comparable = F.coalesce(F.col("catalog_price") > 0, F.lit(False))
+    suspect = comparable & F.coalesce(F.col("total_price") > times * F.col("catalog_price"), F.lit(False))
+    per = lines.groupBy(F.col("order_created_date").alias("order_date"), "order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(comparable).alias("comparable"), F.count_if(suspect).alias("suspect")
+    )
+    sums = [F.sum("lines").alias("n_lines"), F.sum("suspect").alias("n_suspect_lines")]
+    # An order id is on one row per date here, so counting rows counts distinct ids.
+    orders = F.count_if((F.col("comparable") > 0) & F.col("order_id").isNotNull())
+    dates = (
+        per.where("order_date IS NOT NULL")
+        .groupBy("order_date")
+        .agg(*sums, F.sum("comparable").alias("comparable"), orders.alias("orders"))
+        .where("n_suspect_lines = comparable AND orders >= 2")
+        .select("order_date", "n_lines", "n_suspect_lines")
+    )
+    left = per.join(dates.select("order_date", F.lit(True).alias("proposed")), "order_date", "left")
+    by_order = left.groupBy("order_id").agg(*sums, F.max((F.col("suspect") > 0) & F.col("proposed").isNull()).alias("open")).where("open")
+    columns = ["scope", "order_date", "order_id", "n_lines", "n_suspect_lines"]
+    return (
+        dates.withColumns({"scope": F.lit("dates"), "order_id": F.lit(None).cast("long")})
+        .select(*columns)
+        .union(by_order.withColumns({"scope": F.lit("orders"), "order_date": F.lit(None).cast("date")}).select(*columns))
+    )

@@ -253,3 +253,24 @@ def sales_anomalies(
         F.lit(False),
     )
     return scored.withColumn("is_anomaly", flag)
+
+
+def customer_retention(accepted: DataFrame) -> DataFrame:
+    """How many customers order again in each month after their first order, by month of first order.
+
+    A customer's months are bounded by the calendar, so one array holds them.
+    """
+    lines = accepted.select(
+        parse_integer("customer_id").alias("customer_id"), month_start("order_created_date").alias("month")
+    ).where("customer_id IS NOT NULL AND month IS NOT NULL")
+    active = lines.groupBy("customer_id").agg(F.min("month").alias("cohort_month"), F.collect_set("month").alias("months"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    per = (
+        active.select("cohort_month", F.explode("months").alias("month"))
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("n_active"))
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_active"))).over(Window.partitionBy("cohort_month"))
+    return per.select(
+        "cohort_month", "months_since", size.alias("cohort_size"), "n_active", (F.col("n_active") / size).alias("retention")
+    )

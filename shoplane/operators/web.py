@@ -99,3 +99,19 @@ def sales_baseline(events: DataFrame, start: dt.datetime, end: dt.datetime) -> D
     return keyed.groupBy("weekday", "hour").agg(
         F.avg("revenue").alias("expected"), F.stddev_samp("revenue").alias("stddev")
     )
+
+
+def abandoned_carts(events: DataFrame) -> DataFrame:
+    """Products that users put in the cart and did not buy since.
+
+    Columns: user_id, product_id, last_added_at and price_added, the highest if
+    several were added at that moment. Repeated events change nothing here, so they
+    need not be dropped first.
+    """
+    added = F.when(F.col("event_name") == "add_to_cart", F.struct("event_ts", "value"))
+    bought = F.when(F.col("event_name") == "purchase", F.col("event_ts"))
+    items = events.where(F.col("product_id").isNotNull() & F.col("event_name").isin("add_to_cart", "purchase"))
+    last = items.groupBy("user_id", "product_id").agg(F.max(added).alias("added"), F.max(bought).alias("bought_at"))
+    return last.where("added IS NOT NULL AND (bought_at IS NULL OR bought_at < added.event_ts)").select(
+        "user_id", "product_id", F.col("added.event_ts").alias("last_added_at"), F.col("added.value").alias("price_added")
+    )

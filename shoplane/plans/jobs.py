@@ -36,16 +36,24 @@ def _files_id(files: DataFrame, prefix: str) -> str | None:
     return f"{prefix}{row['n']}x{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
+def classify_from_products(lines: DataFrame, products_table: str) -> DataFrame:
+    """Order lines judged against the products table as it stood when they landed."""
+    first, last = lines.agg(F.min(F.unix_micros("landed_at")), F.max(F.unix_micros("landed_at"))).first()
+    versions = catalog_files.product_versions(lines.sparkSession, products_table, first or 0, last or 0)
+    return ingest.classify_by_versions(lines, versions)
+
+
 def load_order_lines(
     spark: SparkSession,
     raw: DataFrame,
-    uploads: DataFrame,
+    uploads: DataFrame | None,
     table: str,
     with_category: bool = False,
+    products_table: str | None = None,
 ) -> str | None:
     """Load raw order lines (the raw-orders layout) into the fact table.
 
-    Files already in the ledger are skipped; the new files form one load.
+    Names and prices come from the catalog uploads, or from a products table. Files already in the ledger are skipped; the new files form one load.
     Returns the load id, or None when there was nothing new.
     """
     ledger_files = fact_table.read_ledger(spark, table).select("src_file").distinct()
@@ -56,7 +64,8 @@ def load_order_lines(
     load_id = _files_id(files, "L")
     if load_id is None:
         return None
-    classified = ingest.classify_lines(new, uploads).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = classify_from_products(new, products_table) if products_table else ingest.classify_lines(new, uploads)
+    classified = judged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = ingest.accepted_lines(classified)
         cols = FACT_COLUMNS + (["category"] if with_category else [])
@@ -77,19 +86,44 @@ def load_order_lines(
     return load_id
 
 
+def recover_unknown_products(spark: SparkSession, table: str, uploads: DataFrame) -> str | None:
+    """Load quarantined lines whose product the catalog has listed since.
+
+    The lines join the fact table and leave the quarantine in one step, when the load
+    is committed, so a stop before that changes nothing and a rerun takes no line twice.
+    Returns the load id, or None when there was nothing to recover.
+    """
+    waiting = fact_table.read_quarantine(spark, table)
+    rows = ingest.recovered_lines(waiting, uploads).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        load_id = _files_id(rows.select(F.concat_ws(":", "src_file", "line_no").alias("src_file")), "U")
+        if load_id is None:
+            return None
+        rows = rows.withColumn("load_id", F.lit(load_id))
+        extras = [f.name for f in fact_table.stored_extras(spark, table)]
+        fact_table.write_facts(rows.select(*FACT_COLUMNS, *extras, "load_id"), table)
+        fact_table.write_partitions(rows, f"{table}/{fact_table.RECOVERED}", ["load_id"])
+        fact_table.commit_load(rows.select("src_file", "load_id").distinct(), table)
+    finally:
+        rows.unpersist()
+    return load_id
+
+
 def ingest_orders_batch(
     spark: SparkSession,
     orders_path: str,
-    catalog_path: str,
+    catalog_path: str | None,
     table: str,
     fmt: str = "csv",
     with_category: bool = False,
+    products_table: str | None = None,
 ) -> str | None:
     """Validate, enrich and load order files into the fact table.
 
     ``orders_path`` is a landing folder of order files (``fmt`` "csv" or
     "json") or, with ``fmt="lines"``, a Parquet table of raw order lines.
-    ``catalog_path`` is the Parquet table of catalog uploads.
+    ``catalog_path`` is the Parquet table of catalog uploads; with a
+    ``products_table``, as ``merge_catalog_files`` keeps it, it may be None.
     """
     if fmt == "csv":
         raw = order_files.read_order_csv(spark, orders_path)
@@ -99,8 +133,8 @@ def ingest_orders_batch(
         raw = spark.read.parquet(orders_path)
     else:
         raise ValueError(f"unknown order file format {fmt!r}")
-    uploads = spark.read.parquet(catalog_path)
-    return load_order_lines(spark, raw, uploads, table, with_category)
+    uploads = None if products_table else spark.read.parquet(catalog_path)
+    return load_order_lines(spark, raw, uploads, table, with_category, products_table)
 
 
 def merge_catalog_uploads(
@@ -116,7 +150,8 @@ def merge_catalog_uploads(
     if version is None:
         version = 0 if current is None else current + 1
     base = catalog_files.read_products(spark, products_table, before=version)
-    catalog_files.publish_products(catalog.merge_into(base, uploads), products_table, version)
+    newest = uploads.agg(F.max("uploaded_at")).first()[0]
+    catalog_files.publish_products(catalog.merge_into(base, uploads), products_table, version, newest)
     return version
 
 

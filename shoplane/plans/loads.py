@@ -173,3 +173,8 @@ def export_kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.read_csv(spark, out, EXPORT_KPI_SUMMARY)
 
 
+def recover_unknown_product_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the order feed, then the quarantined lines whose product the catalog lists later; returns those."""
+    table = load_facts(spark, tables_dir)
+    jobs.recover_unknown_products(spark, table, tables.catalog_uploads(spark, tables_dir))
+    return fact_table.read_part(spark, table, fact_table.RECOVERED).drop("category")

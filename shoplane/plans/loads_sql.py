@@ -57,7 +57,19 @@ FROM facts GROUP BY 1
 """
 )
 
+RECOVER_UNKNOWN_PRODUCT_ORDERS_SQL = with_facts(
+    """,
+first AS (SELECT id, min(uploaded_at) AS at FROM accepted_rows GROUP BY 1)
+SELECT l.src_file, l.line_no, f.at AS recovered_at, l.odate AS order_created_date, l.oid AS order_id, l.pid AS product_id,
+       v.name AS product_name, l.qty AS quantity, v.price AS total_price
+FROM classified l JOIN first f ON l.pid = f.id AND f.at > l.landed_at
+JOIN versions v ON v.id = f.id AND v.v_from = f.at AND (v.v_to IS NULL OR v.v_to > v.v_from)
+WHERE l.reject_reason = 'unknown_product' AND (l.id_blank OR l.oid IS NOT NULL) AND (l.date_blank OR l.odate IS NOT NULL)
+"""
+)
+
 __all__ = [
+    "RECOVER_UNKNOWN_PRODUCT_ORDERS_SQL",
     "CATEGORY_SALES_AT_PURCHASE_SQL",
     "APPLY_PRICE_FIXES_SQL",
     "AUDIT_PRICE_FIXES_SQL",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoplane.functions.money import MONEY_DECIMAL, line_revenue
 from shoplane.functions.time import month_start, utc_date
 from shoplane.operators import catalog, ingest, kpis, logistics, repairs, reports, web
+from shoplane.operators.joins import lookup_join
 from shoplane.plans.sales import facts
 from shoplane.sources import tables
 
@@ -187,3 +188,34 @@ def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(
         "kpi", F.col("rank").cast("int"), "item", F.col("amount").cast("long"), F.col("revenue").cast("double")
     )
+
+
+def order_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders next to their parcels: never shipped, lost, open, delivered, or parcels without an order."""
+    return logistics.order_fulfilment(facts(spark, tables_dir), tables.shipments(spark, tables_dir))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.customer_retention(_accepted(spark, tables_dir))
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products left in carts, with the price when added and the catalog's name and price now."""
+    uploads = _uploads(spark, tables_dir)
+    now = catalog.merge_products(uploads).select(
+        F.col("id").alias("_id"), F.col("name").alias("product_name"), F.col("price").alias("price_now")
+    )
+    carts = web.abandoned_carts(tables.web_events(spark, tables_dir))
+    return lookup_join(carts, now, "product_id", "_id", broadcast=catalog.catalog_fits_broadcast(uploads)).drop("_id")
+
+
+def restated_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per category as first reported, and after all price repairs."""
+    per = repairs.revenue_before_and_after(
+        facts(spark, tables_dir), tables.price_fixes(spark, tables_dir), tables.fx_rates(spark, tables_dir)
+    )
+    return catalog.with_final_category(per, _uploads(spark, tables_dir)).groupBy("category", "month").agg(
+        F.sum("n_repaired_lines").alias("n_repaired_lines"),
+        F.sum("reported").cast("double").alias("reported_revenue"),
+        F.sum("restated").cast("double").alias("restated_revenue"),
+    )

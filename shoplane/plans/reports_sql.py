@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shoplane.plans.sales_sql import with_facts
+from shoplane.plans.sales_sql import _int, with_facts
 
 _REV = "sum(quantity * total_price)"
 
@@ -298,3 +298,67 @@ SELECT carrier, service, count(*)::BIGINT AS n_parcels,
        avg(days) AS avg_days, quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.9) AS p90_days
 FROM d GROUP BY carrier, service
 """
+
+
+ORDER_FULFILMENT_SQL = with_facts(
+    """,
+o AS (
+  SELECT order_id, count(*) AS n_lines, sum(quantity * total_price) AS order_value
+  FROM facts WHERE order_id IS NOT NULL GROUP BY 1
+),
+p AS (
+  SELECT order_id, count(*) AS n_parcels, count(*) FILTER (WHERE status = 'delivered') AS n_delivered,
+         count(*) FILTER (WHERE status = 'lost') AS n_lost
+  FROM (SELECT DISTINCT ON (shipment_id) * FROM shipments) GROUP BY 1
+),
+j AS (
+  SELECT coalesce(o.order_id, p.order_id) AS order_id, coalesce(n_lines, 0) AS n_lines, order_value,
+         coalesce(n_parcels, 0) AS n_parcels, coalesce(n_delivered, 0) AS n_delivered, coalesce(n_lost, 0) AS n_lost
+  FROM o FULL JOIN p ON o.order_id = p.order_id
+)
+SELECT *, CASE WHEN n_lines = 0 THEN 'no_order' WHEN n_parcels = 0 THEN 'not_shipped' WHEN n_lost > 0 THEN 'lost'
+               WHEN n_delivered = n_parcels THEN 'delivered' ELSE 'open' END AS state
+FROM j
+"""
+)
+
+CUSTOMER_RETENTION_SQL = with_facts(
+    f""",
+c AS (
+  SELECT DISTINCT {_int('customer_id')} AS customer, date_trunc('month', order_created_date)::DATE AS month
+  FROM facts WHERE order_created_date IS NOT NULL AND {_int('customer_id')} IS NOT NULL
+),
+f AS (SELECT customer, min(month) AS cohort_month FROM c GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT s.cohort_month, date_diff('month', s.cohort_month, c.month)::INT AS months_since, s.cohort_size,
+       count(*) AS n_active, count(*) / s.cohort_size AS retention
+FROM c JOIN f ON c.customer = f.customer JOIN s ON f.cohort_month = s.cohort_month GROUP BY 1, 2, 3
+"""
+)
+
+ABANDONED_CARTS_SQL = with_facts(
+    """,
+a AS (
+  SELECT user_id, product_id, max(event_ts) AS last_added_at FROM web_events
+  WHERE event_name = 'add_to_cart' AND product_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT a.user_id, a.product_id, a.last_added_at,
+       (SELECT max(value) FROM web_events e WHERE e.event_name = 'add_to_cart' AND e.user_id = a.user_id
+          AND e.product_id = a.product_id AND e.event_ts = a.last_added_at) AS price_added,
+       c.name AS product_name, c.price AS price_now
+FROM a LEFT JOIN final_catalog c ON a.product_id = c.id
+WHERE NOT EXISTS (SELECT 1 FROM web_events e WHERE e.event_name = 'purchase' AND e.user_id = a.user_id
+                    AND e.product_id = a.product_id AND e.event_ts >= a.last_added_at)
+"""
+)
+
+RESTATED_MONTHLY_REVENUE_SQL = with_facts(
+    _FIX_PAIRS
+    + """
+SELECT c.category, date_trunc('month', r.order_created_date)::DATE AS month, count(a.rid) AS n_repaired_lines,
+       sum(r.quantity * r.total_price) AS reported_revenue,
+       sum(r.quantity * CASE WHEN a.rid IS NULL THEN r.total_price ELSE a.new_price END) AS restated_revenue
+FROM rows r LEFT JOIN (SELECT * FROM audit WHERE from_last = 1) a ON r.rid = a.rid
+LEFT JOIN final_catalog c ON r.product_id = c.id GROUP BY 1, 2
+"""
+)

@@ -2,51 +2,58 @@
 
 An upload file has a header line and then ``id,name,category,price`` rows,
 bound by position against the declared typed schema; a value that does not
-fit its type fails the read. Each row gets the upload's file name relative
+fit its type fails the read. Text may hold line breaks, so one task reads a file. Each row gets the upload's file name relative
 to the root (``upload_file``), the file's arrival time (``uploaded_at``,
 its modification time) and its 1-based row number.
 
 The products table keeps one folder per published version and a version
 log; a version is visible only once logged, so readers never see a
-half-merged catalog.
+half-merged catalog. The log also tells the time from which a version holds.
 """
 
 from __future__ import annotations
 
-import re
+import datetime as dt
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from shoplane.schemas import CATALOG_FILE, PRODUCTS
 from shoplane.sources.fact_table import write_partitions
+from shoplane.sources.order_files import relative_name
 
-_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("as_of", T.TimestampType())])
+_YEAR_ONE = -62_135_596_800_000_000  # in microseconds
 
 
-def read_catalog_csv(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """Rows of every catalog upload file under ``root`` (the catalog-uploads layout)."""
-    plain = root.rstrip("/")
-    plain = plain[len("file:"):] if plain.startswith("file:") else plain
-    pattern = "^.*?" + re.escape(plain).replace("\\/", "/") + "/"
+def catalog_rows(reader: DataFrameReader | DataStreamReader, root: str, glob: str = "*.csv") -> DataFrame:
+    """Rows of the upload files under ``root``, with their file's name and arrival time."""
     rows = (
-        spark.read.schema(CATALOG_FILE)
+        reader.schema(CATALOG_FILE)
         .option("header", True)
         .option("escape", '"')
+        .option("nullValue", "\u0000")  # so that a quoted empty text isn't NULL
+        .option("emptyValue", "")
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
         .csv(root)
-        .select(
-            F.regexp_replace(F.col("_metadata.file_path"), pattern, "").alias("upload_file"),
-            F.col("_metadata.file_modification_time").alias("uploaded_at"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_pos"),
-            *CATALOG_FILE.fieldNames(),
-        )
     )
-    w = Window.partitionBy("upload_file", "uploaded_at").orderBy("_block", "_pos")
+    return rows.select(
+        relative_name(root, F.col("_metadata.file_path")).alias("upload_file"),
+        F.col("_metadata.file_modification_time").alias("uploaded_at"),
+        *CATALOG_FILE.fieldNames(),
+    )
+
+
+def read_catalog_csv(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+    """Rows of every catalog upload file under ``root`` (the catalog-uploads layout)."""
+    rows = catalog_rows(spark.read, root, glob).withColumn("_pos", F.monotonically_increasing_id())
+    w = Window.partitionBy("upload_file", "uploaded_at").orderBy("_pos")
     return rows.select(
         "upload_file",
         "uploaded_at",
@@ -76,10 +83,40 @@ def read_products(spark: SparkSession, table: str, before: int | None = None) ->
     return spark.read.schema(PRODUCTS).parquet(f"{table.rstrip('/')}/version={v}")
 
 
-def publish_products(products: DataFrame, table: str, version: int) -> None:
+def product_versions(spark: SparkSession, table: str, first: int, last: int) -> DataFrame:
+    """The catalog versions that held at some time from first to last (in microseconds), for as-of joins.
+
+    Columns as in ``operators.catalog.catalog_versions``. Each version holds until the
+    next one; the oldest also serves all times before it.
+    """
+    from shoplane.streaming.common import read_or_empty
+
+    log = read_or_empty(spark, _log_path(table), _LOG_SCHEMA)
+    log = log.select("version", F.unix_micros("as_of").alias("at")).orderBy("version").collect()  # a row per version
+    starts = list(accumulate([_YEAR_ONE, *[r["at"] for r in log[1:]]], max))
+    ends = [*starts[1:], None]
+    held = [(r["version"], a, b) for r, a, b in zip(log, starts, ends) if a <= last and (b is None or max(a, first) < b)]
+    times = spark.createDataFrame(held, "version long, a long, b long")
+    rows = spark.createDataFrame([], PRODUCTS).withColumn("version", F.lit(0).cast("long"))
+    if held:
+        schema = T.StructType([*PRODUCTS.fields, T.StructField("version", T.LongType())])
+        folders = [f"{table.rstrip('/')}/version={v}" for v, _, _ in held]
+        rows = spark.read.schema(schema).option("basePath", table).parquet(*folders)
+    return rows.join(F.broadcast(times), "version").select(
+        F.col("id").alias("v_key"),
+        F.timestamp_micros("a").alias("v_from"),
+        F.timestamp_micros("b").alias("v_to"),
+        F.col("name").alias("product_name"),
+        F.col("price").alias("product_price"),
+        F.col("category").alias("product_category"),
+    )
+
+
+def publish_products(products: DataFrame, table: str, version: int, as_of: dt.datetime | None = None) -> None:
     """Write one catalog version laid out by category, then log it.
 
-    A NULL id makes the write fail before anything is logged.
+    The version holds from ``as_of`` on, by default from now. A NULL id makes the
+    write fail before anything is logged.
     """
     spark = products.sparkSession
     guarded = products.withColumn(
@@ -87,5 +124,5 @@ def publish_products(products: DataFrame, table: str, version: int) -> None:
     )
     laid_out = guarded.repartitionByRange(F.col("category")).sortWithinPartitions("category", "id")
     laid_out.write.mode("overwrite").parquet(f"{table.rstrip('/')}/version={version}")
-    log = spark.createDataFrame([(version,)], _LOG_SCHEMA).withColumn("v", F.col("version"))
+    log = spark.createDataFrame([(version, as_of or dt.datetime.now())], _LOG_SCHEMA).withColumn("v", F.col("version"))
     write_partitions(log, _log_path(table), ["v"])

@@ -4,6 +4,7 @@ Layout under the table folder:
 
 * ``facts/order_month=<first day>/load_id=<id>/part-*.parquet`` - fact rows;
 * ``quarantine/load_id=<id>/`` - rejected lines with their reason;
+* ``recovered/load_id=<id>/`` - quarantined lines that a later load took in after all;
 * ``run_summary/load_id=<id>/`` - per-file counts of each load;
 * ``loads/load_id=<id>/`` - the ledger: one row per file a load consumed.
 
@@ -27,6 +28,7 @@ from shoplane.schemas import FACT_COLUMNS, ORDER_FACTS
 
 FACTS = "facts"
 QUARANTINE = "quarantine"
+RECOVERED = "recovered"
 SUMMARY = "run_summary"
 LOADS = "loads"
 
@@ -130,6 +132,16 @@ def read_part(spark: SparkSession, table: str, part: str) -> DataFrame:
     return rows.join(committed_loads(spark, table), "load_id", "left_semi").drop("load_id")
 
 
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """Rejected lines that no later load took in."""
+    rejected = read_part(spark, table, QUARANTINE)
+    try:
+        recovered = read_part(spark, table, RECOVERED)
+    except AnalysisException:
+        return rejected
+    return rejected.join(recovered.select("src_file", "line_no"), ["src_file", "line_no"], "left_anti")
+
+
 def commit_load(files: DataFrame, table: str) -> None:
     """Record the files of a load: the step that makes its output visible."""
     write_partitions(files.select("src_file", "load_id"), _path(table, LOADS), ["load_id"])

@@ -7,9 +7,8 @@ Each row gets the file's name relative to the landing root
 (``line_no``) and the file's arrival time (``landed_at``, the file
 modification time).
 
-Line numbers come from the position of each row within its input split:
-rows of one split are read in file order, and splits of one file are
-ordered by their start offset, so no file has to be read by one task.
+Lines are counted within each input split, and the lines of the splits
+before are added, so a large file is read and numbered by many tasks.
 """
 
 from __future__ import annotations
@@ -17,15 +16,16 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplane.schemas import ORDER_FILE_TEXT, RAW_ORDER_FIELDS
+from shoplane.schemas import ORDER_FILE_TEXT, RAW_ORDER_FIELDS, RAW_ORDER_LINES
 
 REQUIRED_FIELDS = ["id", "product_id", "quantity", "created_date"]
 
 
-def _relative_name(root: str, path: F.Column) -> F.Column:
+def relative_name(root: str, path: F.Column) -> F.Column:
+    """The name of a file below the folder root."""
     plain = root.rstrip("/")
     if plain.startswith("file:"):
         plain = plain[len("file:") :]
@@ -34,7 +34,7 @@ def _relative_name(root: str, path: F.Column) -> F.Column:
 
 
 def with_file_columns(df: DataFrame) -> DataFrame:
-    """Keep the file path, split start and modification time of each row.
+    """Keep the path, size and modification time of each row's file, and its split.
 
     Select these before any transformation; ``number_lines`` needs them.
     """
@@ -42,6 +42,7 @@ def with_file_columns(df: DataFrame) -> DataFrame:
         *RAW_ORDER_FIELDS,
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
+        (F.col("_metadata.file_block_length") < F.col("_metadata.file_size")).alias("_split"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
     )
 
@@ -52,35 +53,43 @@ def number_lines(df: DataFrame, root: str) -> DataFrame:
     ``df`` must still be partitioned as read, one input split per task,
     so that row positions within a task follow the file.
     """
-    located = df.select(
+    name = relative_name(root, F.col("_path"))
+    inside = Window.partitionBy("src_file", "_block").orderBy("_pos")
+    lines = df.select(
         *RAW_ORDER_FIELDS,
-        _relative_name(root, F.col("_path")).alias("src_file"),
+        name.alias("src_file"),
         "_block",
         F.monotonically_increasing_id().alias("_pos"),
         F.col("_mtime").alias("landed_at"),
-    )
-    w = Window.partitionBy("src_file").orderBy("_block", "_pos")
-    return located.select(
-        "src_file",
-        F.row_number().over(w).cast("int").alias("line_no"),
-        "landed_at",
-        *RAW_ORDER_FIELDS,
-    )
+    ).withColumn("_place", F.row_number().over(inside))
+    # One row per split, of files that have several.
+    splits = df.where("_split").groupBy(name.alias("_file"), F.col("_block").alias("_start")).agg(F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("_file", "_start", F.sum("_lines").over(earlier).alias("_before"))
+    placed = lines.join(splits, (F.col("src_file") == F.col("_file")) & (F.col("_block") == F.col("_start")), "left")
+    line_no = (F.coalesce("_before", F.lit(0)) + F.col("_place")).cast("int")
+    return placed.select("src_file", line_no.alias("line_no"), "landed_at", *RAW_ORDER_FIELDS)
+
 
+def _reader(spark: SparkSession, glob: str | None) -> DataFrameReader:
+    """Reads all files below a folder whose names fit; without a glob, just the files named."""
+    if glob is None:
+        return spark.read
+    return spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob.rsplit("/", 1)[-1])
 
-def read_order_csv(spark: SparkSession, root: str, glob: str = "**/*.csv") -> DataFrame:
-    """Order lines of every CSV file under ``root``; each file is bound by its own header."""
+
+def read_order_csv(spark: SparkSession, root: str, glob: str = "**/*.csv", paths: list[str] | None = None) -> DataFrame:
+    """Order lines of the CSV files under ``root``, or of some of them; each file is bound by its own header."""
     lines = (
-        spark.read.option("recursiveFileLookup", True)
-        .option("pathGlobFilter", glob.rsplit("/", 1)[-1])
-        .text(root)
+        _reader(spark, None if paths else glob)
+        .text(paths or root)
         .where("_metadata.file_block_start = 0")
         .select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("place"))
     )
     headers = lines.groupBy("path").agg(F.min_by("value", "place").alias("header"))
     layouts = headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
     if not layouts:
-        return number_lines(with_file_columns(spark.read.schema(ORDER_FILE_TEXT).csv(root)), root)
+        return spark.createDataFrame([], RAW_ORDER_LINES)
     parts = [_read_layout(spark, layout["paths"]) for layout in layouts]
     return number_lines(reduce(DataFrame.unionByName, parts), root)
 
@@ -97,32 +106,34 @@ def _read_layout(spark: SparkSession, paths: list[str]) -> DataFrame:
     return with_file_columns(text)
 
 
-def order_csv_stream(spark: SparkSession, root: str, max_files_per_trigger: int, max_age: str) -> DataFrame:
-    """Order files arriving under ``root`` as a stream, with their file columns.
+def read_order_json(spark: SparkSession, root: str, glob: str = "*", paths: list[str] | None = None) -> DataFrame:
+    """Order lines of the JSON-lines files under ``root``, or of some of them, with a declared schema."""
+    text = _reader(spark, None if paths else glob).schema(ORDER_FILE_TEXT).json(paths or root)
+    return number_lines(with_file_columns(text), root)
 
-    A stream declares one header layout: the five text fields in order; a
-    file whose header differs fails the read.
-    """
-    text = (
-        spark.readStream.schema(ORDER_FILE_TEXT)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("escape", '"')
+
+#: Which order files a stream takes.
+STREAM_GLOBS = {"csv": "*.csv", "json": "*.json", "files": "*.{csv,json}"}
+
+
+def arriving_files(spark: SparkSession, root: str, fmt: str, max_files_per_trigger: int, max_age: str) -> DataFrame:
+    """The paths of order files as they arrive under ``root``; their contents are not read yet."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
         .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", STREAM_GLOBS[fmt])
         .option("maxFileAge", max_age)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .csv(root)
+        .load(root)
+        .select("path")
     )
-    return with_file_columns(text)
 
 
-def read_order_json(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
-    """Order lines of every JSON-lines file under ``root``, with a declared schema."""
-    text = (
-        spark.read.schema(ORDER_FILE_TEXT)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", glob)
-        .json(root)
-    )
-    return number_lines(with_file_columns(text), root)
+def read_arrived(arrived: DataFrame, root: str) -> DataFrame:
+    """Order lines of the files that one trigger took, each read by its ending."""
+    spark = arrived.sparkSession
+    paths = [r["path"] for r in arrived.collect()]  # at most maxFilesPerTrigger
+    by_reader = {read_order_json: [p for p in paths if p.endswith(".json")], read_order_csv: [p for p in paths if not p.endswith(".json")]}
+    parts = [read(spark, root, paths=some) for read, some in by_reader.items() if some]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], RAW_ORDER_LINES))

@@ -151,3 +151,30 @@ def test_transform_form_of_a_repair_is_not_idempotent(spark):
                                "order_created_date date, order_id long, product_id long, product_name string, quantity long, total_price double")
     twice = repairs.convert_price_by_id(repairs.convert_price_by_id(df, [1], 0.5), [1], 0.5)
     assert twice.first()["total_price"] == 5.0
+
+
+def test_lines_of_late_listed_products_are_recovered_once(spark, inputs):
+    raw_path, cat_path, table = inputs
+    early = spark.read.parquet(cat_path).where("id = 1")
+    jobs.load_order_lines(spark, spark.read.parquet(raw_path), early, table)
+    assert fact_table.read_quarantine(spark, table).count() == 6
+    assert jobs.recover_unknown_products(spark, table, early) is None
+    late = [("q.csv", dt.datetime(2024, 4, 1), 1, 2, "Lamp", "Home", 25.0)]
+    uploads = early.unionByName(spark.createDataFrame(late, CATALOG_UPLOADS))
+    assert jobs.recover_unknown_products(spark, table, uploads) is not None
+    assert jobs.recover_unknown_products(spark, table, uploads) is None
+    lamps = fact_table.read_facts(spark, table).where("product_id = 2").collect()
+    assert [r["total_price"] for r in lamps] == [25.0] * 6
+    assert fact_table.read_facts(spark, table).count() == 13
+    assert fact_table.read_quarantine(spark, table).count() == 0
+
+
+def test_price_proposals_cover_whole_dates_and_single_orders(spark):
+    # Made-up lines: the first day is all in BRL, the second has one order in BRL.
+    day = [dt.date(2024, 5, d) for d in (1, 2)]
+    lines = [(day[0], 1, 50.0, 10.0), (day[0], 2, 50.0, 10.0), (day[0], 3, None, None),
+             (day[1], 4, 50.0, 10.0), (day[1], 5, 10.0, 10.0), (None, None, 50.0, 10.0)]
+    rows = spark.createDataFrame(lines, "order_created_date date, order_id long, total_price double, catalog_price double")
+    assert sorted(map(tuple, repairs.propose_price_fixes(rows).collect()), key=str) == sorted(
+        [("dates", day[0], None, 3, 2), ("orders", None, 4, 1, 1), ("orders", None, None, 1, 1)], key=str
+    )

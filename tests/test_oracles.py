@@ -51,6 +51,10 @@ PAIRS = {
     "user_category_affinity": (reports.user_category_affinity, reports_sql.USER_CATEGORY_AFFINITY_SQL),
     "sales_baseline": (reports.sales_baseline, reports_sql.SALES_BASELINE_SQL),
     "route_delivery_sla": (reports.route_delivery_sla, reports_sql.ROUTE_DELIVERY_SLA_SQL),
+    "order_fulfilment": (reports.order_fulfilment, reports_sql.ORDER_FULFILMENT_SQL),
+    "customer_retention": (reports.customer_retention, reports_sql.CUSTOMER_RETENTION_SQL),
+    "abandoned_carts": (reports.abandoned_carts, reports_sql.ABANDONED_CARTS_SQL),
+    "restated_monthly_revenue": (reports.restated_monthly_revenue, reports_sql.RESTATED_MONTHLY_REVENUE_SQL),
     "carrier_delivery_performance": (reports.carrier_delivery_performance, reports_sql.CARRIER_DELIVERY_PERFORMANCE_SQL),
 }
 
@@ -62,6 +66,7 @@ JOB_PAIRS = {
     "audit_price_fixes_job": (loads.audit_price_fixes, loads_sql.AUDIT_PRICE_FIXES_SQL),
     "convert_price_by_id_job": (loads.convert_price_by_id, loads_sql.CONVERT_PRICE_BY_ID_SQL),
     "convert_price_by_rate_table_job": (loads.convert_price_by_rate_table, loads_sql.CONVERT_PRICE_BY_RATE_TABLE_SQL),
+    "recover_unknown_product_orders": (loads.recover_unknown_product_orders, loads_sql.RECOVER_UNKNOWN_PRODUCT_ORDERS_SQL),
     "export_order_information": (loads.export_order_information, loads_sql.EXPORT_ORDER_INFORMATION_SQL),
     "export_dual_currency": (loads.export_dual_currency, loads_sql.EXPORT_DUAL_CURRENCY_SQL),
     "export_kpi_summary": (loads.export_kpi_summary, loads_sql.EXPORT_KPI_SUMMARY_SQL),

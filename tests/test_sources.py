@@ -140,3 +140,44 @@ def test_publishing_a_null_id_fails_and_keeps_the_old_version(spark, tmp):
     with pytest.raises(Exception):
         catalog_files.publish_products(bad, table, 1)
     assert [tuple(r) for r in catalog_files.read_products(spark, table).collect()] == [(1, "a", "c", 1.0)]
+
+
+def test_lines_of_a_split_file_are_numbered_through(spark, tmp):
+    with open(f"{tmp}/long.csv", "w") as fh:
+        fh.write("id,product_id,quantity,created_date\n" + "".join(f"{i},1,1,'2024-05-01'\n" for i in range(1, 5001)))
+    with open(f"{tmp}/short.csv", "w") as fh:
+        fh.write("quantity,id,product_id,created_date\n1,1,1,'2024-05-01'\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = order_files.read_order_csv(spark, tmp)
+        assert rows.count() == 5001
+        assert rows.where("id != line_no").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_orders_take_the_products_table_of_their_landing_time(spark, tmp):
+    from shoplane.sources import fact_table
+    from shoplane.streaming import catalog_stream, orders_stream
+
+    # Made-up files: a price rises between two order files, and one order file is JSON.
+    files = {
+        "catalog/a.csv": ('id,name,category,price\n1,"Mug\n""XL""",,4.5\n', 0),
+        "inbox/a.csv": ("quantity,id,product_id,created_date\n3,7,1,'2024-05-01'\n9,8,2,'2024-05-01'\n", 1),
+        "catalog/b.csv": ('id,name,category,price\n1,"",Kitchen,5.5\n', 2),
+        "inbox/b.json": (json.dumps({"id": "9", "product_id": "1", "quantity": "1"}) + "\n", 3),
+    }
+    for name, (text, days) in files.items():
+        os.makedirs(os.path.dirname(f"{tmp}/{name}"), exist_ok=True)
+        with open(f"{tmp}/{name}", "w") as fh:
+            fh.write(text)
+        _touch(f"{tmp}/{name}", LANDED + dt.timedelta(days=days))
+    catalog_stream.merge_catalog_stream(spark, f"{tmp}/catalog", f"{tmp}/products", f"{tmp}/c1", fmt="csv")
+    for _ in range(2):
+        orders_stream.land_orders_stream(
+            spark, f"{tmp}/inbox", None, f"{tmp}/work", f"{tmp}/c2", fmt="files", products_table=f"{tmp}/products"
+        )
+        orders_stream.load_chunks_stream(spark, f"{tmp}/work/staging", f"{tmp}/facts", f"{tmp}/c3", trigger=None)
+    got = fact_table.read_facts(spark, f"{tmp}/facts").select("order_id", "product_name", "quantity", "total_price").collect()
+    assert sorted(map(tuple, got)) == [(7, 'Mug\n"XL"', 3, 4.5), (9, "", 1, 5.5)]
+    assert [r["reject_reason"] for r in spark.read.parquet(f"{tmp}/work/quarantine").collect()] == ["unknown_product"]
