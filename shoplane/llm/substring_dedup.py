@@ -14,11 +14,13 @@ The repeats are found with suffix trees that are partitioned by prefix:
 2. Prefixes that occur once have no repeat below them and are dropped. Where all
    segments of a prefix are copies of one another, all their windows repeat.
 3. For the others, one copy of each different segment is sent, with its words,
-   to the group of its prefix. A prefix with more than ``GROUP`` different
-   segments is first lengthened to ``LONG_PREFIX`` words, which splits its group.
-   Each group builds its subtree down to depth ``width`` by doubling the depth
-   from level to level; a node at that depth with two suffixes or more is a
-   repeat.
+   to the group of its prefix. Each group builds its subtree down to depth
+   ``width`` by doubling the depth from level to level; a node at that depth with
+   two suffixes or more is a repeat.
+4. A *crowded* prefix has more than ``GROUP`` different segments, too many for one
+   task. It is lengthened to whole windows, where each subtree is a single node:
+   the windows are only counted, so a passage that all documents share takes no
+   more memory than any other.
 
 Null and empty texts have no words. Repeated rows are copies of one another, so
 their windows repeat. A null or repeated id is kept as it is: rows are told apart
@@ -40,7 +42,6 @@ from shoplane.llm.storage import saved
 
 WIDTH = 35
 PREFIX = 12
-LONG_PREFIX = 34
 GROUP = 20_000
 #: Bytes of text that a task works on at once.
 SLICE = 1 << 19
@@ -102,7 +103,7 @@ def _find_segments(width: int):
 
 
 def _cut_segments(width: int):
-    """Cuts the wanted segments out of their texts; those of crowded prefixes get longer ones."""
+    """Cuts the wanted segments out of their texts; those of crowded prefixes become a row per window."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,35 +113,34 @@ def _cut_segments(width: int):
                 owner = np.repeat(np.arange(part.num_rows), np.diff(wanted.offsets.to_numpy()))
                 flat = wanted.flatten()
                 want = {f.name: flat.field(i).to_numpy(zero_copy_only=False) for i, f in enumerate(flat.type)}
-                start = words.first[owner] + want["start"]
-                rows = {"prefix": [], "segment": [], "skip": [], "size": [], "copies": [], "text": []}
-                for i in range(len(owner)):
-                    a, b = start[i], start[i] + want["size"][i] + width - 1
-                    text = words.data[words.starts[a] : words.ends[b - 1]]
-                    if not want["crowded"][i]:
-                        cut = [(want["prefix"][i], 0, want["size"][i], text)]
-                    else:
-                        own = W.split_words(pa.array([text], pa.binary()))
-                        deep = segments(own, W.hash_words(own), width, LONG_PREFIX)
-                        cut = [
-                            (p, s, n, own.data[own.starts[s] : own.ends[s + n + width - 2]])
-                            for p, s, n in zip(deep["prefix"], deep["start"], deep["size"], strict=True)
-                        ]
-                    for p, s, n, t in cut:
-                        rows["prefix"].append(p)
-                        rows["segment"].append(want["segment"][i])
-                        rows["skip"].append(s)
-                        rows["size"].append(n)
-                        rows["copies"].append(want["copies"][i])
-                        rows["text"].append(t)
-                yield pa.RecordBatch.from_pydict(rows, _CUT)
+                start, crowded = words.first[owner] + want["start"], want["crowded"].astype(bool)
+                if not crowded.all():
+                    own = {k: v[~crowded] for k, v in want.items()}
+                    first = start[~crowded]
+                    spans = zip(words.starts[first].tolist(), words.ends[first + own["size"] + width - 2].tolist(), strict=True)
+                    texts = [words.data[a:b] for a, b in spans]
+                    yield _cut(own, np.zeros(len(first), dtype=np.int32), own["size"], text=pa.array(texts, pa.binary()))
+                if crowded.any():
+                    size = want["size"][crowded]
+                    own = {k: np.repeat(v[crowded], size) for k, v in want.items()}
+                    skip = np.arange(len(own["size"])) - np.repeat(np.cumsum(size) - size, size)
+                    windows = W.hash_runs(W.hash_words(words), width)[np.repeat(start[crowded], size) + skip]
+                    yield _cut(own, skip, np.ones(len(skip)), window=pa.array(windows.view(np.int64)))
 
     return run
 
 
+def _cut(own: dict[str, np.ndarray], skip: np.ndarray, size: np.ndarray, **columns: pa.Array) -> pa.RecordBatch:
+    columns |= {k: pa.array(own[k]) for k in ("prefix", "segment", "copies")}
+    columns |= {"skip": pa.array(skip.astype(np.int32)), "size": pa.array(size.astype(np.int32))}
+    return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(len(skip), f.type)) for f in _CUT], schema=_CUT)
+
+
+#: Rows have either a text or, for a crowded prefix, the hash of a window.
 _CUT = pa.schema(
     [
         ("prefix", pa.int64()),
+        ("window", pa.int64()),
         ("segment", pa.int64()),
         ("skip", pa.int32()),
         ("size", pa.int32()),
@@ -256,14 +256,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             ).alias("wanted")
         )
     )
-    nodes = (
-        keyed.join(wanted, "row_key")
-        .mapInArrow(_cut_segments(width), "prefix long, segment long, skip int, size int, copies long, text binary")
+    cut = keyed.join(wanted, "row_key").mapInArrow(
+        _cut_segments(width), "prefix long, window long, segment long, skip int, size int, copies long, text binary"
+    )
+    cut = saved(cut, "cut-segments")
+    grown = (
+        cut.where("window is null")
+        .drop("window")
         .repartition("prefix")
         .sortWithinPartitions("prefix")
         .mapInArrow(_grow_subtrees(width), "segment long, low int, high int")
-        .distinct()
     )
+    windows = cut.where("window is not null").select("prefix", "window", "segment", "skip", "copies")
+    # Saved like the prefixes: a frequent window can be split in the join.
+    frequent = saved(
+        windows.groupBy("prefix", "window").agg(F.sum("copies").alias("n")).where("n > 1").drop("n"), "repeated-windows"
+    )
+    counted = windows.join(frequent, ["prefix", "window"]).select("segment", F.col("skip").alias("low"), (F.col("skip") + 1).alias("high"))
+    nodes = grown.union(counted).distinct()
     partly = shared.where("mixed").join(nodes, "segment").select(
         "row_key", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high") + width - 1).alias("high")
     )

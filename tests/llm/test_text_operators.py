@@ -62,6 +62,28 @@ def test_repeated_passages_with_crowded_prefixes(docs, monkeypatch):
     assert sorted(map(tuple, substring_dedup.remove_repeats(docs).collect()), key=key) == want
 
 
+def test_passage_that_all_share_is_not_one_group(spark, monkeypatch):
+    grow = substring_dedup._grow_subtrees
+
+    def limited(width):
+        inner = grow(width)
+
+        def run(batches):
+            held = list(batches)
+            sizes = Counter(p for b in held for p in b.column("prefix").to_pylist())
+            assert max(sizes.values(), default=0) <= 5
+            yield from inner(iter(held))
+
+        return run
+
+    monkeypatch.setattr(substring_dedup, "_grow_subtrees", limited)
+    monkeypatch.setattr(substring_dedup, "GROUP", 5)
+    passage = numbered("p", 50)
+    rows = [(i, f"{numbered(f'a{i}x', 40)} {passage} {numbered(f'b{i}x', 40)}") for i in range(20)]
+    got = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: " ".join(text.replace(passage, "").split()) for i, text in rows}
+
+
 def plain_simhash(text):
     words = (text or "").encode().lower().split()
     runs = [b" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
