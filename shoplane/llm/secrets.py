@@ -7,10 +7,11 @@ Beside them, any token of 20 characters or more that mixes letters and digits is
 
 Candidates are judged over the whole corpus: their hashes are counted by distinct
 owner (the source) and by distinct repository (the document). A token of at most
-``OWNERS`` owners and ``REPOSITORIES`` repositories looks like a live credential and is
-added as a finding of kind ``owned``; one that more people have is an example that was
-copied around, and is left alone. Base findings stay in any case, and are marked
-``copied`` where their value is widely known.
+``OWNERS`` owners looks like a live credential and is added as a finding of kind
+``owned``, in however many repositories they repeat it; one that more owners have is an
+example that was copied around, and is left alone. Base findings stay in any case, and
+are marked ``copied`` where more owners have their value. Both counts stand beside each
+finding: they tell who has to replace a credential, and in how many places.
 
 Null and empty texts have no findings. Repeated rows of an id are one repository. A
 null owner is an owner of its own, and a null id a repository. Other columns are
@@ -36,7 +37,6 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 OWNERS = 2
-REPOSITORIES = 8
 KINDS = ["assign", "access", "hex", "owned"]
 
 _FINDING = StructType(
@@ -75,7 +75,7 @@ def _findings(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
-    """All rows of docs with a column findings: start, rank, stop, value and copied for each.
+    """All rows of docs with a column findings: start, rank, stop, value, owners, repositories and copied for each.
 
     A column findings that docs has already is replaced.
     """
@@ -89,16 +89,13 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_
         each.groupBy("hash", who).agg(F.lit(1).alias("n")).groupBy("hash").agg(F.count("*").alias(name))
         for who, name in (("owner", "owners"), ("id", "repositories"))
     ]
-    known = saved(
-        holders[0].join(holders[1], "hash").where((F.col("owners") > OWNERS) | (F.col("repositories") > REPOSITORIES)).select("hash", F.lit(True).alias("copied")),
-        "copied-secrets",
-    )
-    judged = each.join(known, "hash", "left").withColumn("copied", F.coalesce("copied", F.lit(False)))
+    holders = saved(holders[0].join(holders[1], "hash"), "secret-holders")
+    judged = each.join(holders, "hash").withColumn("copied", F.col("owners") > OWNERS)
     kept = judged.where("rank < 3 or not copied").groupBy("row_key").agg(
-        F.array_sort(F.collect_set(F.struct("start", "rank", "stop", "value", "copied"))).alias("findings")
+        F.array_sort(F.collect_set(F.struct("start", "rank", "stop", "value", "owners", "repositories", "copied"))).alias("findings")
     )
     keyed = docs.withColumn("_row_key", row)
-    none = F.array().cast("array<struct<start:int,rank:int,stop:int,value:string,copied:boolean>>")
+    none = F.array().cast("array<struct<start:int,rank:int,stop:int,value:string,owners:bigint,repositories:bigint,copied:boolean>>")
     return keyed.join(kept.withColumnRenamed("row_key", "_row_key"), "_row_key", "left").drop("_row_key").withColumn("findings", F.coalesce("findings", none))
 
 

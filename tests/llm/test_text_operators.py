@@ -149,6 +149,15 @@ def test_secrets(spark):
     assert clean[1] == "[access] [owned]" and clean[2] is None and clean[100] == f"see {copied}"
 
 
+def test_secret_repeated_by_one_owner_is_live(spark):
+    # Made up: not a credential.
+    token = "Hot1Source2Token3Value4"
+    docs = spark.createDataFrame([(i, f"use {token}", "o") for i in range(12)], "doc_id long, text string, source string")
+    found = [f for r in secrets.scan(docs).collect() for f in r.findings]
+    assert [(f.value, f.owners, f.repositories, f.copied) for f in found] == [(token, 1, 12, False)] * 12
+    assert {r.text for r in secrets.redact(docs).collect()} == {"use [owned]"}
+
+
 def test_languages(spark):
     english, french = "the cat and the dog were here with them ", "le chat et le chien sont ici avec nous "
     model = language_id.learn({"en": english * 5, "fr": french * 5})
