@@ -134,9 +134,12 @@ def _mask(texts: pd.Series, found: pd.Series) -> pd.Series:
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where the secrets of every document are."""
+    """Where the secrets of every document are, and which of them are copied around."""
     found = scan(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     ranks = F.transform("findings", lambda f: f["rank"])
     count = [F.size(F.filter(ranks, lambda x: x == KINDS.index(k))).cast("long").alias(f"n_{k}") for k in KINDS[:3]]
     base = F.filter("findings", lambda f: f["rank"] < 3)
-    return found.select("doc_id", *count, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"))
+    copied = F.filter("findings", lambda f: f["copied"])
+    return found.select(
+        "doc_id", *count, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"), listed(copied).alias("copied_spans")
+    )

@@ -158,6 +158,14 @@ def test_secret_repeated_by_one_owner_is_live(spark):
     assert {r.text for r in secrets.redact(docs).collect()} == {"use [owned]"}
 
 
+def test_spans_tell_copied_secrets(spark, tmp):
+    # Made up: neither is a credential.
+    rows = [(i, "password=example1", f"o{i}") for i in range(4)] + [(9, "password=private1", "o9")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp}/documents.parquet")
+    got = {r.doc_id: (r.spans, r.copied_spans) for r in secrets.secret_spans(spark, tmp).collect()}
+    assert got == {i: ("assign:0:17", "assign:0:17") for i in range(4)} | {9: ("assign:0:17", "")}
+
+
 def test_languages(spark):
     english, french = "the cat and the dog were here with them ", "le chat et le chien sont ici avec nous "
     model = language_id.learn({"en": english * 5, "fr": french * 5})
