@@ -5,9 +5,13 @@ any two documents hold the same share of their shingles, so they estimate how mu
 one is contained in the other even if one is far longer, and the union of two
 sketches is the sketch of both documents together.
 
-A fingerprint is the sorted hashes in hexadecimal, 16 digits each. Null and empty texts,
-and texts whose hashes all lie above the threshold, have an empty fingerprint. Two
-empty fingerprints are alike (1), and an empty one is unlike any other (0).
+A short text may have no hash below the threshold. Its sketch is then its smallest hash,
+a *stand-in* that tells it from other texts. Lying above the threshold marks it as such:
+it gives way when the sketch is merged with one that has hashes below.
+
+A fingerprint is the sorted hashes in hexadecimal, 16 digits each. Only texts without
+words, null ones included, have an empty fingerprint. Two empty fingerprints are alike
+(1), and an empty one is unlike any other (0).
 """
 
 from __future__ import annotations
@@ -23,17 +27,24 @@ SHINGLE = 5
 FRACTION = 0.25
 
 
+def _limit(fraction: float) -> np.uint64:
+    return np.uint64(int(fraction * 2**64) - 1)
+
+
 def sketch(texts: pa.Array, shingle: int = SHINGLE, fraction: float = FRACTION) -> list[str]:
     """The fingerprint of each text. A text of fewer words than a shingle is one shingle."""
     words = W.split_words(texts)
     hashes = W.hash_words(words)
     runs = W.hash_runs(hashes, shingle)
     whole = W.hash_spans(hashes, words.first[:-1], words.first[1:])
-    limit = np.uint64(int(fraction * 2**64) - 1)
+    limit = _limit(fraction)
     out = []
     for i, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)):
         own = runs[a : b - shingle + 1] if b - a >= shingle else whole[i : i + (b > a)]
-        out.append(np.unique(own[own <= limit]).astype(">u8").tobytes().hex())
+        low = own[own <= limit]
+        if len(own) and not len(low):
+            low = own.min(keepdims=True)
+        out.append(np.unique(low).astype(">u8").tobytes().hex())
     return out
 
 
@@ -49,9 +60,11 @@ def contained(a: str | None, b: str | None) -> float:
     return len(np.intersect1d(x, y, assume_unique=True)) / min(len(x), len(y)) if len(x) and len(y) else 0.0
 
 
-def merged(a: str, b: str) -> str:
-    """The fingerprint of two documents together."""
-    return np.union1d(_hashes(a), _hashes(b)).astype(">u8").tobytes().hex()
+def merged(a: str, b: str, fraction: float = FRACTION) -> str:
+    """The fingerprint of two documents together, both sketched with this fraction."""
+    both = np.union1d(_hashes(a), _hashes(b))
+    low = both[both <= _limit(fraction)]
+    return (low if len(low) else both[:1]).astype(">u8").tobytes().hex()
 
 
 @F.arrow_udf(StringType())

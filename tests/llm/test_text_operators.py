@@ -224,6 +224,18 @@ def test_sketches(spark):
     assert sketch.contained(sketch.merged(a, other), other) == 1
 
 
+def test_short_texts_have_sketches_of_their_own():
+    import pyarrow as pa
+
+    short = sketch.sketch(pa.array([f"w{i}" for i in range(100)]))
+    assert "" not in short and len(set(short)) == 100
+    assert sketch.contained(short[0], short[1]) == 0 and sketch.contained(short[0], short[0]) == 1
+    above = sorted(s for s in short if int(s, 16) >= 2**62)
+    long = sketch.sketch(pa.array([numbered("v", 900)]))[0]
+    assert sketch.merged(above[0], long) == long == sketch.merged(long, above[0])
+    assert sketch.merged(above[1], above[0]) == above[0] == sketch.merged(above[0], "")
+
+
 @pytest.mark.parametrize(
     "job",
     [
