@@ -15,8 +15,14 @@ from shoplane.llm.storage import saved
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without a language: those that hold no text in letters."""
-    judged = language_id.predict(docs, language_id.fit(docs), docs.columns)
+    """Drops documents without a language: those that hold no text in letters.
+
+    Without any labelled text no language can be told, and every text with a letter stays.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language_id.predict(docs, model, docs.columns)
     return judged.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
 
 

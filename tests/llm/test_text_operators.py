@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from shoplane.llm import language_id, mixing, packing, secrets, simhash, sketch, substring_dedup
 from shoplane.llm.components import connected
 
@@ -177,6 +178,13 @@ def test_languages(spark):
     assert language_id.predict(docs, language_id.learn({}), ["doc_id"]).first().lang_pred == "und"
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "the cat", None), (2, "12 + 34", None), (3, None, None), (4, "漢字", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 4}
+
+
 def test_phrases_are_longest_matches():
     model = language_id.learn({"x": "abcde"})
     # abcde ab x de; z z; then one text of two blocks, which ends a phrase.
