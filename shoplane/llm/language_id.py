@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from shoplane.llm import words as W
 
 UNKNOWN = "und"
-#: The labelled sample: so many texts of a language, none longer than this, and bytes of them all.
+#: The labelled sample: so many texts of a language, those up to this length first, and characters of them all.
 TEXTS, LONGEST, SAMPLE = 60, 20_000, 24_000
 BLOCK = 512
 _END = 0  # code of what fills up a block
@@ -142,11 +142,15 @@ def _predict(shared):
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> Model:
     """Learns from at most TEXTS texts of each language, chosen by a hash of the text.
 
-    Every language adds SAMPLE bytes at most, so the model is small however large the table is.
+    Texts longer than LONGEST come after the others, so that one of them doesn't speak for a
+    language that has more to show; of those, SAMPLE characters from the first letter on are read.
+    Every language adds SAMPLE characters at most, so the model is small however large the table is.
     """
     rows = labelled.select(F.col(label_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("draw"))
-    rows = rows.where("lang is not null and text rlike '\\\\p{L}'").where(F.length("text") <= LONGEST)
-    drawn = rows.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))).where(f"place <= {TEXTS}")
+    rows = rows.where("lang is not null and text rlike '\\\\p{L}'").withColumn("long", F.length("text") > LONGEST)
+    excerpt = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{SAMPLE - 1}}}", 0)
+    rows = rows.withColumn("text", F.when(F.col("long"), excerpt).otherwise(F.col("text")))
+    drawn = rows.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("long", "draw", "text"))).where(f"place <= {TEXTS}")
     samples: dict[str, str] = {}
     for row in drawn.orderBy("lang", "place").toLocalIterator():
         if len(have := samples.get(row["lang"], "")) < SAMPLE:

@@ -178,6 +178,15 @@ def test_languages(spark):
     assert language_id.predict(docs, language_id.learn({}), ["doc_id"]).first().lang_pred == "und"
 
 
+def test_languages_with_long_texts_only_are_learned(spark):
+    english, french = "the cat and the dog were here with them ", "le chat et le chien sont ici avec nous "
+    rows = [(1, "7 " * 15_000 + english * 1000, "en"), (2, french * 5, "fr"), (3, "the dog and the cat", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit(docs)
+    assert model.languages == ["en", "fr"]
+    assert {r.doc_id: r.lang_pred for r in language_id.predict(docs, model, ["doc_id"]).collect()} == {1: "en", 2: "fr", 3: "en"}
+
+
 def test_unlabelled_documents_stay(spark):
     rows = [(1, "the cat", None), (2, "12 + 34", None), (3, None, None), (4, "漢字", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
