@@ -117,11 +117,3 @@ def months_before(as_of: dt.date, months: int) -> Column:
 def filter_recent_months(facts: DataFrame, as_of: dt.date, months: int = 3) -> DataFrame:
     """Rows dated on or after ``as_of`` minus ``months`` calendar months."""
     return facts.where(F.col("order_created_date") >= months_before(as_of, months))
-
-
-def filter_by_dates(facts: DataFrame, dates: list[dt.date]) -> DataFrame:
-    return facts.where(F.col("order_created_date").isin(list(dates)))
-
-
-def filter_by_order_ids(facts: DataFrame, ids: list[int]) -> DataFrame:
-    return facts.where(F.col("order_id").isin(list(ids)))

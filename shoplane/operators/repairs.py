@@ -131,19 +131,12 @@ def _maybe_broadcast(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
-def fix_applications(facts: DataFrame, fixes: DataFrame, fx: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split facts into rows no fix selects, and the audit of selected rows.
-
-    Returns (untouched fact rows, audit) where audit has one row per fix and
-    selected fact row, in request order: fix_id, requested_at, the columns
-    of ``facts`` with total_price as before any fix, old_price, new_price,
-    ``_mult`` and ``_step``/``_n_steps`` (position of the fix among the
-    row's fixes). Extra columns of ``facts`` (partition columns, say) are
-    carried through.
-
-    Identical fact rows are handled as one distinct row with a multiplicity,
-    so the sequential application needs no row identifier and each group
-    is one fact row, never a hot key.
+def selected_rows(facts: DataFrame, fixes: DataFrame, fx: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split facts into the rows that no fix selects, and the selected ones.
+
+    Each distinct selected row comes once, with its number (``_mult``) and the fixes that
+    select it, in request order (``_steps``: requested_at, fix_id, factor). So the sequential
+    application needs no row identifier, and each group is one fact row, never a hot key.
     """
     by_date, by_id = fix_selectors(fixes)
     date_keys = _maybe_broadcast(by_date.select(F.col("sel_date").alias("_d")).distinct())
@@ -169,30 +162,13 @@ def fix_applications(facts: DataFrame, fixes: DataFrame, fx: DataFrame) -> tuple
     ).drop("sel_order_id")
     pairs = with_effective_rate(date_pairs.unionByName(id_pairs), fx, name="_eff")
     factor = F.coalesce("fix_rate", "_eff", F.lit(1.0))  # without any rate the price stays
-    row_key: list[Column] = [F.col(c) for c in row_cols]
-    w = Window.partitionBy(*row_key).orderBy("requested_at", "fix_id")
-    w_all = Window.partitionBy(*row_key)
-    stepped = pairs.select(
-        *row_cols,
-        "_mult",
-        "fix_id",
-        "requested_at",
-        F.product(factor).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-        F.product(factor).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_after"),
-        F.row_number().over(w).alias("_step"),
-        F.count(F.lit(1)).over(w_all).alias("_n_steps"),
-    )
-    audit = stepped.select(
-        *row_cols,
-        "_mult",
-        "fix_id",
-        "requested_at",
-        (F.col("total_price") * F.coalesce(F.col("_before"), F.lit(1.0))).alias("old_price"),
-        (F.col("total_price") * F.col("_after")).alias("new_price"),
-        "_step",
-        "_n_steps",
-    )
-    return untouched, audit
+    steps = F.sort_array(F.collect_list(F.struct("requested_at", "fix_id", factor.alias("factor"))))
+    return untouched, pairs.groupBy(*row_cols, "_mult").agg(steps.alias("_steps"))
+
+
+def price_after(steps: Column | str, price: str = "total_price") -> Column:
+    """A price multiplied by the factors of some steps, one after the other."""
+    return F.aggregate(steps, F.col(price), lambda so_far, step: so_far * step["factor"])
 
 
 def _repeat(df: DataFrame) -> DataFrame:
@@ -200,38 +176,70 @@ def _repeat(df: DataFrame) -> DataFrame:
     return df.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col("_mult").cast("int")))).drop("_rep")
 
 
+def repaired(selected: DataFrame) -> DataFrame:
+    """Selected rows after all their fixes, as often as they occur.
+
+    Rows that keep a record of their repairs (``price_before_fixes`` and ``price_fixes``)
+    get these fixes added to it.
+    """
+    new = {"total_price": price_after("_steps")}
+    if "price_fixes" in selected.columns:
+        steps = F.transform("_steps", lambda step: F.struct(step["fix_id"].alias("fix_id"), step["factor"].alias("factor")))
+        new["price_before_fixes"] = F.when(F.col("price_fixes").isNull(), F.col("total_price")).otherwise(F.col("price_before_fixes"))
+        new["price_fixes"] = F.when(F.col("price_fixes").isNull(), steps).otherwise(F.concat("price_fixes", steps))
+    return _repeat(selected.select(*[new.get(c, F.col(c)).alias(c) for c in selected.columns])).drop("_mult", "_steps")
+
+
+def without_fixes(facts: DataFrame, fix_ids: list[str]) -> DataFrame:
+    """Fact rows with their record of repairs, as if some fixes had never been made."""
+    left = F.filter("price_fixes", lambda f: ~f["fix_id"].isin(fix_ids))
+    hit = selected_by(fix_ids)
+    new = {
+        "total_price": price_after(left, "price_before_fixes"),
+        "price_before_fixes": F.when(F.size(left) > 0, F.col("price_before_fixes")),
+        "price_fixes": F.when(F.size(left) > 0, left),
+    }
+    return facts.select(*[F.when(hit, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in facts.columns])
+
+
+def selected_by(fix_ids: list[str]) -> Column:
+    """Whether one of the fixes changed the row, by its own record."""
+    return F.coalesce(F.exists("price_fixes", lambda f: f["fix_id"].isin(fix_ids)), F.lit(False))
+
+
 def apply_price_fixes(facts: DataFrame, fixes: DataFrame, fx: DataFrame) -> DataFrame:
     """All fact rows after every distinct fix request is applied once.
 
     Columns are those of ``facts``.
     """
-    untouched, audit = fix_applications(facts, fixes, fx)
-    last = audit.where(F.col("_step") == F.col("_n_steps")).select(
-        *[F.col("new_price").alias(c) if c == "total_price" else F.col(c) for c in facts.columns],
-        "_mult",
-    )
-    return untouched.unionByName(_repeat(last).select(*facts.columns))
+    untouched, selected = selected_rows(facts, fixes, fx)
+    return untouched.unionByName(repaired(selected))
 
 
-def audit_price_fixes(facts: DataFrame, fixes: DataFrame, fx: DataFrame) -> DataFrame:
+def audit_rows(selected: DataFrame) -> DataFrame:
     """One row per fix and fact row it changes, with the price before and after."""
-    _, audit = fix_applications(facts, fixes, fx)
-    return _repeat(audit).select(
-        "fix_id", "order_id", "product_id", "order_created_date", "quantity", "old_price", "new_price"
+    steps = _repeat(selected).select("*", F.posexplode("_steps").alias("_place", "_step"))
+    before = price_after(F.slice("_steps", F.lit(1), F.col("_place")))
+    return steps.select(
+        F.col("_step.fix_id").alias("fix_id"), "order_id", "product_id", "order_created_date", "quantity",
+        before.alias("old_price"), (before * F.col("_step.factor")).alias("new_price"),
     )
 
 
+def audit_price_fixes(facts: DataFrame, fixes: DataFrame, fx: DataFrame) -> DataFrame:
+    return audit_rows(selected_rows(facts, fixes, fx)[1])
+
+
 def revenue_before_and_after(facts: DataFrame, fixes: DataFrame, fx: DataFrame) -> DataFrame:
     """Per product and order month: repaired lines, and revenue before and after the repairs.
 
     Equal fact rows stay one row with their number, so no copies are made.
     """
-    untouched, audit = fix_applications(facts, fixes, fx)
-    last = audit.where(F.col("_step") == F.col("_n_steps"))
+    untouched, selected = selected_rows(facts, fixes, fx)
     lines = untouched.select(
         "product_id", "order_created_date", F.lit(0).cast("long").alias("n"), line_revenue().alias("before"), line_revenue().alias("after")
     ).unionByName(
-        last.select(
+        selected.withColumn("new_price", price_after("_steps")).select(
             "product_id",
             "order_created_date",
             F.col("_mult").alias("n"),

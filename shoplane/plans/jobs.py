@@ -1,26 +1,22 @@
-"""Jobs that write: the batch order load and the price repairs of the fact table.
+"""Jobs that write: the batch order load, and repairs and compaction of the fact table.
 
 Each job takes its input, catalog and output locations as arguments and is
-safe to rerun: loads commit through the ledger of ``sources.fact_table``
-and price fixes commit through the audit table.
+safe to rerun: all of them commit through the ledger of ``sources.fact_table``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from shoplane.functions.time import month_start
 from shoplane.operators import catalog, ingest, repairs
-from shoplane.operators.joins import fits_broadcast
-from shoplane.schemas import FACT_COLUMNS
+from shoplane.operators.joins import fits_broadcast, lookup_join
+from shoplane.schemas import FACT_COLUMNS, FX_RATES, PRICE_FIXES
+from shoplane.session import saved
 from shoplane.sources import catalog_files, fact_table, order_files
 
 CATEGORY_FIELD = [T.StructField("category", T.StringType())]
@@ -160,72 +156,114 @@ def merge_catalog_files(spark: SparkSession, uploads_root: str, products_table:
     return merge_catalog_uploads(spark, catalog_files.read_catalog_csv(spark, uploads_root), products_table)
 
 
-def _read_months(spark: SparkSession, table: str, months: DataFrame) -> DataFrame:
-    """Committed rows of the given month partitions, with every stored column."""
-    return _all_columns(spark, table).where(fact_table.in_months(months))
+AUDIT = "price_fix_audit"
+AUDIT_SCHEMA = T.StructType(
+    [
+        T.StructField("fix_id", T.StringType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("order_created_date", T.DateType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("old_price", T.DoubleType()),
+        T.StructField("new_price", T.DoubleType()),
+    ]
+)
+FIX_LOG = "price_fix_log"
+_FIX_LOG_SCHEMA = T.StructType([T.StructField("fix_id", T.StringType())])
 
 
-def _all_columns(spark: SparkSession, table: str) -> DataFrame:
-    extras = fact_table.stored_extras(spark, table)
-    return fact_table.read_facts(spark, table, extra=extras, keep_partition_columns=True)
+def read_audit(spark: SparkSession, table: str) -> DataFrame:
+    """One row per repair and fact row, with the price before and after."""
+    return fact_table.read_part(spark, table, AUDIT, AUDIT_SCHEMA)
 
 
-def _still_to_do(spark: SparkSession, table: str, fix_id: str) -> bool:
-    """Whether a fix was never applied; fixes that were staged but not published are finished first."""
-    for batch in _staged_batches(spark, table):
-        _publish_fixes(spark, table, batch)
-    return not _applied_fixes(spark, table).where(F.col("fix_id") == fix_id).head(1)
+def _new_fixes(spark: SparkSession, table: str, fixes: DataFrame) -> DataFrame:
+    """Requests that were neither applied nor reverted before."""
+    done = fact_table.read_part(spark, table, FIX_LOG, _FIX_LOG_SCHEMA)
+    return repairs.distinct_fixes(fixes).join(done, "fix_id", "left_anti")
 
 
-def rewrite_months(
-    spark: SparkSession,
-    table: str,
-    months: DataFrame,
-    transform: Callable[[DataFrame], DataFrame],
-    fix_id: str,
-) -> None:
-    """Rewrite whole month partitions through ``transform``; others stay untouched.
+def _publish_repair(rows: DataFrame, held: list, audit: DataFrame, fix_ids: DataFrame, table: str, load_id: str) -> None:
+    """Show new prices, audit and fix log in one step; a job that stops before leaves nothing visible."""
+    for part, name in ((audit, AUDIT), (fix_ids, FIX_LOG)):
+        fact_table.write_partitions(part.withColumn("load_id", F.lit(load_id)), f"{table}/{name}", ["load_id"])
+    fact_table.replace_partitions(rows, held, table, load_id)
 
-    The new partitions are staged under the table first and published from
-    there, so a transform that fails leaves the table unchanged and the
-    table is never overwritten while it is being read. The staged fix id marks
-    them as complete; a retry publishes them and doesn't transform again.
+
+def apply_price_fixes_job(spark: SparkSession, table: str, fixes: DataFrame, fx: DataFrame) -> str | None:
+    """Apply every fix request not applied before, each exactly once; returns the load id, or None without new ones.
+
+    Only months with a selected row are rewritten. The selected rows and their fixes are
+    saved once; the new prices and the audit both come from them.
+    """
+    pending = _new_fixes(spark, table, fixes).persist()
+    try:
+        if not pending.head(1):
+            return None
+        load_id = fact_table.rewrite_id("F")
+        by_date, by_id = repairs.fix_selectors(pending)
+        current = fact_table.read_facts(spark, table, keep_partition_columns=True)
+        dates = by_date.select(F.col("sel_date").alias("order_created_date")).distinct()
+        orders = by_id.select(F.col("sel_order_id").alias("order_id")).distinct()
+        hit = current.join(dates, "order_created_date", "left_semi").select("order_month").union(
+            current.join(orders, "order_id", "left_semi").select("order_month")
+        )
+        rows, held = fact_table.held_months(spark, table, hit)
+        untouched, selected = repairs.selected_rows(rows.drop("order_month", "load_id"), pending, fx)
+        selected = saved(selected, "rows-to-repair")
+        fixed = untouched.unionByName(repairs.repaired(selected))
+        _publish_repair(fixed, held, repairs.audit_rows(selected), pending.select("fix_id"), table, load_id)
+        return load_id
+    finally:
+        pending.unpersist()
+
+
+def revert_price_fixes_job(spark: SparkSession, table: str, fix_ids: list[str]) -> str | None:
+    """Undo repairs as if they had never been requested, and keep all others; returns the load id.
+
+    Repaired rows carry their first price and each fix's factor, so any repair can be taken
+    back, also one with rate 0. The audit gets a row per restored fact row. A fix that comes
+    again, or comes for the first time later, has no effect. None: there was nothing to do.
     """
-    batch = f"R{hashlib.sha256(fix_id.encode()).hexdigest()[:16]}"
-    staging = f"{table}/_staging/{batch}"
-    transform(_read_months(spark, table, months)).write.mode("overwrite").parquet(f"{staging}/facts")
-    ids = spark.range(1).select(F.lit(fix_id).alias("fix_id"), F.lit(batch).alias("fix_batch"))
-    ids.write.mode("overwrite").parquet(f"{staging}/fix_ids")
-    _publish_fixes(spark, table, batch)
+    extras = fact_table.REPAIR_FIELDS
+    current = fact_table.read_facts(spark, table, extra=extras, keep_partition_columns=True)
+    hit = current.where(repairs.selected_by(fix_ids)).select("order_month")
+    rows, held = fact_table.held_months(spark, table, hit)
+    unknown = spark.createDataFrame([(i,) for i in fix_ids], _FIX_LOG_SCHEMA).distinct()
+    unknown = unknown.join(fact_table.read_part(spark, table, FIX_LOG, _FIX_LOG_SCHEMA), "fix_id", "left_anti").persist()
+    try:
+        if not held and not unknown.head(1):
+            return None
+        load_id = fact_table.rewrite_id("V")
+        undone = F.array_join(F.filter("price_fixes", lambda f: f["fix_id"].isin(fix_ids))["fix_id"], ", ")
+        changed = rows.where(repairs.selected_by(fix_ids)).withColumns({"old_price": F.col("total_price"), "undone": undone})
+        changed = repairs.without_fixes(changed, fix_ids).withColumn("new_price", F.col("total_price"))
+        audit = changed.withColumn("fix_id", F.concat(F.lit("reverted: "), "undone")).select(*AUDIT_SCHEMA.fieldNames())
+        _publish_repair(repairs.without_fixes(rows, fix_ids), held, audit, unknown, table, load_id)
+        return load_id
+    finally:
+        unknown.unpersist()
 
 
-def _month_list(dates: list[dt.date]) -> list[dt.date]:
-    return sorted({d.replace(day=1) for d in dates})
+def _one_fix(
+    spark: SparkSession, fix_id: str, rate: float | None, dates: list[dt.date] | None = None, order_ids: list[int] | None = None
+) -> DataFrame:
+    row = (fix_id, dt.datetime.now(), "orders" if dates is None else "dates", dates, order_ids, rate, None)
+    return spark.createDataFrame([row], PRICE_FIXES)
 
 
 def convert_table_by_date(
     spark: SparkSession, table: str, dates: list[dt.date], rate: float, fix_id: str
 ) -> None:
     """Multiply prices on the given order dates, once per fix id; rewrites only their months."""
-    if not _still_to_do(spark, table, fix_id):
-        return
-    months = spark.createDataFrame([(m,) for m in _month_list(dates)], "order_month date")
-    rewrite_months(
-        spark, table, months, lambda df: repairs.convert_price_by_date(df, dates, rate), fix_id
-    )
+    apply_price_fixes_job(spark, table, _one_fix(spark, fix_id, rate, dates=dates), spark.createDataFrame([], FX_RATES))
 
 
 def convert_table_by_id(
     spark: SparkSession, table: str, order_ids: list[int], rate: float, fix_id: str
 ) -> None:
     """Multiply prices of every line of the given orders, once per fix id; rewrites the months holding them."""
-    if not _still_to_do(spark, table, fix_id):
-        return
-    rows = fact_table.read_facts(spark, table, keep_partition_columns=True)
-    months = rows.where(F.col("order_id").isin(order_ids)).select("order_month").distinct()
-    rewrite_months(
-        spark, table, months, lambda df: repairs.convert_price_by_id(df, order_ids, rate), fix_id
-    )
+    apply_price_fixes_job(spark, table, _one_fix(spark, fix_id, rate, order_ids=order_ids), spark.createDataFrame([], FX_RATES))
 
 
 def convert_table_by_rate_table(
@@ -233,136 +271,45 @@ def convert_table_by_rate_table(
 ) -> None:
     """Multiply prices dated in [start, end] by each day's effective rate, once per fix id.
 
-    Fails before publishing anything when a selected row has no rate.
+    Fails before writing anything when a selected row has no rate.
     """
-    if not _still_to_do(spark, table, fix_id):
-        return
-    months = spark.range(1).select(
-        F.explode(F.sequence(month_start(F.lit(start)), month_start(F.lit(end)), F.expr("INTERVAL 1 MONTH"))).alias(
-            "order_month"
-        )
-    )
-
-    def transform(df: DataFrame) -> DataFrame:
-        extra = [c for c in df.columns if c not in FACT_COLUMNS]
-        converted = repairs.with_effective_rate(df, fx)
-        selected = F.coalesce(F.col("order_created_date").between(F.lit(start), F.lit(end)), F.lit(False))
-        factor = F.when(F.col("fx_rate").isNotNull(), F.col("fx_rate")).otherwise(
-            F.raise_error(F.lit("no BRL->USD rate on or before a selected order date"))
-        )
-        price = F.when(selected, F.col("total_price") * factor).otherwise(F.col("total_price"))
-        return converted.select(
-            *[price.alias(c) if c == "total_price" else F.col(c) for c in FACT_COLUMNS], *extra
-        )
-
-    rewrite_months(spark, table, months, transform, fix_id)
-
-
-AUDIT = "price_fix_audit"
-AUDIT_SCHEMA = T.StructType(
-    [
-        T.StructField("fix_id", T.StringType()),
-        T.StructField("order_id", T.LongType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("order_created_date", T.DateType()),
-        T.StructField("quantity", T.LongType()),
-        T.StructField("old_price", T.DoubleType()),
-        T.StructField("new_price", T.DoubleType()),
-        T.StructField("fix_batch", T.StringType()),
-    ]
-)
-_BATCH_LOG = "price_fix_batches"
-
-
-def read_audit(spark: SparkSession, table: str) -> DataFrame:
-    try:
-        return spark.read.schema(AUDIT_SCHEMA).parquet(f"{table}/{AUDIT}")
-    except AnalysisException:
-        return spark.createDataFrame([], AUDIT_SCHEMA)
-
+    first = repairs.daily_rates(fx).agg(F.min("rate_date")).first()[0]
+    early = F.col("order_created_date").between(start, end) & (F.lit(first is None) | (F.col("order_created_date") < F.lit(first)))
+    fix = _one_fix(spark, fix_id, None, dates=[start + dt.timedelta(days=i) for i in range((end - start).days + 1)])
+    if _new_fixes(spark, table, fix).head(1) and fact_table.read_facts(spark, table).where(early).head(1):
+        raise ValueError("no BRL->USD rate on or before a selected order date")
+    apply_price_fixes_job(spark, table, fix, fx)
 
-def _applied_fixes(spark: SparkSession, table: str) -> DataFrame:
-    schema = "fix_id string, fix_batch string"
-    try:
-        return spark.read.schema(schema).parquet(f"{table}/{_BATCH_LOG}")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
 
+ROWS_PER_FILE = 1_000_000
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
 
+def compact_fact_table(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE) -> str | None:
+    """Merge the files of each month that has more than its rows need; returns the load id, or None.
 
-def apply_price_fixes_job(spark: SparkSession, table: str, fixes: DataFrame, fx: DataFrame) -> str | None:
-    """Apply every fix request not applied before, each exactly once.
-
-    Pending fixes form one batch with a deterministic id. The batch's new
-    month partitions and its audit rows are staged under the table first;
-    publishing the partitions and then logging the batch's fix ids is the
-    commit. A retry after a crash republishes the staged batch instead of
-    multiplying again, also when new fixes have come in since, so no fix is ever
-    applied twice or half.
+    A month is laid out by product: a product's rows share a file, and one with more rows
+    than a file holds gets neighbouring files.
     """
-    finished = None
-    for finished in _staged_batches(spark, table):
-        _publish_fixes(spark, table, finished)
-    done = _applied_fixes(spark, table).select("fix_id")
-    pending = repairs.distinct_fixes(fixes).join(done, "fix_id", "left_anti")
-    batch = _files_id(pending.select(F.col("fix_id").alias("src_file")), "B")
-    if batch is None:
-        return finished
-    staging = f"{table}/_staging/{batch}"
-    if not all(_exists(spark, f"{staging}/{part}") for part in ("facts", "audit", "fix_ids")):
-        current = _all_columns(spark, table)
-        by_date, by_id = repairs.fix_selectors(pending)
-        hit_months = (
-            current.join(by_date.select(F.col("sel_date").alias("order_created_date")).distinct(),
-                         "order_created_date", "left_semi")
-            .select("order_month")
-            .unionByName(
-                current.join(by_id.select(F.col("sel_order_id").alias("order_id")).distinct(),
-                             "order_id", "left_semi").select("order_month")
-            )
-            .distinct()
-        )
-        months_rows = current.where(fact_table.in_months(hit_months))
-        fixed = repairs.apply_price_fixes(months_rows, pending, fx)
-        fixed.write.mode("overwrite").parquet(f"{staging}/facts")
-        repairs_audit = repairs.audit_price_fixes(
-            months_rows.drop("order_month", "load_id"), pending, fx
-        ).withColumn("fix_batch", F.lit(batch))
-        repairs_audit.write.mode("overwrite").parquet(f"{staging}/audit")
-        pending.select("fix_id").withColumn("fix_batch", F.lit(batch)).write.mode("overwrite").parquet(
-            f"{staging}/fix_ids"
-        )
-    _publish_fixes(spark, table, batch)
-    return batch
-
-
-def _staged_batches(spark: SparkSession, table: str) -> list[str]:
-    """Fix batches that were staged in full but never logged: a job stopped while publishing them."""
+    files = fact_table.month_files(spark, table).withColumn("needed", F.ceil(F.col("n_rows") / rows_per_file).cast("int"))
+    crowded = files.where("n_files > needed").persist()
     try:
-        staged = spark.read.schema("fix_id string, fix_batch string").parquet(f"{table}/_staging/*/fix_ids")
-    except AnalysisException:
-        return []
-    logged = _applied_fixes(spark, table).select("fix_batch").distinct()
-    return [r["fix_batch"] for r in staged.select("fix_batch").distinct().join(logged, "fix_batch", "left_anti").collect()]
-
-
-def _publish_fixes(spark: SparkSession, table: str, batch: str) -> None:
-    """Puts a staged batch into the table and logs it; doing so again changes nothing."""
-    staging = f"{table}/_staging/{batch}"
-    staged = spark.read.parquet(f"{staging}/facts")
-    fact_table.write_partitions(
-        staged.sortWithinPartitions("order_month", "load_id", "product_id"),
-        f"{table}/{fact_table.FACTS}",
-        ["order_month", "load_id"],
-    )
-    if _exists(spark, f"{staging}/audit"):
-        fact_table.write_partitions(spark.read.parquet(f"{staging}/audit"), f"{table}/{AUDIT}", ["fix_batch"])
-    staged_ids = spark.read.parquet(f"{staging}/fix_ids")
-    fact_table.write_partitions(staged_ids, f"{table}/{_BATCH_LOG}", ["fix_batch"])
+        rows, held = fact_table.held_months(spark, table, crowded)
+        if not held:
+            return None
+        month = F.coalesce(F.col("order_month").cast("string"), F.lit(""))
+        before = Window.partitionBy("month").orderBy("product_id").rowsBetween(Window.unboundedPreceding, -1)
+        products = rows.groupBy(month.alias("month"), "product_id").agg(F.count(F.lit(1)).alias("n"))
+        products = products.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
+        products = products.join(F.broadcast(crowded.select(month.alias("month"), "n_rows", "needed")), "month")
+        products = products.select(F.concat_ws("/", "month", "product_id").alias("place_key"), "n", "start", "n_rows", "needed")
+        spread = F.when(F.col("n") > rows_per_file, F.pmod(F.xxhash64("order_id", "quantity"), F.col("n"))).otherwise(F.lit(0))
+        slot = F.floor((F.col("start") + spread) * F.col("needed") / F.col("n_rows")).cast("int")
+        placed = lookup_join(
+            rows.withColumn("row_key", F.concat_ws("/", month, "product_id")), products, "row_key", "place_key", ["order_id", "product_id", "quantity"]
+        ).select(*rows.columns, slot.alias("slot"))
+        load_id = fact_table.rewrite_id("C")
+        slots = crowded.agg(F.sum("needed")).first()[0]
+        fact_table.replace_partitions(placed, held, table, load_id, slots)
+        return load_id
+    finally:
+        crowded.unpersist()

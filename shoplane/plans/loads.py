@@ -105,8 +105,18 @@ def apply_price_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_price_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    audit = jobs.read_audit(spark, _fixed_table(spark, tables_dir))
-    return audit.drop("fix_batch")
+    return jobs.read_audit(spark, _fixed_table(spark, tables_dir))
+
+
+FIRST_REVERTED = "2025-01-01"
+
+
+def revert_price_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table after all price repairs, and after undoing those requested from 2025 on."""
+    table = _fixed_table(spark, tables_dir)
+    wrong = tables.price_fixes(spark, tables_dir).where(F.col("requested_at") >= F.lit(FIRST_REVERTED).cast("timestamp"))
+    jobs.revert_price_fixes_job(spark, table, [r[0] for r in wrong.select("fix_id").distinct().collect()])  # one per request
+    return fact_table.read_facts(spark, table)
 
 
 EXPORT_ORDER_INFORMATION = T.StructType(

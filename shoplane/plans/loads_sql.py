@@ -68,7 +68,12 @@ WHERE l.reject_reason = 'unknown_product' AND (l.id_blank OR l.oid IS NOT NULL)
 """
 )
 
+REVERT_PRICE_FIXES_SQL = APPLY_PRICE_FIXES_SQL.replace(
+    "FROM price_fixes", "FROM (SELECT * FROM price_fixes WHERE requested_at < TIMESTAMPTZ '2025-01-01 00:00:00+00')"
+)
+
 __all__ = [
+    "REVERT_PRICE_FIXES_SQL",
     "RECOVER_UNKNOWN_PRODUCT_ORDERS_SQL",
     "CATEGORY_SALES_AT_PURCHASE_SQL",
     "APPLY_PRICE_FIXES_SQL",

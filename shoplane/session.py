@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 
@@ -35,3 +35,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root."""
     return f"{checkpoint_root(spark)}/shoplane/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, read back from a new Parquet table: what follows doesn't compute them again."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -128,24 +128,6 @@ def test_price_fixes_apply_once_across_retries(spark, inputs):
     assert last["old_price"] == pytest.approx(5.0) and last["new_price"] == pytest.approx(0.5)
 
 
-def test_republishing_a_staged_batch_does_not_multiply_again(spark, inputs):
-    raw_path, cat_path, table = inputs
-    jobs.ingest_orders_batch(spark, raw_path, cat_path, table, fmt="lines")
-    fixes = spark.createDataFrame(
-        [("f1", dt.datetime(2024, 4, 1), "dates", [dt.date(2024, 1, 10)], None, 0.5, "n")], PRICE_FIXES
-    )
-    fx = spark.createDataFrame([], FX_RATES)
-    batch = jobs.apply_price_fixes_job(spark, table, fixes, fx)
-    # A crash after publishing but before logging the batch: drop the log entry.
-    log = f"{table}/price_fix_batches/fix_batch={batch}"
-    for f in os.listdir(log):
-        os.remove(os.path.join(log, f))
-    os.rmdir(log)
-    assert jobs.apply_price_fixes_job(spark, table, fixes, fx) == batch
-    prices = {r["order_id"]: r["total_price"] for r in fact_table.read_facts(spark, table).collect()}
-    assert prices[1000] == pytest.approx(5.0)
-
-
 def test_transform_form_of_a_repair_is_not_idempotent(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 1), 1, 1, "x", 1, 20.0)],
                                "order_created_date date, order_id long, product_id long, product_name string, quantity long, total_price double")

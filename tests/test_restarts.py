@@ -64,7 +64,7 @@ def test_repair_keeps_stored_columns_and_prunes_months(spark, table, tmp):
     jobs.convert_table_by_date(spark, table, [dt.date(2024, 1, 1)], 0.5, "fix-1")
     assert stored(spark, table) == {1: (5.0, "Kitchen"), 2: (10.0, "Kitchen"), 3: (10.0, "Kitchen")}
     months = spark.sql("SELECT DATE'2024-01-01' AS order_month")
-    plan = jobs._read_months(spark, table, months)._jdf.queryExecution().executedPlan().toString()
+    plan = fact_table.held_months(spark, table, months)[0]._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [order_month" in plan or "PartitionFilters: [isnotnull(order_month" in plan
 
 
@@ -72,8 +72,8 @@ def test_repair_with_one_fix_id_applies_once(spark, table, monkeypatch):
     real = fact_table.write_partitions
 
     def crash(df, path, cols):
-        if path.endswith(jobs._BATCH_LOG):
-            raise RuntimeError("stopped before the log")
+        if path.endswith(fact_table.LOADS):
+            raise RuntimeError("stopped before the commit")
         real(df, path, cols)
 
     monkeypatch.setattr(fact_table, "write_partitions", crash)
@@ -106,8 +106,8 @@ def test_new_fix_after_a_crash_does_not_repeat_the_old_one(spark, table, monkeyp
     real = fact_table.write_partitions
 
     def crash(df, path, cols):
-        if path.endswith(jobs._BATCH_LOG):
-            raise RuntimeError("stopped before the log")
+        if path.endswith(fact_table.LOADS):
+            raise RuntimeError("stopped before the commit")
         real(df, path, cols)
 
     monkeypatch.setattr(fact_table, "write_partitions", crash)
@@ -132,3 +132,105 @@ def test_loaders_with_their_own_checkpoints_keep_each_others_rows(spark, tmp):
             orders_stream.mark_complete(spark, f"{tmp}/staging{n}", f"{orders_stream.STAGING_PREFIX}-x")
         orders_stream.load_chunks_stream(spark, f"{tmp}/staging{n}", f"{tmp}/facts", f"{tmp}/checkpoint{n}", trigger=None)
     assert {r.order_id for r in fact_table.read_facts(spark, f"{tmp}/facts").collect()} == {1, 2}
+
+
+def chunk(spark, folder, name, order_id):
+    """A staged chunk of one made-up order line, marked as complete."""
+    line = f"DATE'2024-0{order_id}-01' AS order_created_date, {order_id}L AS order_id, 1L AS quantity, 1L AS product_id, 'Mug' AS product_name, 10D AS total_price"
+    label = f"{orders_stream.STAGING_PREFIX}-{name}"
+    exports.write_csv(spark.sql(f"SELECT {line}"), f"{folder}/{label}")
+    orders_stream.mark_complete(spark, folder, label)
+
+
+def test_restarted_loader_keeps_repaired_prices(spark, tmp):
+    def stop(batch_id):
+        raise RuntimeError("stopped after the commit")
+
+    chunk(spark, f"{tmp}/staging", "x", 1)
+    with pytest.raises(Exception, match="stopped after"):
+        orders_stream.load_chunks_stream(spark, f"{tmp}/staging", f"{tmp}/facts", f"{tmp}/checkpoint", trigger=None, after_write=stop)
+    jobs.convert_table_by_id(spark, f"{tmp}/facts", [1], 0.5, "fix-1")
+    orders_stream.load_chunks_stream(spark, f"{tmp}/staging", f"{tmp}/facts", f"{tmp}/checkpoint", trigger=None)
+    assert [r.total_price for r in fact_table.read_facts(spark, f"{tmp}/facts").collect()] == [5.0]
+
+
+def test_each_loader_reports_its_own_rows(spark, tmp):
+    for n in (1, 2):
+        chunk(spark, f"{tmp}/staging{n}", "x", n)
+        load = lambda: orders_stream.load_pending_chunks(spark, f"{tmp}/staging{n}", f"{tmp}/facts", f"{tmp}/checkpoint{n}")
+        assert load() == {"files": 1, "rows": 1}
+        assert load() == {"files": 0, "rows": 0}
+
+
+@pytest.fixture
+def two_months(spark, tmp):
+    """Made-up lines in two months, one of them loaded in two parts."""
+    for load, days in (("L1", [dt.date(2024, 1, 1), dt.date(2024, 2, 1)]), ("L2", [dt.date(2024, 1, 2), None])):
+        rows = [(day, i, 1, "Mug", 1, 10.0, load) for i, day in enumerate(days)]
+        facts = spark.createDataFrame(rows, "order_created_date date, order_id long, product_id long, product_name string, quantity long, total_price double, load_id string")
+        fact_table.write_facts(facts, f"{tmp}/facts")
+        fact_table.commit_load(spark.createDataFrame([(load, load)], "src_file string, load_id string"), f"{tmp}/facts")
+    return f"{tmp}/facts"
+
+
+def prices(spark, table):
+    return sorted(((str(r.order_created_date), r.total_price) for r in fact_table.read_facts(spark, table).collect()))
+
+
+def test_all_repaired_months_switch_at_once(spark, two_months, monkeypatch):
+    before = prices(spark, two_months)
+    real, seen = fact_table.write_partitions, []
+
+    def watch(df, path, cols):
+        seen.append(prices(spark, two_months))
+        if path.endswith(fact_table.LOADS):
+            raise RuntimeError("stopped before the commit")
+        real(df, path, cols)
+
+    repair = lambda: jobs.convert_table_by_date(spark, two_months, [dt.date(2024, 1, 1), dt.date(2024, 2, 1)], 0.5, "both")
+    monkeypatch.setattr(fact_table, "write_partitions", watch)
+    with pytest.raises(RuntimeError):
+        repair()
+    assert len(seen) == 4 and all(s == before for s in seen) and prices(spark, two_months) == before
+    assert jobs.read_audit(spark, two_months).count() == 0
+    monkeypatch.setattr(fact_table, "write_partitions", real)
+    repair()
+    assert prices(spark, two_months) == [("2024-01-01", 5.0), ("2024-01-02", 10.0), ("2024-02-01", 5.0), ("None", 10.0)]
+    assert jobs.read_audit(spark, two_months).count() == 2
+    assert all(os.path.isdir(folder) for folder in fact_table.replaced_folders(spark, two_months))
+
+
+def test_reverted_fixes_leave_the_others_in_force(spark, two_months):
+    fx = spark.createDataFrame([], FX_RATES)
+    fix = lambda name, hour, days, rate: (name, DAY.replace(hour=hour), "dates", days, None, rate, None)
+    january, february = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    fixes = [fix("keep", 1, [january], 0.5), fix("zero", 2, [january, february], 0.0), fix("later", 3, [january], 3.0)]
+    jobs.apply_price_fixes_job(spark, two_months, spark.createDataFrame(fixes, PRICE_FIXES), fx)
+    assert prices(spark, two_months)[0] == ("2024-01-01", 0.0)
+    wrong = ["zero", "never-came"]
+    assert jobs.revert_price_fixes_job(spark, two_months, wrong) is not None
+    expected = [("2024-01-01", 15.0), ("2024-01-02", 10.0), ("2024-02-01", 10.0), ("None", 10.0)]
+    assert prices(spark, two_months) == expected
+    assert jobs.read_audit(spark, two_months).where("fix_id LIKE 'reverted%'").count() == 2
+    assert jobs.revert_price_fixes_job(spark, two_months, wrong) is None
+    again = spark.createDataFrame([*fixes, fix("never-came", 4, [january], 9.0)], PRICE_FIXES)
+    assert jobs.apply_price_fixes_job(spark, two_months, again, fx) is None
+    assert prices(spark, two_months) == expected
+
+
+@pytest.mark.parametrize("rows_per_file", [1_000_000, 50])
+def test_compaction_keeps_rows_and_then_rests(spark, tmp, rows_per_file):
+    """Made-up loads, each with files of its own; product 1 has most rows of January."""
+    table = f"{tmp}/facts"
+    for load in ("L1", "L2", "L3"):
+        rows = spark.range(40).selectExpr(
+            "CASE WHEN id < 30 THEN DATE'2024-01-05' WHEN id < 35 THEN DATE'2024-02-05' END AS order_created_date", "id AS order_id",
+            "CASE WHEN id < 20 THEN 1L ELSE id % 5 END AS product_id", "'Mug' AS product_name", "1L AS quantity", "10D AS total_price", f"'{load}' AS load_id",
+        )
+        fact_table.write_facts(rows, table)
+        fact_table.commit_load(spark.sql(f"SELECT '{load}' AS src_file, '{load}' AS load_id"), table)
+    before = sorted(map(str, fact_table.read_facts(spark, table).collect()))
+    assert jobs.compact_fact_table(spark, table, rows_per_file) is not None
+    assert sorted(map(str, fact_table.read_facts(spark, table).collect())) == before
+    assert all(r.n_files <= -(-r.n_rows // rows_per_file) for r in fact_table.month_files(spark, table).collect())
+    assert jobs.compact_fact_table(spark, table, rows_per_file) is None
