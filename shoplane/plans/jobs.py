@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from shoplane.operators import catalog, ingest, repairs
 from shoplane.operators.joins import fits_broadcast, lookup_join
-from shoplane.schemas import FACT_COLUMNS, FX_RATES, PRICE_FIXES
+from shoplane.schemas import FACT_COLUMNS, FX_RATES, PRICE_FIXES, RAW_ORDER_LINES
 from shoplane.session import saved
 from shoplane.sources import catalog_files, fact_table, order_files
 
@@ -39,6 +39,12 @@ def classify_from_products(lines: DataFrame, products_table: str) -> DataFrame:
     return ingest.classify_by_versions(lines, versions)
 
 
+def _unseen(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
+    """Lines of files that no load of the table consumed."""
+    seen = fact_table.read_ledger(spark, table).where("src_file IS NOT NULL").select("src_file").distinct()
+    return raw.join(F.broadcast(seen) if fits_broadcast(seen) else seen, "src_file", "left_anti")
+
+
 def load_order_lines(
     spark: SparkSession,
     raw: DataFrame,
@@ -52,17 +58,14 @@ def load_order_lines(
     Names and prices come from the catalog uploads, or from a products table. Files already in the ledger are skipped; the new files form one load.
     Returns the load id, or None when there was nothing new.
     """
-    ledger_files = fact_table.read_ledger(spark, table).select("src_file").distinct()
-    if fits_broadcast(ledger_files):
-        ledger_files = F.broadcast(ledger_files)
-    new = raw.join(ledger_files, "src_file", "left_anti")
-    files = new.select("src_file").distinct()
-    load_id = _files_id(files, "L")
-    if load_id is None:
-        return None
+    new = _unseen(spark, raw, table)
     judged = classify_from_products(new, products_table) if products_table else ingest.classify_lines(new, uploads)
     classified = judged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        files = classified.select("src_file").distinct()
+        load_id = _files_id(files, "L")
+        if load_id is None:
+            return None
         accepted = ingest.accepted_lines(classified)
         cols = FACT_COLUMNS + (["category"] if with_category else [])
         fact_table.write_facts(accepted.select(*cols).withColumn("load_id", F.lit(load_id)), table)
@@ -105,6 +108,41 @@ def recover_unknown_products(spark: SparkSession, table: str, uploads: DataFrame
     return load_id
 
 
+def read_order_files(spark: SparkSession, orders_path: str, fmt: str) -> DataFrame:
+    """Raw order lines of a folder of CSV or JSON order files, or of a Parquet table of lines ("lines")."""
+    if fmt == "csv":
+        return order_files.read_order_csv(spark, orders_path)
+    if fmt == "json":
+        return order_files.read_order_json(spark, orders_path)
+    if fmt == "lines":
+        return spark.read.parquet(orders_path)
+    raise ValueError(f"unknown order file format {fmt!r}")
+
+
+RAW_LINES = "lines"
+
+
+def load_raw_lines(spark: SparkSession, orders_path: str, table: str, fmt: str = "csv") -> str | None:
+    """Add the lines of new order files, as sent, to a table of raw lines; ``read_raw_lines`` reads it.
+
+    Files loaded before are skipped. Returns the load id, or None when there was nothing new.
+    """
+    lines = _unseen(spark, read_order_files(spark, orders_path, fmt), table).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        files = lines.select("src_file").distinct()
+        load_id = _files_id(files, "R")
+        if load_id is not None:
+            fact_table.write_partitions(lines.withColumn("load_id", F.lit(load_id)), f"{table}/{RAW_LINES}", ["load_id"])
+            fact_table.commit_load(files.withColumn("load_id", F.lit(load_id)), table)
+        return load_id
+    finally:
+        lines.unpersist()
+
+
+def read_raw_lines(spark: SparkSession, table: str) -> DataFrame:
+    return fact_table.read_part(spark, table, RAW_LINES, RAW_ORDER_LINES)
+
+
 def ingest_orders_batch(
     spark: SparkSession,
     orders_path: str,
@@ -121,14 +159,7 @@ def ingest_orders_batch(
     ``catalog_path`` is the Parquet table of catalog uploads; with a
     ``products_table``, as ``merge_catalog_files`` keeps it, it may be None.
     """
-    if fmt == "csv":
-        raw = order_files.read_order_csv(spark, orders_path)
-    elif fmt == "json":
-        raw = order_files.read_order_json(spark, orders_path)
-    elif fmt == "lines":
-        raw = spark.read.parquet(orders_path)
-    else:
-        raise ValueError(f"unknown order file format {fmt!r}")
+    raw = read_order_files(spark, orders_path, fmt)
     uploads = None if products_table else spark.read.parquet(catalog_path)
     return load_order_lines(spark, raw, uploads, table, with_category, products_table)
 

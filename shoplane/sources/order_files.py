@@ -33,18 +33,13 @@ def relative_name(root: str, path: F.Column) -> F.Column:
     return F.regexp_replace(path, pattern, "")
 
 
-def with_file_columns(df: DataFrame) -> DataFrame:
-    """Keep the path, size and modification time of each row's file, and its split.
-
-    Select these before any transformation; ``number_lines`` needs them.
-    """
-    return df.select(
-        *RAW_ORDER_FIELDS,
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        (F.col("_metadata.file_block_length") < F.col("_metadata.file_size")).alias("_split"),
-        F.col("_metadata.file_modification_time").alias("_mtime"),
-    )
+#: The path and modification time of each row's file, and its split; ``number_lines`` needs them.
+FILE_COLUMNS = [
+    "_metadata.file_path AS _path",
+    "_metadata.file_block_start AS _block",
+    "_metadata.file_block_length < _metadata.file_size AS _split",
+    "_metadata.file_modification_time AS _mtime",
+]
 
 
 def number_lines(df: DataFrame, root: str) -> DataFrame:
@@ -79,37 +74,47 @@ def _reader(spark: SparkSession, glob: str | None) -> DataFrameReader:
 
 
 def read_order_csv(spark: SparkSession, root: str, glob: str = "**/*.csv", paths: list[str] | None = None) -> DataFrame:
-    """Order lines of the CSV files under ``root``, or of some of them; each file is bound by its own header."""
+    """Order lines of the CSV files under ``root``, or of some of them; each file is bound by its own header.
+
+    A quoted field may hold line breaks. A file with such a field is read by one task, all
+    others by as many as their size asks for. An empty field is NULL, quoted or not.
+    """
     lines = (
         _reader(spark, None if paths else glob)
+        .option("lineSep", "\n")
         .text(paths or root)
-        .where("_metadata.file_block_start = 0")
-        .select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("place"))
+        .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), "value", F.monotonically_increasing_id().alias("place"))
+    )
+    # A record that goes on in the next line leaves an odd number of quotes, or a carriage return, in this one.
+    goes_on = (F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1) | F.col("value").rlike("\r(?!$)")
+    files = lines.groupBy("path").agg(
+        F.min_by("value", F.when(F.col("start") == 0, F.col("place"))).alias("header"), F.max(goes_on).alias("spans")
     )
-    headers = lines.groupBy("path").agg(F.min_by("value", "place").alias("header"))
-    layouts = headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
+    windows = F.col("header").endswith("\r")
+    layouts = files.groupBy("header", "spans", windows.alias("windows")).agg(F.collect_list("path").alias("paths")).collect()
     if not layouts:
         return spark.createDataFrame([], RAW_ORDER_LINES)
-    parts = [_read_layout(spark, layout["paths"]) for layout in layouts]
+    parts = [_read_layout(spark, layout["paths"], layout["spans"], layout["windows"]) for layout in layouts]
     return number_lines(reduce(DataFrame.unionByName, parts), root)
 
 
-def _read_layout(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _read_layout(spark: SparkSession, paths: list[str], spans: bool, windows: bool) -> DataFrame:
     """The rows, with their file columns, of CSV files that share one header."""
-    text = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(paths)
+    reader = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').option("multiLine", spans)
+    if spans and not windows:
+        reader = reader.option("lineSep", "\n")  # leaves line breaks inside fields as they are
+    text = reader.csv(paths)
     missing = [c for c in REQUIRED_FIELDS if c not in text.columns]
     if missing:
         raise ValueError(f"order files lack the columns {missing}")
-    for c in RAW_ORDER_FIELDS:
-        if c not in text.columns:
-            text = text.withColumn(c, F.lit(None).cast("string"))
-    return with_file_columns(text)
+    fields = {c: F.nullif(F.col(c), F.lit("")) if c in text.columns else F.lit(None).cast("string") for c in RAW_ORDER_FIELDS}
+    return text.select(*[value.alias(c) for c, value in fields.items()], *map(F.expr, FILE_COLUMNS))
 
 
 def read_order_json(spark: SparkSession, root: str, glob: str = "*", paths: list[str] | None = None) -> DataFrame:
     """Order lines of the JSON-lines files under ``root``, or of some of them, with a declared schema."""
     text = _reader(spark, None if paths else glob).schema(ORDER_FILE_TEXT).json(paths or root)
-    return number_lines(with_file_columns(text), root)
+    return number_lines(text.selectExpr(*RAW_ORDER_FIELDS, *FILE_COLUMNS), root)
 
 
 #: Which order files a stream takes.

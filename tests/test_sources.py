@@ -181,3 +181,28 @@ def test_orders_take_the_products_table_of_their_landing_time(spark, tmp):
     got = fact_table.read_facts(spark, f"{tmp}/facts").select("order_id", "product_name", "quantity", "total_price").collect()
     assert sorted(map(tuple, got)) == [(7, 'Mug\n"XL"', 3, 4.5), (9, "", 1, 5.5)]
     assert [r["reject_reason"] for r in spark.read.parquet(f"{tmp}/work/quarantine").collect()] == ["unknown_product"]
+
+
+def test_quoted_line_breaks_and_short_records(spark, tmp_path):
+    """Made-up files: notes with line breaks, one with Windows line ends, and one plain file."""
+    from shoplane.plans import jobs
+
+    (tmp_path / "in").mkdir()
+    files = {
+        "a.csv": 'note,id,product_id,quantity,created_date,customer_id\n"x\n\n""y"", z",1,5,1,"2024-\r\n05",7\n"u\nv",2, 6 ,1\nplain,3,5,"",2024-05-01,8\n',
+        "b.csv": 'id,product_id,quantity,created_date,note\r\n4,5,1,2024-05-01,"u\r\nv"\r\n5,5,1,2024-05-02,w\r\n',
+        "c.csv": "quantity,id,product_id,created_date\n1,6,5,2024-05-01\n",
+    }
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_bytes(text.encode())
+    for loads in (1, 0):
+        assert (jobs.load_raw_lines(spark, str(tmp_path / "in"), str(tmp_path / "lines")) is not None) == bool(loads)
+    got = jobs.read_raw_lines(spark, str(tmp_path / "lines")).drop("landed_at").collect()
+    assert sorted(map(tuple, got), key=str) == [
+        ("a.csv", 1, "1", "5", "1", "2024-\r\n05", "7"),
+        ("a.csv", 2, "2", " 6 ", "1", None, None),
+        ("a.csv", 3, "3", "5", None, "2024-05-01", "8"),
+        ("b.csv", 1, "4", "5", "1", "2024-05-01", None),
+        ("b.csv", 2, "5", "5", "1", "2024-05-02", None),
+        ("c.csv", 1, "6", "5", "1", "2024-05-01", None),
+    ]
