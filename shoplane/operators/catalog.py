@@ -222,6 +222,21 @@ def merge_into(
     return latest.select("id", "v.name", "v.category", "v.price")
 
 
+def changed_rows(target: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The rows by which a set of uploads changes an existing catalog, in arrival order.
+
+    Columns: id, name, category, price, valid_from (the upload's time) and upload_file.
+    Refused uploads, and rows that repeat what the catalog holds, change nothing.
+    """
+    none = [F.lit(None).cast("timestamp").alias("uploaded_at"), F.lit(None).cast("string").alias("upload_file")]
+    rows = target.select("id", *ATTRS, *none, F.lit(False).alias("new")).unionByName(
+        accepted_rows(uploads).select("id", *ATTRS, "uploaded_at", "upload_file", F.lit(True).alias("new"))
+    )
+    before = F.lag(F.struct(*ATTRS)).over(Window.partitionBy("id").orderBy("new", "uploaded_at", "upload_file"))
+    changed = rows.withColumn("before", before).where(F.col("new") & (F.col("before").isNull() | _null_safe_differs(F.struct(*ATTRS), F.col("before"))))
+    return changed.select("id", *ATTRS, F.col("uploaded_at").alias("valid_from"), "upload_file")
+
+
 def lookup_product(products: DataFrame, product_id: int) -> DataFrame:
     """Name and price of one product id: one row, or none when it is unknown."""
     return products.where(F.col("id") == F.lit(product_id)).select("id", "name", "price").limit(1)

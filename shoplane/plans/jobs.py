@@ -34,8 +34,7 @@ def _files_id(files: DataFrame, prefix: str) -> str | None:
 
 def classify_from_products(lines: DataFrame, products_table: str) -> DataFrame:
     """Order lines judged against the products table as it stood when they landed."""
-    first, last = lines.agg(F.min(F.unix_micros("landed_at")), F.max(F.unix_micros("landed_at"))).first()
-    versions = catalog_files.product_versions(lines.sparkSession, products_table, first or 0, last or 0)
+    versions = catalog_files.product_versions(lines.sparkSession, products_table)
     return ingest.classify_by_versions(lines, versions)
 
 
@@ -169,16 +168,15 @@ def merge_catalog_uploads(
 ) -> int:
     """Upsert catalog uploads (rows in the catalog-uploads layout) into the products table.
 
-    Refused uploads change nothing; the merged catalog is published as a
-    new version, laid out by category, and becomes visible in one step.
-    Returns the published version.
+    Refused uploads change nothing. Only rows that differ from the catalog are stored, each
+    with the time of its upload; they become visible in one step, as a new version.
+    Returns that version.
     """
     current = catalog_files.latest_version(spark, products_table)
     if version is None:
         version = 0 if current is None else current + 1
     base = catalog_files.read_products(spark, products_table, before=version)
-    newest = uploads.agg(F.max("uploaded_at")).first()[0]
-    catalog_files.publish_products(catalog.merge_into(base, uploads), products_table, version, newest)
+    catalog_files.publish_changes(catalog.changed_rows(base, uploads), products_table, version)
     return version
 
 

@@ -6,16 +6,14 @@ fit its type fails the read. Text may hold line breaks, so one task reads a file
 to the root (``upload_file``), the file's arrival time (``uploaded_at``,
 its modification time) and its 1-based row number.
 
-The products table keeps one folder per published version and a version
-log; a version is visible only once logged, so readers never see a
-half-merged catalog. The log also tells the time from which a version holds.
+The products table keeps changes: each merge adds a version with the rows that differ
+from the catalog before it, and the time from which each holds. A version is visible only
+once it is in the version log, so readers never see a half-merged catalog. The catalog of
+any moment is, per product, the latest change before it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,8 +23,9 @@ from shoplane.schemas import CATALOG_FILE, PRODUCTS
 from shoplane.sources.fact_table import write_partitions
 from shoplane.sources.order_files import relative_name
 
-_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("as_of", T.TimestampType())])
-_YEAR_ONE = -62_135_596_800_000_000  # in microseconds
+_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+#: A product's new attributes, the time from which they hold, and the upload that brought them.
+CHANGES = T.StructType([*PRODUCTS.fields, T.StructField("valid_from", T.TimestampType()), T.StructField("upload_file", T.StringType())])
 
 
 def catalog_rows(reader: DataFrameReader | DataStreamReader, root: str, glob: str = "*.csv") -> DataFrame:
@@ -66,63 +65,60 @@ def _log_path(table: str) -> str:
     return f"{table.rstrip('/')}/_versions"
 
 
-def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+def _versions(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
     from shoplane.streaming.common import read_or_empty
 
     log = read_or_empty(spark, _log_path(table), _LOG_SCHEMA)
-    if before is not None:
-        log = log.where(F.col("version") < before)
-    return log.agg(F.max("version").alias("v")).first()["v"]
-
+    return log if before is None else log.where(F.col("version") < before)
 
-def read_products(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """The newest published catalog (optionally the newest before a version)."""
-    v = latest_version(spark, table, before)
-    if v is None:
-        return spark.createDataFrame([], PRODUCTS)
-    return spark.read.schema(PRODUCTS).parquet(f"{table.rstrip('/')}/version={v}")
 
+def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+    return _versions(spark, table, before).agg(F.max("version").alias("v")).first()["v"]
 
-def product_versions(spark: SparkSession, table: str, first: int, last: int) -> DataFrame:
-    """The catalog versions that held at some time from first to last (in microseconds), for as-of joins.
 
-    Columns as in ``operators.catalog.catalog_versions``. Each version holds until the
-    next one; the oldest also serves all times before it.
-    """
+def read_changes(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """All changes of the catalog, with their version (optionally those before a version)."""
     from shoplane.streaming.common import read_or_empty
 
-    log = read_or_empty(spark, _log_path(table), _LOG_SCHEMA)
-    log = log.select("version", F.unix_micros("as_of").alias("at")).orderBy("version").collect()  # a row per version
-    starts = list(accumulate([_YEAR_ONE, *[r["at"] for r in log[1:]]], max))
-    ends = [*starts[1:], None]
-    held = [(r["version"], a, b) for r, a, b in zip(log, starts, ends) if a <= last and (b is None or max(a, first) < b)]
-    times = spark.createDataFrame(held, "version long, a long, b long")
-    rows = spark.createDataFrame([], PRODUCTS).withColumn("version", F.lit(0).cast("long"))
-    if held:
-        schema = T.StructType([*PRODUCTS.fields, T.StructField("version", T.LongType())])
-        folders = [f"{table.rstrip('/')}/version={v}" for v, _, _ in held]
-        rows = spark.read.schema(schema).option("basePath", table).parquet(*folders)
-    return rows.join(F.broadcast(times), "version").select(
+    schema = T.StructType([*CHANGES.fields, T.StructField("version", T.LongType())])
+    rows = read_or_empty(spark, f"{table.rstrip('/')}/changes", schema)
+    return rows.join(F.broadcast(_versions(spark, table, before)), "version", "left_semi")  # a row per version
+
+
+_ORDER = ["version", "valid_from", "upload_file"]
+
+
+def read_products(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The newest published catalog (optionally the newest before a version)."""
+    newest = read_changes(spark, table, before).groupBy("id").agg(F.max_by(F.struct("name", "category", "price"), F.struct(*_ORDER)).alias("v"))
+    return newest.select("id", "v.*")
+
+
+def product_versions(spark: SparkSession, table: str) -> DataFrame:
+    """When each state of each product held, for as-of joins; columns as in ``operators.catalog.catalog_versions``."""
+    return read_changes(spark, table).select(
         F.col("id").alias("v_key"),
-        F.timestamp_micros("a").alias("v_from"),
-        F.timestamp_micros("b").alias("v_to"),
+        F.col("valid_from").alias("v_from"),
+        F.lead("valid_from").over(Window.partitionBy("id").orderBy(*_ORDER)).alias("v_to"),
         F.col("name").alias("product_name"),
         F.col("price").alias("product_price"),
         F.col("category").alias("product_category"),
     )
 
 
-def publish_products(products: DataFrame, table: str, version: int, as_of: dt.datetime | None = None) -> None:
-    """Write one catalog version laid out by category, then log it.
+def publish_changes(changes: DataFrame, table: str, version: int) -> None:
+    """Write the changes of one version laid out by category, then log it.
 
-    The version holds from ``as_of`` on, by default from now. A NULL id makes the
-    write fail before anything is logged.
+    No change holds from before those of earlier versions: what arrives late counts from
+    then on. A NULL id makes the write fail before anything is logged.
     """
-    spark = products.sparkSession
-    guarded = products.withColumn(
-        "id", F.when(F.col("id").isNotNull(), F.col("id")).otherwise(F.raise_error(F.lit("product id is NULL")))
-    )
-    laid_out = guarded.repartitionByRange(F.col("category")).sortWithinPartitions("category", "id")
-    laid_out.write.mode("overwrite").parquet(f"{table.rstrip('/')}/version={version}")
-    log = spark.createDataFrame([(version, as_of or dt.datetime.now())], _LOG_SCHEMA).withColumn("v", F.col("version"))
+    spark = changes.sparkSession
+    newest = read_changes(spark, table, before=version).agg(F.max("valid_from")).first()[0]
+    guarded = changes.withColumns({
+        "id": F.when(F.col("id").isNotNull(), F.col("id")).otherwise(F.raise_error(F.lit("product id is NULL"))),
+        "valid_from": F.greatest("valid_from", F.lit(newest).cast("timestamp")),
+    })
+    laid_out = guarded.select(*CHANGES.fieldNames()).repartitionByRange(F.col("category")).sortWithinPartitions("category", "id")
+    laid_out.write.mode("overwrite").parquet(f"{table.rstrip('/')}/changes/version={version}")
+    log = spark.createDataFrame([(version,)], _LOG_SCHEMA).withColumn("v", F.col("version"))
     write_partitions(log, _log_path(table), ["v"])

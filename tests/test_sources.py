@@ -134,11 +134,10 @@ def test_publishing_a_null_id_fails_and_keeps_the_old_version(spark, tmp):
     from shoplane.sources import catalog_files
 
     table = f"{tmp}/products"
-    good = spark.createDataFrame([(1, "a", "c", 1.0)], "id long, name string, category string, price double")
-    catalog_files.publish_products(good, table, 0)
-    bad = spark.createDataFrame([(None, "b", "c", 2.0)], "id long, name string, category string, price double")
+    change = lambda i, name: spark.createDataFrame([(i, name, "c", 1.0, LANDED, "u.csv")], catalog_files.CHANGES)
+    catalog_files.publish_changes(change(1, "a"), table, 0)
     with pytest.raises(Exception):
-        catalog_files.publish_products(bad, table, 1)
+        catalog_files.publish_changes(change(None, "b"), table, 1)
     assert [tuple(r) for r in catalog_files.read_products(spark, table).collect()] == [(1, "a", "c", 1.0)]
 
 
@@ -206,3 +205,29 @@ def test_quoted_line_breaks_and_short_records(spark, tmp_path):
         ("b.csv", 2, "5", "5", "1", "2024-05-02", None),
         ("c.csv", 1, "6", "5", "1", "2024-05-01", None),
     ]
+
+
+def test_catalog_states_hold_from_their_upload_on(spark, tmp):
+    """Made-up files: an order before the first upload, an upload with only a header, and one that changes one row."""
+    from shoplane.plans import jobs
+    from shoplane.sources import catalog_files, fact_table
+    from shoplane.streaming import catalog_stream
+
+    head, order = "id,name,category,price\n", "id,product_id,quantity,created_date\n"
+    files = {
+        "inbox/a.csv": order + "1,1,1,2024-05-01\n", "catalog/b.csv": head + "1,Mug,K,10\n2,Cup,K,5\n", "catalog/c.csv": head,
+        "catalog/d.csv": head + "1,Mug,K,20\n2,Cup,K,5\n", "inbox/e.csv": order + "2,1,1,2024-05-01\n3,2,1,2024-05-01\n",
+    }
+    for day, (name, text) in enumerate(files.items()):
+        os.makedirs(os.path.dirname(f"{tmp}/{name}"), exist_ok=True)
+        with open(f"{tmp}/{name}", "w") as fh:
+            fh.write(text)
+        _touch(f"{tmp}/{name}", LANDED + dt.timedelta(days=day))
+    for per_batch in (1, 10):
+        products, table = f"{tmp}/products{per_batch}", f"{tmp}/facts{per_batch}"
+        catalog_stream.merge_catalog_stream(spark, f"{tmp}/catalog", products, f"{tmp}/c{per_batch}", max_files_per_trigger=per_batch, fmt="csv")
+        assert catalog_files.read_changes(spark, products).count() == 3
+        jobs.ingest_orders_batch(spark, f"{tmp}/inbox", None, table, products_table=products)
+        got = fact_table.read_facts(spark, table).select("order_id", "total_price").collect()
+        assert sorted(map(tuple, got)) == [(2, 20.0), (3, 5.0)]
+        assert [(r.id, r.reject_reason) for r in fact_table.read_quarantine(spark, table).collect()] == [("1", "unknown_product")]

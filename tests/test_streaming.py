@@ -62,7 +62,7 @@ def test_catalog_stream_equals_batch_merge(spark, tmp):
             raise Crash("stop after writing")
 
     with pytest.raises(Exception):
-        catalog_stream.merge_catalog_stream(spark, inbox, table, f"{tmp}/cp", after_write=crash_once)
+        catalog_stream.merge_catalog_stream(spark, inbox, table, f"{tmp}/cp", max_files_per_trigger=1, after_write=crash_once)
     catalog_stream.merge_catalog_stream(spark, inbox, table, f"{tmp}/cp")
     all_rows = spark.createDataFrame([r for rows in ups for r in rows], CATALOG_UPLOADS)
     got = sorted(map(tuple, catalog_stream.read_catalog(spark, table).collect()), key=str)
