@@ -101,6 +101,37 @@ def sales_baseline(events: DataFrame, start: dt.datetime, end: dt.datetime) -> D
     )
 
 
+def purchase_rates(events: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Mean number of purchases per weekday and hour in [start, end), hours without any included."""
+    bought = (F.col("event_name") == "purchase") & (F.col("event_ts") >= F.lit(start)) & (F.col("event_ts") < F.lit(end))
+    per_hour = events.where(bought).groupBy(utc_hour_start("event_ts").alias("hour_start")).agg(F.count_distinct("event_id").alias("n"))
+    keyed = hours_of(events, start, end).join(per_hour, "hour_start", "left").select(
+        iso_weekday(utc_date("hour_start")).alias("weekday"), utc_hour("hour_start").alias("hour"), F.coalesce("n", F.lit(0)).alias("n")
+    )
+    return keyed.groupBy("weekday", "hour").agg(F.avg("n").alias("expected"))
+
+
+def silent_runs(purchase_hours: DataFrame, rates: DataFrame, start: dt.datetime, end: dt.datetime, limit: float) -> DataFrame:
+    """Series of hours in [start, end) without a purchase, with the purchases expected in them.
+
+    Columns: silent_since, silent_until, raised_at and expected_purchases; the last two tell when
+    the expected number reached ``limit`` and are null if it didn't. The calendar bounds the rows.
+    """
+    hours = hours_of(purchase_hours, start, end).join(F.broadcast(purchase_hours.select("hour_start", F.lit(1).alias("sold")).distinct()), "hour_start", "left")
+    hours = hours.withColumns({"weekday": iso_weekday(utc_date("hour_start")), "hour": utc_hour("hour_start")}).join(F.broadcast(rates), ["weekday", "hour"])
+    run = F.count("sold").over(Window.partitionBy(F.lit(0)).orderBy("hour_start"))
+    so_far = F.sum("expected").over(Window.partitionBy("run").orderBy("hour_start"))
+    silent = hours.withColumn("run", run).where("sold IS NULL").withColumn("so_far", so_far)
+    hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
+    reached = F.col("so_far") >= limit - 1e-9
+    return silent.groupBy("run").agg(
+        F.min("hour_start").alias("silent_since"),
+        F.max(hour_end).alias("silent_until"),
+        F.min(F.when(reached, hour_end)).alias("raised_at"),
+        F.min(F.when(reached, F.col("so_far"))).alias("expected_purchases"),
+    ).drop("run")
+
+
 def abandoned_carts(events: DataFrame) -> DataFrame:
     """Products that users put in the cart and did not buy since.
 

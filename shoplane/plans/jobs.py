@@ -51,10 +51,13 @@ def load_order_lines(
     table: str,
     with_category: bool = False,
     products_table: str | None = None,
+    standing_fixes: tuple[DataFrame, DataFrame] | None = None,
 ) -> str | None:
     """Load raw order lines (the raw-orders layout) into the fact table.
 
-    Names and prices come from the catalog uploads, or from a products table. Files already in the ledger are skipped; the new files form one load.
+    Names and prices come from the catalog uploads, or from a products table. Files already
+    in the ledger are skipped; the new files form one load. ``standing_fixes`` are price
+    repairs (requests and currency rates) that also hold for rows that load after them.
     Returns the load id, or None when there was nothing new.
     """
     new = _unseen(spark, raw, table)
@@ -67,7 +70,11 @@ def load_order_lines(
             return None
         accepted = ingest.accepted_lines(classified)
         cols = FACT_COLUMNS + (["category"] if with_category else [])
-        fact_table.write_facts(accepted.select(*cols).withColumn("load_id", F.lit(load_id)), table)
+        facts = accepted.select(*cols)
+        if standing_fixes:
+            record = {f.name: F.lit(None).cast(f.dataType) for f in fact_table.REPAIR_FIELDS}
+            facts = repairs.apply_price_fixes(facts.withColumns(record), *standing_fixes)
+        fact_table.write_facts(facts.withColumn("load_id", F.lit(load_id)), table)
         fact_table.write_partitions(
             ingest.quarantine(classified).withColumn("load_id", F.lit(load_id)),
             f"{table}/{fact_table.QUARANTINE}",

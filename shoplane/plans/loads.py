@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from shoplane.functions.money import line_revenue, money_sum
 from shoplane.operators import repairs
-from shoplane.plans import jobs, reports
+from shoplane.plans import jobs, product_totals, reports
 from shoplane.session import scratch_path
 from shoplane.sources import catalog_files, exports, fact_table, tables
 
@@ -108,6 +108,27 @@ def audit_price_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_audit(spark, _fixed_table(spark, tables_dir))
 
 
+def maintain_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals per product, refreshed after each load and each price repair.
+
+    Before each repair, the files that landed until then are loaded. Repairs made so far
+    also hold for files that load later.
+    """
+    table, totals = scratch_path(spark, "order-facts"), scratch_path(spark, "product-totals")
+    raw, uploads = tables.raw_orders(spark, tables_dir), tables.catalog_uploads(spark, tables_dir)
+    fixes, fx = tables.price_fixes(spark, tables_dir), tables.fx_rates(spark, tables_dir)
+    moments = [r[0] for r in fixes.select("requested_at").distinct().sort("requested_at").collect()]  # one per request
+    for moment in [*moments, None]:
+        landed = raw if moment is None else raw.where(F.col("landed_at") <= F.lit(moment))
+        made = fixes if moment is None else fixes.where(F.col("requested_at") < F.lit(moment))
+        jobs.load_order_lines(spark, landed, uploads, table, standing_fixes=(made, fx))
+        product_totals.refresh_product_totals(spark, table, totals)
+        if moment is not None:
+            jobs.apply_price_fixes_job(spark, table, fixes.where(F.col("requested_at") <= F.lit(moment)), fx)
+            product_totals.refresh_product_totals(spark, table, totals)
+    return product_totals.read_product_totals(spark, totals)
+
+
 FIRST_REVERTED = "2025-01-01"
 
 

@@ -72,7 +72,14 @@ REVERT_PRICE_FIXES_SQL = APPLY_PRICE_FIXES_SQL.replace(
     "FROM price_fixes", "FROM (SELECT * FROM price_fixes WHERE requested_at < TIMESTAMPTZ '2025-01-01 00:00:00+00')"
 )
 
+MAINTAIN_PRODUCT_TOTALS_SQL = f"""
+SELECT product_id, date_trunc('month', order_created_date)::DATE AS month, count(DISTINCT order_id)::BIGINT AS n_orders,
+       sum(quantity)::BIGINT AS total_quantity, sum(quantity * total_price)::DOUBLE AS total_revenue
+FROM ({APPLY_PRICE_FIXES_SQL}) GROUP BY ALL
+"""
+
 __all__ = [
+    "MAINTAIN_PRODUCT_TOTALS_SQL",
     "REVERT_PRICE_FIXES_SQL",
     "RECOVER_UNKNOWN_PRODUCT_ORDERS_SQL",
     "CATEGORY_SALES_AT_PURCHASE_SQL",

@@ -64,6 +64,7 @@ JOB_PAIRS = {
     "enrich_with_category": (loads.enrich_with_category, loads_sql.ENRICH_WITH_CATEGORY_SQL),
     "apply_price_fixes_job": (loads.apply_price_fixes, loads_sql.APPLY_PRICE_FIXES_SQL),
     "audit_price_fixes_job": (loads.audit_price_fixes, loads_sql.AUDIT_PRICE_FIXES_SQL),
+    "maintain_product_totals": (loads.maintain_product_totals, loads_sql.MAINTAIN_PRODUCT_TOTALS_SQL),
     "revert_price_fixes": (loads.revert_price_fixes, loads_sql.REVERT_PRICE_FIXES_SQL),
     "convert_price_by_id_job": (loads.convert_price_by_id, loads_sql.CONVERT_PRICE_BY_ID_SQL),
     "convert_price_by_rate_table_job": (loads.convert_price_by_rate_table, loads_sql.CONVERT_PRICE_BY_RATE_TABLE_SQL),

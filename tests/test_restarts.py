@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplane.operators import repairs
-from shoplane.plans import jobs
+from shoplane.plans import jobs, product_totals
 from shoplane.schemas import CATALOG_UPLOADS, FX_RATES, PRICE_FIXES
 from shoplane.sources import exports, fact_table, order_files
 from shoplane.streaming import catalog_stream, orders_stream
@@ -234,3 +234,13 @@ def test_compaction_keeps_rows_and_then_rests(spark, tmp, rows_per_file):
     assert sorted(map(str, fact_table.read_facts(spark, table).collect())) == before
     assert all(r.n_files <= -(-r.n_rows // rows_per_file) for r in fact_table.month_files(spark, table).collect())
     assert jobs.compact_fact_table(spark, table, rows_per_file) is None
+
+
+def test_totals_follow_loads_and_repairs(spark, two_months, tmp):
+    refresh = lambda: product_totals.refresh_product_totals(spark, two_months, f"{tmp}/totals")
+    totals = lambda: sorted((str(r.month), r.n_orders, r.total_revenue) for r in product_totals.read_product_totals(spark, f"{tmp}/totals").collect())
+    assert refresh() == 3 and refresh() == 0
+    assert totals() == [("2024-01-01", 1, 20.0), ("2024-02-01", 1, 10.0), ("None", 1, 10.0)]
+    jobs.convert_table_by_date(spark, two_months, [dt.date(2024, 1, 1)], 0.5, "fix")
+    assert refresh() == 1 and refresh() == 0
+    assert totals()[0] == ("2024-01-01", 1, 15.0)

@@ -137,3 +137,35 @@ def test_sales_alert_comes_once_after_its_window_closes(spark, tmp):
         )
         seen.append([(r.revenue, r.direction) for r in web_stream.read_alerts(spark, f"{tmp}/work").collect()])
     assert seen == [[], [(150.0, "above")], [(150.0, "above")]]
+
+
+def test_outages_are_raised_once_and_late_purchases_count(spark, tmp):
+    """Made-up site: a page view each hour, purchases but for two gaps; a late purchase breaks the second gap."""
+    from shoplane.schemas import WEB_EVENTS
+    from shoplane.streaming import web_stream
+
+    start = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    hour = lambda h: start + dt.timedelta(hours=h)
+    gaps = [*range(50, 75), *range(120, 135)]
+    events = [(h, "page_view", h) for h in range(400)] + [(h, "purchase", h) for h in range(200) if h not in gaps] + [(127, "purchase", 200)]
+    rows = [(i, 1, "s", name, hour(h).replace(tzinfo=None), hour(at).replace(tzinfo=None), None, None, None) for i, (h, name, at) in enumerate(events)]
+    for day in range(17):
+        part = [r for r in rows if hour(24 * day).replace(tzinfo=None) <= r[5] < hour(24 * day + 24).replace(tzinfo=None)]
+        _drop_file(spark, spark.createDataFrame(part, WEB_EVENTS), f"{tmp}/inbox", f"d{day:02d}.parquet", hour(24 * day + 24))
+    rates = spark.range(168).selectExpr("cast(id div 24 + 1 as int) AS weekday", "cast(id % 24 as int) AS hour", "0.5D AS expected")
+
+    def crash(batch_id):
+        if batch_id == crash.at:
+            raise Crash("stop after writing")
+
+    run = lambda: web_stream.outage_alerts_stream(
+        spark, f"{tmp}/inbox", rates, f"{tmp}/work", f"{tmp}/cp", start, hour(10_000), after_write=crash, max_files_per_trigger=1
+    )
+    for crash.at in (4, 9):
+        with pytest.raises(Exception):
+            run()
+    crash.at = None
+    run()
+    got = [(r.silent_since, r.raised_at, r.expected_purchases) for r in web_stream.read_outages(spark, f"{tmp}/work").collect()]
+    # The last purchase is in hour 199. Hours count 5 days later, and the events end with hour 399.
+    assert sorted(got) == [(hour(a).replace(tzinfo=None), hour(a + 10).replace(tzinfo=None), 5.0) for a in (50, 200)]
