@@ -5,7 +5,8 @@
 at any length the mix is close to its weights. The r-th slot of a source takes the
 r-th of its equal blocks of words. A source's documents lie end to end in a shuffled
 order, and blocks are cut from that; a source taken more than once starts again from
-its beginning.
+its beginning. The slots are the order in which to train: any beginning of the mix has
+its sources near their weights.
 
 The order comes from hashes, so reruns agree. Null and empty texts have no words and
 are never taken. Repeated rows are separate documents. A null source is a source of
@@ -130,26 +131,37 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     near = F.sequence(F.greatest(F.lit(0), F.floor(F.col("low") / per_block) - 1), F.least(F.col("blocks") - 1, F.floor(F.col("high") / per_block) + 1))
     cut = passes.withColumn("rank", F.explode(near))
     cut = cut.withColumns({"a": F.greatest("low", F.floor(F.col("rank") * per_block)), "b": F.least("high", F.when(F.col("rank") == F.col("blocks") - 1, F.col("takes")).otherwise(F.floor((F.col("rank") + 1) * per_block)))})
-    cut = cut.where("a < b").select("number", "start", "rank", (F.col("a") - F.col("low")).alias("from_word"), (F.col("b") - F.col("low")).alias("to_word"))
-    pieces = cut.join(slots, ["number", "rank"], "left").select(F.coalesce("slot", F.lit(0)).alias("slot"), "number", "start", "from_word", "to_word")
+    cut = cut.where("a < b").select("number", "start", "rank", "pass", (F.col("a") - F.col("low")).alias("from_word"), (F.col("b") - F.col("low")).alias("to_word"))
+    pieces = cut.join(slots, ["number", "rank"], "left").select(F.coalesce("slot", F.lit(0)).alias("slot"), "number", "start", "pass", "from_word", "to_word")
     return laid, pieces
 
 
 def taken_words(laid: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Adds taken: the words that the mix takes of each document, repeats counted."""
-    sums = pieces.groupBy("number", "start").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
-    return laid.join(sums, ["number", "start"], "left").withColumn("taken", F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(F.lit(0)).cast("long"))
+    """Adds taken, the words that the mix takes of each document, repeats counted; and turns, the first slot of each repeat."""
+    each = pieces.groupBy("number", "start", "pass").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("words"), F.min("slot").alias("slot"))
+    sums = each.groupBy("number", "start").agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list("slot")).alias("turns"))
+    some = F.col("size") > 0  # documents without words share their start with others
+    joined = laid.join(sums, ["number", "start"], "left")
+    return joined.withColumns({
+        "taken": F.when(some, F.coalesce("taken", F.lit(0))).otherwise(F.lit(0)).cast("long"),
+        "turns": F.when(some & F.col("turns").isNotNull(), F.col("turns")).otherwise(F.array().cast("array<long>")),
+    })
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents as often as the mix takes them, to the nearest whole copy; all columns are kept."""
+    """The documents as often as the mix takes them, to the nearest whole copy, in the order of the schedule.
+
+    All columns are kept.
+    """
     laid, pieces = mix(docs)
-    copies = taken_words(laid, pieces).where("size > 0").groupBy("draw").agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
+    copies = F.round(F.avg(F.col("taken") / F.col("size"))).cast("int")
+    turns = taken_words(laid, pieces).where("size > 0").groupBy("draw").agg(copies.alias("copies"), F.max("turns").alias("turns"))
+    turns = turns.where("copies > 0").select(F.col("draw").alias("_draw"), F.explode(F.slice("turns", F.lit(1), F.col("copies"))).alias("_turn"))
     keyed = docs.withColumn("_draw", F.xxhash64("doc_id", "text"))
-    return keyed.join(copies.where("_copies > 0").withColumnRenamed("draw", "_draw"), "_draw").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    return keyed.join(turns, "_draw").sort("_turn", "_draw").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document the mix takes."""
+    """How many words of every document the mix takes, and at which slots of the schedule it begins to."""
     mixed = taken_words(*mix(spark.read.parquet(f"{tables_dir}/documents.parquet")))
-    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "turns")

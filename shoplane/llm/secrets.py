@@ -2,8 +2,10 @@
 
 Three patterns give the base findings of each text: values assigned to names like
 ``password`` (kind assign), access key ids (access) and long hexadecimal strings (hex).
-Beside them, any token of 20 characters or more that mixes letters and digits is a
-*candidate*, unless it overlaps a base finding.
+Beside them, any token of 20 characters or more that looks random is a *candidate*,
+unless it overlaps a base finding or lies in a web address. Random means a run of 16 or
+more letters and digits that often changes between small letters, capitals and digits;
+paths, UUIDs, dates and words joined by dashes don't.
 
 Candidates are judged over the whole corpus: their hashes are counted by distinct
 owner (the source) and by distinct repository (the document). A token of at most
@@ -14,14 +16,15 @@ are marked ``copied`` where more owners have their value. Both counts stand besi
 finding: they tell who has to replace a credential, and in how many places.
 
 Null and empty texts have no findings. Repeated rows of an id are one repository. A
-null owner is an owner of its own, and a null id a repository. Other columns are
-ignored, except by ``redact``, which keeps them.
+null owner is an owner of its own, and a null id a repository. Other columns are kept,
+except that ``scan`` replaces a column findings.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +39,9 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+ADDRESS = re.compile(r"\b[A-Za-z][A-Za-z0-9+.-]{1,15}://\S+|\bwww\.\S+")
+#: Letters and digits in a row, and changes of their kind for each, that a random token has at least.
+RUN, CHANGES = 16, 0.25
 OWNERS = 2
 KINDS = ["assign", "access", "hex", "owned"]
 
@@ -44,6 +50,13 @@ _FINDING = StructType(
 )
 
 
+def looks_random(token: str) -> bool:
+    run = max(re.split("[^A-Za-z0-9]", token), key=len)
+    kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" for c in run]
+    changes = sum(a != b for a, b in pairwise(kinds))
+    return len(run) >= RUN and "d" in kinds and len(set(kinds)) > 1 and changes >= CHANGES * len(run)
+
+
 def findings(text: str | None) -> list[tuple[int, int, int, str]]:
     """start, kind (its place in KINDS), end and value of each finding and candidate.
 
@@ -56,14 +69,15 @@ def findings(text: str | None) -> list[tuple[int, int, int, str]]:
         found += [(m.start(), 0, m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
-    base, at = sorted((a, b) for a, _, b, _ in found), 0
+    taken, at = [(a, b) for a, _, b, _ in found], 0
+    if "://" in text or "www." in text:
+        taken += [m.span() for m in ADDRESS.finditer(text)]
+    taken.sort()
+    until = list(accumulate((b for _, b in taken), max))  # spans may lie in each other
     for m in TOKEN.finditer(text):
-        digits = sum(map(str.isdigit, m[0]))
-        if digits < 2 or not any(map(str.isalpha, m[0])):
-            continue
-        while at < len(base) and base[at][1] <= m.start():
+        while at < len(taken) and until[at] <= m.start():
             at += 1
-        if at == len(base) or base[at][0] >= m.end():
+        if (at == len(taken) or taken[at][0] >= m.end()) and looks_random(m[0]):
             found.append((m.start(), 3, m.end(), m[0]))
     return sorted(found)
 
@@ -74,19 +88,27 @@ def _findings(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield batch.map(findings)
 
 
-def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
+def _found(docs: DataFrame, id_col: str, text_col: str, owner_col: str) -> DataFrame:
+    """One row per finding and candidate, with the id, owner and key of its document."""
+    row = F.xxhash64(id_col, owner_col, text_col)
+    found = docs.select(F.col(id_col).alias("id"), F.col(owner_col).alias("owner"), row.alias("row_key"), _findings(text_col).alias("found"))
+    found = saved(found.where(F.size("found") > 0).distinct(), "secret-findings")
+    return found.select("id", "owner", "row_key", F.explode("found").alias("f")).select("id", "owner", "row_key", "f.*", F.xxhash64("f.value").alias("hash"))
+
+
+def scan(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", corpus: DataFrame | None = None
+) -> DataFrame:
     """All rows of docs with a column findings: start, rank, stop, value, owners, repositories and copied for each.
 
-    A column findings that docs has already is replaced.
+    corpus: more documents in which to look for owners, such as the copies that docs lacks by now.
     """
     docs = docs.drop("findings")
-    row = F.xxhash64(id_col, owner_col, text_col)
-    found = docs.select(F.col(id_col).alias("id"), F.col(owner_col).alias("owner"), row.alias("row_key"), _findings(text_col).alias("found"))
-    found = saved(found.where(F.size("found") > 0).distinct(), "secret-findings")
-    each = found.select("id", "owner", "row_key", F.explode("found").alias("f")).select("id", "owner", "row_key", "f.*", F.xxhash64("f.value").alias("hash"))
+    each = _found(docs, id_col, text_col, owner_col)
+    everywhere = each if corpus is None else each.union(_found(corpus, id_col, text_col, owner_col))
     # Distinct owners and repositories in two steps, so that a token that everyone has is counted in many tasks.
     holders = [
-        each.groupBy("hash", who).agg(F.lit(1).alias("n")).groupBy("hash").agg(F.count("*").alias(name))
+        everywhere.groupBy("hash", who).agg(F.lit(1).alias("n")).groupBy("hash").agg(F.count("*").alias(name))
         for who, name in (("owner", "owners"), ("id", "repositories"))
     ]
     holders = saved(holders[0].join(holders[1], "hash"), "secret-holders")
@@ -94,7 +116,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_
     kept = judged.where("rank < 3 or not copied").groupBy("row_key").agg(
         F.array_sort(F.collect_set(F.struct("start", "rank", "stop", "value", "owners", "repositories", "copied"))).alias("findings")
     )
-    keyed = docs.withColumn("_row_key", row)
+    keyed = docs.withColumn("_row_key", F.xxhash64(id_col, owner_col, text_col))
     none = F.array().cast("array<struct<start:int,rank:int,stop:int,value:string,owners:bigint,repositories:bigint,copied:boolean>>")
     return keyed.join(kept.withColumnRenamed("row_key", "_row_key"), "_row_key", "left").drop("_row_key").withColumn("findings", F.coalesce("findings", none))
 
@@ -110,12 +132,16 @@ def listed(findings: Column) -> Column:
     )
 
 
-def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
+def redact(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", corpus: DataFrame | None = None
+) -> DataFrame:
     """The same rows, with every finding in the text replaced by its kind in brackets.
 
     Base findings are taken out whoever else has them: a copied password is a password still.
     """
-    return scan(docs, id_col, text_col, owner_col).withColumn(text_col, _mask(text_col, "findings")).drop("findings")
+    whole = docs.select(F.struct("*").alias("_document"), *{id_col, text_col, owner_col})
+    masked = scan(whole, id_col, text_col, owner_col, corpus).withColumn("_document", F.col("_document").withField(f"`{text_col}`", _mask(text_col, "findings")))
+    return masked.select("_document.*")
 
 
 @F.pandas_udf(StringType())

@@ -262,3 +262,54 @@ def test_short_texts_have_sketches_of_their_own():
 )
 def test_no_documents(spark, job):
     assert job(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
+
+
+def test_addresses_and_names_are_no_secrets():
+    """Made-up texts, the last three with a made-up credential."""
+    plain = ["see example.org/blog/2024/01/15/how-to-bake-bread", "id 123e4567-e89b-12d3-a456-426614174000", "photo_20240115_holiday_in_norway_2",
+             "https://v.example/watch/a8Kd93jfLq02Zm47XcVb", "internationalization2024conference", "call +49-170-1234567890123456789"]
+    assert [secrets.findings(t) for t in plain] == [[]] * len(plain)
+    token = "x9Kd93jfLq02Zm47XcVbT1"
+    for text in (f"use {token}", f"https://a.example {token}", f"a/{token}"):
+        assert [text[a:b].endswith(token) for a, kind, b, _ in secrets.findings(text)] == [True]
+
+
+def test_owners_are_counted_in_the_whole_corpus(spark):
+    token = "x9Kd93jfLq02Zm47XcVbT1"  # made up
+    corpus = spark.createDataFrame([(i, f"use {token}", f"s{i}", "kept") for i in range(3)], "doc_id long, text string, source string, findings string")
+    left = corpus.where("doc_id = 0")
+    assert [tuple(r) for r in secrets.redact(left).collect()] == [(0, "use [owned]", "s0", "kept")]
+    assert [tuple(r) for r in secrets.redact(left, corpus=corpus).collect()] == [(0, f"use {token}", "s0", "kept")]
+
+
+def test_every_beginning_of_the_mix_is_near_its_weights(spark):
+    sizes = {"a": 400, "b": 300, "c": 300}
+    docs = spark.createDataFrame([(i * 10 + ord(s), "w " * 500, s) for s, n in sizes.items() for i in range(n)], "doc_id long, text string, source string")
+    laid, pieces = mixing.mix(docs)
+    names = {r.number: r.source for r in laid.select("number", "source").distinct().collect()}
+    slots = sorted((r.slot, names[r.number]) for r in pieces.select("slot", "number").distinct().collect())
+    goal = mixing.source_targets({s: n * 500 for s, n in sizes.items()})
+    for end in range(20, len(slots), 7):
+        for source, words in goal.items():
+            share = sum(s == source for _, s in slots[:end]) / end
+            assert abs(share - words / sum(goal.values())) < 4 / end
+    order = [r.source for r in mixing.mixed_documents(docs).collect()]
+    for end in range(100, len(order), 50):
+        assert all(abs(order[:end].count(s) / end - order.count(s) / len(order)) < 8 / end + 0.02 for s in sizes)
+
+
+def test_pipeline_keeps_columns_and_ordinary_texts(spark, tmp):
+    """Made-up documents with columns that the operators use as well."""
+    words = "the quick brown fox jumps over a lazy dog while seven wizards mix potions in old towers near the river".split()
+    draw = np.random.default_rng(7)
+    texts = [" ".join(draw.choice(words, 60)) + f" see example.org/blog/2024/01/15/how-to-bake-bread-{i}" for i in range(40)]
+    rows = [(i, t, "en" if i % 2 else None, "one", len(t or ""), 0.5, "x", "y") for i, t in enumerate([*texts, texts[0], "123 456", None])]
+    columns = "doc_id long, text string, lang string, source string, n_chars long, score double, lang_pred string, findings string"
+    docs = spark.createDataFrame(rows, columns)
+    docs.write.parquet(f"{tmp}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, tmp)
+        assert docs.columns == [c.split()[0] for c in columns.split(", ")], name
+    got = docs.distinct().collect()
+    assert {r.text for r in got} == set(texts) and {r.lang for r in got} == {"en"} and {(r.score, r.lang_pred, r.findings) for r in got} == {(0.5, "x", "y")}
+    assert corpus_pipeline.run(spark, tmp).select("doc_id").distinct().count() == 40
