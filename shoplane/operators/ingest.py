@@ -228,15 +228,17 @@ def with_order_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn("order_month", month_start("order_created_date"))
 
 
-def recovered_lines(rejected: DataFrame, uploads: DataFrame) -> DataFrame:
+def recovered_lines(rejected: DataFrame, versions: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Lines rejected for an unknown product that the catalog has listed since.
 
+    versions: the catalog's states, as ``catalog.catalog_versions`` gives them.
+
     Columns: src_file, line_no, recovered_at (when the first upload with the product
     came), the fact columns and the category, with name and price of that moment.
     Lines with an invalid order id or date stay out.
     """
     first = (
-        catalog_versions(uploads)
+        versions
         .where("v_to IS NULL OR v_to > v_from")
         .groupBy(F.col("v_key").alias("listed_id"))
         .agg(F.min_by(F.struct("v_from", "product_name", "product_price", "product_category"), "v_from").alias("first"))
@@ -253,7 +255,7 @@ def recovered_lines(rejected: DataFrame, uploads: DataFrame) -> DataFrame:
         (order_date_is_blank("created_date") | parse_order_date("created_date").isNotNull()).alias("_date_ok"),
     )
     found = lookup_join(
-        lines.where("_id_ok AND _date_ok"), first, "product_id", "listed_id", LINE_KEY, "inner", broadcast=catalog_fits_broadcast(uploads)
+        lines.where("_id_ok AND _date_ok"), first, "product_id", "listed_id", LINE_KEY, "inner", broadcast=broadcast
     )
     return found.where("v_from > landed_at").select(
         *LINE_KEY,

@@ -20,6 +20,13 @@ from shoplane.session import saved
 from shoplane.sources import catalog_files, fact_table, order_files
 
 CATEGORY_FIELD = [T.StructField("category", T.StringType())]
+#: The order line behind a fact row, when it loaded, and whether it had to wait for its product.
+LINE_FIELDS = [
+    T.StructField("src_file", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("waited", T.BooleanType()),
+]
 
 
 def _files_id(files: DataFrame, prefix: str) -> str | None:
@@ -52,12 +59,14 @@ def load_order_lines(
     with_category: bool = False,
     products_table: str | None = None,
     standing_fixes: tuple[DataFrame, DataFrame] | None = None,
+    with_lines: bool = False,
 ) -> str | None:
     """Load raw order lines (the raw-orders layout) into the fact table.
 
     Names and prices come from the catalog uploads, or from a products table. Files already
     in the ledger are skipped; the new files form one load. ``standing_fixes`` are price
     repairs (requests and currency rates) that also hold for rows that load after them.
+    ``with_lines`` stores where each row comes from, and when it loaded (``LINE_FIELDS``).
     Returns the load id, or None when there was nothing new.
     """
     new = _unseen(spark, raw, table)
@@ -69,7 +78,8 @@ def load_order_lines(
         if load_id is None:
             return None
         accepted = ingest.accepted_lines(classified)
-        cols = FACT_COLUMNS + (["category"] if with_category else [])
+        cols = FACT_COLUMNS + (["category"] if with_category else []) + ([f.name for f in LINE_FIELDS] if with_lines else [])
+        accepted = accepted.withColumns({"loaded_at": F.col("landed_at"), "waited": F.lit(False)})
         facts = accepted.select(*cols)
         if standing_fixes:
             record = {f.name: F.lit(None).cast(f.dataType) for f in fact_table.REPAIR_FIELDS}
@@ -91,22 +101,30 @@ def load_order_lines(
     return load_id
 
 
-def recover_unknown_products(spark: SparkSession, table: str, uploads: DataFrame) -> str | None:
+def recover_unknown_products(
+    spark: SparkSession, table: str, uploads: DataFrame | None, products_table: str | None = None
+) -> str | None:
     """Load quarantined lines whose product the catalog has listed since.
 
-    The lines join the fact table and leave the quarantine in one step, when the load
-    is committed, so a stop before that changes nothing and a rerun takes no line twice.
+    The catalog's states come from its uploads, or from a products table. The lines join the
+    fact table and leave the quarantine in one step, when the load is committed, so a stop
+    before that changes nothing and a rerun takes no line twice.
     Returns the load id, or None when there was nothing to recover.
     """
     waiting = fact_table.read_quarantine(spark, table)
-    rows = ingest.recovered_lines(waiting, uploads).persist(StorageLevel.MEMORY_AND_DISK)
+    if products_table:
+        rows = ingest.recovered_lines(waiting, catalog_files.product_versions(spark, products_table))
+    else:
+        rows = ingest.recovered_lines(waiting, catalog.catalog_versions(uploads), catalog.catalog_fits_broadcast(uploads))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         load_id = _files_id(rows.select(F.concat_ws(":", "src_file", "line_no").alias("src_file")), "U")
         if load_id is None:
             return None
         rows = rows.withColumn("load_id", F.lit(load_id))
         extras = [f.name for f in fact_table.stored_extras(spark, table)]
-        fact_table.write_facts(rows.select(*FACT_COLUMNS, *extras, "load_id"), table)
+        late = rows.withColumns({"loaded_at": F.col("recovered_at"), "waited": F.lit(True)})
+        fact_table.write_facts(late.select(*FACT_COLUMNS, *extras, "load_id"), table)
         fact_table.write_partitions(rows, f"{table}/{fact_table.RECOVERED}", ["load_id"])
         fact_table.commit_load(rows.select("src_file", "load_id").distinct(), table)
     finally:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplane.functions.money import MONEY_DECIMAL, line_revenue
 from shoplane.functions.time import month_start, utc_date
-from shoplane.operators import catalog, ingest, kpis, logistics, repairs, reports, web
+from shoplane.operators import baskets, catalog, ingest, kpis, logistics, repairs, reports, web
 from shoplane.operators.joins import lookup_join
 from shoplane.plans.sales import facts
 from shoplane.sources import tables
@@ -38,6 +38,10 @@ def category_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.category_performance(with_cat)
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.products_bought_together(facts(spark, tables_dir))
+
+
 def category_monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = facts(spark, tables_dir).where(F.col("order_created_date").isNotNull())
     per = f.groupBy("product_id", month_start("order_created_date").alias("month")).agg(

@@ -362,3 +362,15 @@ FROM rows r LEFT JOIN (SELECT * FROM audit WHERE from_last = 1) a ON r.rid = a.r
 LEFT JOIN final_catalog c ON r.product_id = c.id GROUP BY 1, 2
 """
 )
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = with_facts(
+    """,
+held AS (SELECT DISTINCT order_id, product_id FROM facts WHERE order_id IS NOT NULL),
+counts AS (SELECT product_id, count(*) AS n FROM held GROUP BY 1)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*)::BIGINT AS n_together, any_value(ca.n) AS n_orders_a,
+       any_value(cb.n) AS n_orders_b, count(*) * (SELECT count(DISTINCT order_id) FROM held) / (any_value(ca.n)::DOUBLE * any_value(cb.n)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN counts ca ON ca.product_id = a.product_id JOIN counts cb ON cb.product_id = b.product_id
+GROUP BY ALL
+"""
+)

@@ -32,6 +32,7 @@ PAIRS = {
     "revenue_per_product": (sales.revenue_per_product, sales_sql.REVENUE_PER_PRODUCT_SQL),
     "units_per_category": (sales.units_per_category, sales_sql.UNITS_PER_CATEGORY_SQL),
     "category_performance": (reports.category_performance, reports_sql.CATEGORY_PERFORMANCE_SQL),
+    "products_bought_together": (reports.products_bought_together, reports_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "category_monthly_growth": (reports.category_monthly_growth, reports_sql.CATEGORY_MONTHLY_GROWTH_SQL),
     "daily_averages": (reports.daily_averages, reports_sql.DAILY_AVERAGES_SQL),
     "daily_sales_totals": (reports.daily_sales_totals, reports_sql.DAILY_SALES_TOTALS_SQL),
