@@ -86,3 +86,19 @@ def test_dense_index_is_consecutive(spark):
     idx = recommend.dense_index(keys, "k", "i").toPandas()
     assert sorted(idx["i"]) == list(range(len(idx)))
     assert idx["k"].is_unique
+
+
+def test_demand_follows_pace_season_and_growth(spark):
+    """Made-up lines: product 1 sells twice as much as 2; the last quarter is strong, and the shop grows by half."""
+    from shoplane.models import demand
+
+    per_month = {2024: [20] * 9 + [60] * 3, 2025: [30] * 9 + [90] * 3}
+    rows = [
+        (p, dt.date(y, m + 1, 1 + i % 28), dt.datetime(y, m + 1, 1 + i % 28))
+        for y, months in per_month.items() for m, n in enumerate(months) for p in (1, 2) for i in range(n * (3 - p))
+    ]
+    rows += [(3, dt.date(2025, 11, 1), dt.datetime(2025, 11, 1)), (4, None, dt.datetime(2025, 1, 1))]
+    lines = spark.createDataFrame(rows, "product_id long, order_created_date date, landed_at timestamp")
+    got = {r[0]: r[1:] for r in demand.forecast_demand(lines, dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)).collect()}
+    assert set(got) == {1, 2, 4} and got[4] == (0.0, 0)
+    assert got[1] == (pytest.approx(540, rel=0.02), 540) and got[2] == (pytest.approx(270, rel=0.02), 270)
