@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplane.operators import catalog, ingest
+from shoplane.plans import jobs
 from shoplane.schemas import CATALOG_UPLOADS, RAW_ORDER_LINES, STAGED_CHUNK, WEB_EVENTS
 from shoplane.sources import exports, fact_table
 from shoplane.streaming import catalog_stream, orders_stream, web_stream
@@ -141,9 +142,6 @@ def test_sales_alert_comes_once_after_its_window_closes(spark, tmp):
 
 def test_outages_are_raised_once_and_late_purchases_count(spark, tmp):
     """Made-up site: a page view each hour, purchases but for two gaps; a late purchase breaks the second gap."""
-    from shoplane.schemas import WEB_EVENTS
-    from shoplane.streaming import web_stream
-
     start = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
     hour = lambda h: start + dt.timedelta(hours=h)
     gaps = [*range(50, 75), *range(120, 135)]
@@ -169,3 +167,28 @@ def test_outages_are_raised_once_and_late_purchases_count(spark, tmp):
     got = [(r.silent_since, r.raised_at, r.expected_purchases) for r in web_stream.read_outages(spark, f"{tmp}/work").collect()]
     # The last purchase is in hour 199. Hours count 5 days later, and the events end with hour 399.
     assert sorted(got) == [(hour(a).replace(tzinfo=None), hour(a + 10).replace(tzinfo=None), 5.0) for a in (50, 200)]
+
+
+def test_lines_wait_for_their_product(spark, tmp):
+    """Made-up feed: product 2 is listed two days after it was ordered, product 9 never."""
+    day = lambda n: dt.datetime(2024, 6, n, tzinfo=dt.timezone.utc)
+    upload = lambda n, i: spark.createDataFrame([(f"u{n}", day(n).replace(tzinfo=None), 1, i, f"P{i}", "Home", 10.0 * i)], CATALOG_UPLOADS)
+    products, table = f"{tmp}/products", f"{tmp}/facts"
+    recover = lambda _: orders_stream.recover_waiting_orders(spark, table, products)
+    merge = lambda: catalog_stream.merge_catalog_stream(spark, f"{tmp}/catalog", products, f"{tmp}/c1", after_write=recover)
+    feed = lambda: orders_stream.feed_orders_stream(spark, f"{tmp}/inbox", products, table, f"{tmp}/c2", fmt="lines")
+
+    _drop_file(spark, upload(1, 1), f"{tmp}/catalog", "u1.parquet", day(1))
+    merge()
+    rows = [("a.csv", i + 1, day(2).replace(tzinfo=None), str(i), p, "1", "2024-06-02", None) for i, p in enumerate(("1", "2", "9"))]
+    for name in ("a.parquet", "again.parquet"):
+        _drop_file(spark, spark.createDataFrame(rows, RAW_ORDER_LINES), f"{tmp}/inbox", name, day(2))
+        feed()
+    assert fact_table.read_facts(spark, table).count() == 1
+    _drop_file(spark, upload(4, 2), f"{tmp}/catalog", "u4.parquet", day(4))
+    for _ in range(2):
+        merge()
+        feed()
+    got = fact_table.read_facts(spark, table, extra=jobs.LINE_FIELDS).select("line_no", "loaded_at", "waited", "total_price").collect()
+    assert sorted(map(tuple, got)) == [(1, day(2).replace(tzinfo=None), False, 10.0), (2, day(4).replace(tzinfo=None), True, 20.0)]
+    assert [r.product_id for r in fact_table.read_quarantine(spark, table).collect()] == ["9"]
