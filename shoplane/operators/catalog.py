@@ -237,6 +237,24 @@ def changed_rows(target: DataFrame, uploads: DataFrame) -> DataFrame:
     return changed.select("id", *ATTRS, F.col("uploaded_at").alias("valid_from"), "upload_file")
 
 
+def states_before(uploads: DataFrame, upload_file: str, uploaded_at: dt.datetime) -> DataFrame:
+    """What held before an accepted upload, for each product that it lists.
+
+    Columns: listed_id, held_from and held_to (the time in which the upload's values hold,
+    held_to NULL if they still do) and before (name, category and price that would hold
+    without it; NULL if the product would be unknown). Empty for a refused upload.
+    """
+    w = Window.partitionBy("id").orderBy("uploaded_at", "upload_file")
+    states = accepted_rows(uploads).select(
+        F.col("id").alias("listed_id"),
+        F.col("uploaded_at").alias("held_from"),
+        F.lead("uploaded_at").over(w).alias("held_to"),
+        F.lag(F.struct(*ATTRS)).over(w).alias("before"),
+        "upload_file",
+    )
+    return states.where((F.col("upload_file") == upload_file) & (F.col("held_from") == F.lit(uploaded_at))).drop("upload_file")
+
+
 def lookup_product(products: DataFrame, product_id: int) -> DataFrame:
     """Name and price of one product id: one row, or none when it is unknown."""
     return products.where(F.col("id") == F.lit(product_id)).select("id", "name", "price").limit(1)

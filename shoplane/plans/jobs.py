@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from shoplane.operators import catalog, ingest, repairs
 from shoplane.operators.joins import fits_broadcast, lookup_join
-from shoplane.schemas import FACT_COLUMNS, FX_RATES, PRICE_FIXES, RAW_ORDER_LINES
+from shoplane.schemas import FACT_COLUMNS, FX_RATES, PRICE_FIXES, PRODUCTS, QUARANTINE_COLUMNS, RAW_ORDER_LINES
 from shoplane.session import saved
 from shoplane.sources import catalog_files, fact_table, order_files
 
@@ -193,7 +193,7 @@ def merge_catalog_uploads(
 ) -> int:
     """Upsert catalog uploads (rows in the catalog-uploads layout) into the products table.
 
-    Refused uploads change nothing. Only rows that differ from the catalog are stored, each
+    Refused uploads, and those that were taken back, change nothing. Only rows that differ from the catalog are stored, each
     with the time of its upload; they become visible in one step, as a new version.
     Returns that version.
     """
@@ -201,7 +201,8 @@ def merge_catalog_uploads(
     if version is None:
         version = 0 if current is None else current + 1
     base = catalog_files.read_products(spark, products_table, before=version)
-    catalog_files.publish_changes(catalog.changed_rows(base, uploads), products_table, version)
+    wanted = catalog_files.uploads_in_force(uploads, products_table)
+    catalog_files.publish_changes(catalog.changed_rows(base, wanted), products_table, version)
     return version
 
 
@@ -210,6 +211,103 @@ def merge_catalog_files(spark: SparkSession, uploads_root: str, products_table:
     return merge_catalog_uploads(spark, catalog_files.read_catalog_csv(spark, uploads_root), products_table)
 
 
+CORRECTIONS = "catalog_corrections"
+CORRECTIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("src_file", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("old_name", T.StringType()),
+        T.StructField("new_name", T.StringType()),
+        T.StructField("old_price", T.DoubleType()),
+        T.StructField("new_price", T.DoubleType()),
+        T.StructField("withdrawn", T.BooleanType()),
+    ]
+)
+
+
+def read_corrections(spark: SparkSession, table: str) -> DataFrame:
+    """The order lines that changed when catalog uploads were taken back; prices are those before any repair."""
+    return fact_table.read_part(spark, table, CORRECTIONS, CORRECTIONS_SCHEMA)
+
+
+def retract_upload_from_products(spark: SparkSession, uploads: DataFrame, products_table: str, upload_file: str, uploaded_at: dt.datetime) -> None:
+    """Make the products table what it would be without one of the uploads.
+
+    ``uploads`` are all uploads that the table was made from: its history is stated anew
+    from the others. If the same upload comes again, it is left out. A rerun changes nothing.
+    """
+    same = (F.col("upload_file") == upload_file) & (F.col("uploaded_at") == F.lit(uploaded_at))
+    if catalog_files.retracted_uploads(spark, products_table).where(same).head(1):
+        return
+    rest = catalog_files.uploads_in_force(uploads, products_table).where(~same)
+    history = catalog.changed_rows(spark.createDataFrame([], PRODUCTS), rest)
+    version = (catalog_files.latest_version(spark, products_table) or 0) + 1
+    catalog_files.publish_changes(history, products_table, version, retracted=(upload_file, uploaded_at))
+
+
+def retract_upload_from_facts(
+    spark: SparkSession, raw: DataFrame, uploads: DataFrame, table: str, upload_file: str, uploaded_at: dt.datetime
+) -> str | None:
+    """Correct the order lines that got their name and price from a catalog upload that was wrong.
+
+    They get the state that held before the upload, and later price repairs stay in force.
+    Lines whose product was unknown then move to the quarantine, with their text from ``raw``,
+    the order feed. All months switch at once. The table must store its lines
+    (``with_lines``). ``uploads`` hold the wrong upload and all others in force. Summaries of
+    earlier loads stay as reported. Returns the load id, or None when nothing had to change.
+    """
+    stored = {f.name for f in fact_table.stored_extras(spark, table)}
+    if not stored.issuperset(f.name for f in LINE_FIELDS):
+        raise ValueError("the fact table doesn't store the order lines behind its rows")
+    states = saved(catalog.states_before(uploads, upload_file, uploaded_at), "states-before-upload")
+    small = fits_broadcast(states)
+    price = F.when(F.col("price_fixes").isNull(), F.col("total_price")).otherwise(F.col("price_before_fixes"))
+    differs = F.col("before").isNull() | ~F.col("product_name").eqNullSafe(F.col("before.name")) | ~price.eqNullSafe(F.col("before.price"))
+    stale = differs | ~F.col("category").eqNullSafe(F.col("before.category")) if "category" in stored else differs
+
+    def judged(rows: DataFrame) -> DataFrame:
+        found = lookup_join(rows, states, "product_id", "listed_id", ["src_file", "line_no"], "left", broadcast=small)
+        hit = (F.col("loaded_at") >= F.col("held_from")) & (F.col("held_to").isNull() | (F.col("loaded_at") < F.col("held_to")))
+        return found.withColumn("stale", F.coalesce(hit & stale, F.lit(False)))
+
+    extras = [*LINE_FIELDS, *fact_table.REPAIR_FIELDS, *(CATEGORY_FIELD if "category" in stored else [])]
+    current = fact_table.read_facts(spark, table, extra=extras, keep_partition_columns=True)
+    rows, held = fact_table.held_months(spark, table, judged(current).where("stale").select("order_month"))
+    if not held:
+        return None
+    load_id = fact_table.rewrite_id("T")
+    marked = judged(rows)
+    changed = saved(
+        marked.where(F.col("stale") & differs).select(
+            "src_file", "line_no", "order_id", "product_id", F.col("product_name").alias("old_name"), F.col("before.name").alias("new_name"),
+            price.alias("old_price"), F.col("before.price").alias("new_price"), F.col("before").isNull().alias("withdrawn"), "waited",
+        ),
+        "lines-to-correct",
+    )
+    withdrawn = changed.where("withdrawn")
+    rejected = raw.join(withdrawn.where("NOT waited").select("src_file", "line_no"), ["src_file", "line_no"], "left_semi")
+    rejected = rejected.withColumn("reject_reason", F.lit("unknown_product")).select(*QUARANTINE_COLUMNS).distinct()
+    parts = {
+        CORRECTIONS: changed.select(*CORRECTIONS_SCHEMA.fieldNames()),
+        fact_table.QUARANTINE: rejected,
+        fact_table.RETURNED: withdrawn.where("waited").select("src_file", "line_no"),
+    }
+    for name, part in parts.items():
+        fact_table.write_partitions(part.withColumn("load_id", F.lit(load_id)), f"{table}/{name}", ["load_id"])
+    new = {
+        "product_name": F.col("before.name"),
+        "category": F.col("before.category"),
+        "total_price": F.when(F.col("price_fixes").isNull(), F.col("before.price")).otherwise(repairs.price_after("price_fixes", "before.price")),
+        "price_before_fixes": F.when(F.col("price_fixes").isNotNull(), F.col("before.price")),
+    }
+    kept = marked.where("NOT stale OR before IS NOT NULL")
+    corrected = kept.select(*[F.when(F.col("stale"), new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in rows.columns])
+    fact_table.replace_partitions(corrected, held, table, load_id)
+    return load_id
+
+
 AUDIT = "price_fix_audit"
 AUDIT_SCHEMA = T.StructType(
     [

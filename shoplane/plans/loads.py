@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplane.functions.money import line_revenue, money_sum
-from shoplane.operators import repairs
+from shoplane.operators import catalog, repairs
 from shoplane.plans import jobs, product_totals, reports
 from shoplane.session import scratch_path
 from shoplane.sources import catalog_files, exports, fact_table, tables
@@ -140,6 +140,22 @@ def revert_price_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_table.read_facts(spark, table)
 
 
+FIRST_RETRACTED = "2025-01-01"
+
+
+def retract_catalog_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take back the first catalog upload accepted in 2025; returns the order lines that changed."""
+    table, products = scratch_path(spark, "order-facts"), scratch_path(spark, "products")
+    raw, uploads = tables.raw_orders(spark, tables_dir), tables.catalog_uploads(spark, tables_dir)
+    jobs.merge_catalog_uploads(spark, uploads, products)
+    jobs.load_order_lines(spark, raw, uploads, table, with_lines=True)
+    accepted = catalog.validate_uploads(uploads).where("accepted").where(F.col("uploaded_at") >= F.lit(FIRST_RETRACTED).cast("timestamp"))
+    if wrong := accepted.orderBy("uploaded_at", "upload_file").first():
+        jobs.retract_upload_from_products(spark, uploads, products, wrong["upload_file"], wrong["uploaded_at"])
+        jobs.retract_upload_from_facts(spark, raw, uploads, table, wrong["upload_file"], wrong["uploaded_at"])
+    return jobs.read_corrections(spark, table)
+
+
 EXPORT_ORDER_INFORMATION = T.StructType(
     [
         T.StructField("order_created_date", T.DateType()),

@@ -72,6 +72,25 @@ REVERT_PRICE_FIXES_SQL = APPLY_PRICE_FIXES_SQL.replace(
     "FROM price_fixes", "FROM (SELECT * FROM price_fixes WHERE requested_at < TIMESTAMPTZ '2025-01-01 00:00:00+00')"
 )
 
+RETRACT_CATALOG_UPLOAD_SQL = with_facts(
+    """,
+wrong AS (
+  SELECT upload_file, uploaded_at FROM accepted_uploads WHERE uploaded_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+  ORDER BY uploaded_at, upload_file LIMIT 1
+),
+others AS (
+  SELECT r.id, r.name, r.price, r.uploaded_at AS v_from,
+         lead(r.uploaded_at) OVER (PARTITION BY r.id ORDER BY r.uploaded_at, r.upload_file) AS v_to
+  FROM accepted_rows r ANTI JOIN wrong w ON r.upload_file = w.upload_file AND r.uploaded_at = w.uploaded_at
+)
+SELECT f.src_file, f.line_no, f.order_id, f.product_id, f.product_name AS old_name, v.name AS new_name,
+       f.total_price AS old_price, v.price AS new_price, v.id IS NULL AS withdrawn
+FROM facts f LEFT JOIN others v
+  ON f.product_id = v.id AND v.v_from <= f.landed_at AND (v.v_to IS NULL OR f.landed_at < v.v_to)
+WHERE v.id IS NULL OR f.product_name IS DISTINCT FROM v.name OR f.total_price IS DISTINCT FROM v.price
+"""
+)
+
 MAINTAIN_PRODUCT_TOTALS_SQL = f"""
 SELECT product_id, date_trunc('month', order_created_date)::DATE AS month, count(DISTINCT order_id)::BIGINT AS n_orders,
        sum(quantity)::BIGINT AS total_quantity, sum(quantity * total_price)::DOUBLE AS total_revenue

@@ -10,10 +10,15 @@ The products table keeps changes: each merge adds a version with the rows that d
 from the catalog before it, and the time from which each holds. A version is visible only
 once it is in the version log, so readers never see a half-merged catalog. The catalog of
 any moment is, per product, the latest change before it.
+
+Taking back an upload adds a version that states the whole history anew, without it; the
+version log names the upload, and versions before that one are no longer read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +28,13 @@ from shoplane.schemas import CATALOG_FILE, PRODUCTS
 from shoplane.sources.fact_table import write_partitions
 from shoplane.sources.order_files import relative_name
 
-_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("retracted_file", T.StringType()),
+        T.StructField("retracted_at", T.TimestampType()),
+    ]
+)
 #: A product's new attributes, the time from which they hold, and the upload that brought them.
 CHANGES = T.StructType([*PRODUCTS.fields, T.StructField("valid_from", T.TimestampType()), T.StructField("upload_file", T.StringType())])
 
@@ -69,7 +80,22 @@ def _versions(spark: SparkSession, table: str, before: int | None = None) -> Dat
     from shoplane.streaming.common import read_or_empty
 
     log = read_or_empty(spark, _log_path(table), _LOG_SCHEMA)
-    return log if before is None else log.where(F.col("version") < before)
+    log = log if before is None else log.where(F.col("version") < before)
+    restated = F.max(F.when(F.col("retracted_at").isNotNull(), F.col("version"))).over(Window.partitionBy(F.lit(1)))  # a row per version
+    return log.withColumn("restated", restated).where("restated IS NULL OR version >= restated").select("version")
+
+
+def retracted_uploads(spark: SparkSession, table: str) -> DataFrame:
+    """upload_file and uploaded_at of the uploads that were taken back: a row for each."""
+    from shoplane.streaming.common import read_or_empty
+
+    log = read_or_empty(spark, _log_path(table), _LOG_SCHEMA).where("retracted_at IS NOT NULL")
+    return log.select(F.col("retracted_file").alias("upload_file"), F.col("retracted_at").alias("uploaded_at")).distinct()
+
+
+def uploads_in_force(uploads: DataFrame, table: str) -> DataFrame:
+    """Catalog uploads without those that were taken back from the products table."""
+    return uploads.join(F.broadcast(retracted_uploads(uploads.sparkSession, table)), ["upload_file", "uploaded_at"], "left_anti")
 
 
 def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
@@ -106,19 +132,20 @@ def product_versions(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def publish_changes(changes: DataFrame, table: str, version: int) -> None:
+def publish_changes(changes: DataFrame, table: str, version: int, retracted: tuple[str, dt.datetime] | None = None) -> None:
     """Write the changes of one version laid out by category, then log it.
 
     No change holds from before those of earlier versions: what arrives late counts from
-    then on. A NULL id makes the write fail before anything is logged.
+    then on. With a ``retracted`` upload, the changes are the whole history and replace
+    all versions before. A NULL id makes the write fail before anything is logged.
     """
     spark = changes.sparkSession
-    newest = read_changes(spark, table, before=version).agg(F.max("valid_from")).first()[0]
+    newest = None if retracted else read_changes(spark, table, before=version).agg(F.max("valid_from")).first()[0]
     guarded = changes.withColumns({
         "id": F.when(F.col("id").isNotNull(), F.col("id")).otherwise(F.raise_error(F.lit("product id is NULL"))),
         "valid_from": F.greatest("valid_from", F.lit(newest).cast("timestamp")),
     })
     laid_out = guarded.select(*CHANGES.fieldNames()).repartitionByRange(F.col("category")).sortWithinPartitions("category", "id")
     laid_out.write.mode("overwrite").parquet(f"{table.rstrip('/')}/changes/version={version}")
-    log = spark.createDataFrame([(version,)], _LOG_SCHEMA).withColumn("v", F.col("version"))
+    log = spark.createDataFrame([(version, *(retracted or (None, None)))], _LOG_SCHEMA).withColumn("v", F.col("version"))
     write_partitions(log, _log_path(table), ["v"])

@@ -5,6 +5,7 @@ Layout under the table folder:
 * ``facts/order_month=<first day>/load_id=<id>/part-*.parquet`` - fact rows;
 * ``quarantine/load_id=<id>/`` - rejected lines with their reason;
 * ``recovered/load_id=<id>/`` - quarantined lines that a later load took in after all;
+* ``returned/load_id=<id>/`` - recovered lines that had to go back to the quarantine;
 * ``run_summary/load_id=<id>/`` - per-file counts of each load;
 * ``loads/load_id=<id>/`` - the ledger: one row per file a load consumed, or per
   partition of ``facts`` that it replaced.
@@ -37,6 +38,7 @@ from shoplane.schemas import FACT_COLUMNS, ORDER_FACTS
 FACTS = "facts"
 QUARANTINE = "quarantine"
 RECOVERED = "recovered"
+RETURNED = "returned"
 SUMMARY = "run_summary"
 LOADS = "loads"
 
@@ -49,6 +51,8 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 
+_LINE_SCHEMA = T.StructType([T.StructField("src_file", T.StringType()), T.StructField("line_no", T.IntegerType())])
+
 #: Stored with repaired rows only, so that a repair can be taken back.
 REPAIR_FIELDS = [
     T.StructField("price_before_fixes", T.DoubleType()),
@@ -219,7 +223,10 @@ def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
         recovered = read_part(spark, table, RECOVERED)
     except AnalysisException:
         return rejected
-    return rejected.join(recovered.select("src_file", "line_no"), ["src_file", "line_no"], "left_anti")
+    returned = read_part(spark, table, RETURNED, _LINE_SCHEMA)
+    moves = recovered.select("src_file", "line_no", F.lit(1).alias("n")).unionByName(returned.withColumn("n", F.lit(-1)))
+    taken = moves.groupBy("src_file", "line_no").agg(F.sum("n").alias("n")).where("n > 0")
+    return rejected.join(taken, ["src_file", "line_no"], "left_anti")
 
 
 def commit_load(files: DataFrame, table: str) -> None:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shoplane.operators import repairs
 from shoplane.plans import jobs, product_totals
-from shoplane.schemas import CATALOG_UPLOADS, FX_RATES, PRICE_FIXES
-from shoplane.sources import exports, fact_table, order_files
+from shoplane.schemas import CATALOG_UPLOADS, FX_RATES, PRICE_FIXES, RAW_ORDER_LINES
+from shoplane.sources import catalog_files, exports, fact_table, order_files
 from shoplane.streaming import catalog_stream, orders_stream
 
 DAY = dt.datetime(2024, 1, 1)
@@ -244,3 +244,49 @@ def test_totals_follow_loads_and_repairs(spark, two_months, tmp):
     jobs.convert_table_by_date(spark, two_months, [dt.date(2024, 1, 1)], 0.5, "fix")
     assert refresh() == 1 and refresh() == 0
     assert totals()[0] == ("2024-01-01", 1, 15.0)
+
+
+def test_retracted_upload_leaves_no_trace(spark, tmp, monkeypatch):
+    """Made-up uploads: the second one is wrong, and the only one to list product 2 until the third."""
+    at = lambda month: dt.datetime(2024, month, 1)
+    uploads = spark.createDataFrame(
+        [("u1", at(1), 1, 1, "Mug", "Home", 10.0), ("u2", at(3), 1, 1, "Mgu", "Home", 12.0), ("u2", at(3), 2, 2, "Cup", "Home", 5.0),
+         ("u3", at(5), 1, 1, "Mgu", "Home", 12.0), ("u3", at(5), 2, 2, "Cup", "Home", 6.0)], CATALOG_UPLOADS,
+    )
+    lines = [(f"f{month}", n, at(month), str(10 * month + n), str(n), "1", f"'2024-0{month}-01'", None) for month in (2, 4, 6) for n in (1, 2)]
+    raw = spark.createDataFrame(lines, RAW_ORDER_LINES)
+    table, products = f"{tmp}/facts", f"{tmp}/products"
+    jobs.merge_catalog_uploads(spark, uploads, products)
+    jobs.load_order_lines(spark, raw, uploads, table, with_lines=True)
+    jobs.recover_unknown_products(spark, table, uploads.where("upload_file != 'u3'"))
+    jobs.convert_table_by_id(spark, table, [41], 0.5, "half")
+    facts = lambda: {r.order_id: (r.product_name, r.total_price) for r in fact_table.read_facts(spark, table).collect()}
+    waiting = lambda: {(r.id, r.reject_reason) for r in fact_table.read_quarantine(spark, table).collect()}
+    before = {21: ("Mug", 10.0), 22: ("Cup", 5.0), 41: ("Mgu", 6.0), 42: ("Cup", 5.0), 61: ("Mgu", 12.0), 62: ("Cup", 6.0)}
+    assert facts() == before and waiting() == set()
+
+    real = fact_table.write_partitions
+
+    def crash(df, path, cols):
+        if path.endswith(fact_table.LOADS):
+            raise RuntimeError("stopped before the commit")
+        real(df, path, cols)
+
+    retract = lambda: jobs.retract_upload_from_facts(spark, raw, uploads, table, "u2", at(3))
+    monkeypatch.setattr(fact_table, "write_partitions", crash)
+    with pytest.raises(RuntimeError):
+        retract()
+    assert facts() == before and waiting() == set()
+    monkeypatch.setattr(fact_table, "write_partitions", real)
+    assert retract() is not None and retract() is None
+    assert facts() == {21: ("Mug", 10.0), 41: ("Mug", 5.0), 61: ("Mgu", 12.0), 62: ("Cup", 6.0)}
+    assert waiting() == {("22", "unknown_product"), ("42", "unknown_product")}
+    assert jobs.read_corrections(spark, table).count() == 3
+    jobs.recover_unknown_products(spark, table, uploads.where("upload_file != 'u2'"))
+    assert waiting() == set() and facts()[22] == facts()[42] == ("Cup", 6.0)
+
+    for _ in range(2):
+        jobs.retract_upload_from_products(spark, uploads, products, "u2", at(3))
+        jobs.merge_catalog_uploads(spark, uploads.where("upload_file = 'u2'"), products)
+    versions = catalog_files.product_versions(spark, products).collect()
+    assert sorted((r.v_key, r.v_from, r.product_price) for r in versions) == [(1, at(1), 10.0), (1, at(5), 12.0), (2, at(5), 6.0)]
