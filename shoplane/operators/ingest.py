@@ -106,19 +106,24 @@ def enrich_orders(raw: DataFrame, uploads: DataFrame, **join_options) -> DataFra
     )
 
 
+def repeated_lines(raw: DataFrame) -> DataFrame:
+    """All rows as delivered, for questions to which copies of a line make no difference; saves the shuffle."""
+    return raw.withColumn("n_copies", F.lit(1).cast("long"))
+
+
 def classify_lines(raw: DataFrame, uploads: DataFrame, **join_options) -> DataFrame:
     """Every distinct raw line judged against the catalog that the uploads made up when it landed."""
     return classify_by_versions(raw, catalog_versions(uploads), **_with_broadcast_choice(uploads, join_options))
 
 
-def classify_by_versions(raw: DataFrame, versions: DataFrame, **join_options) -> DataFrame:
-    """Every distinct raw line with its parsed values and reject reason.
+def classify_by_versions(raw: DataFrame, versions: DataFrame, lines_of=distinct_lines, **join_options) -> DataFrame:
+    """Every distinct raw line (by ``lines_of``) with its parsed values and reject reason.
 
     Columns: the raw columns, n_copies, order_created_date, order_id,
     product_id_value, quantity_value, product_name, total_price, category
     (all three as of landing), reject_reason (NULL when accepted).
     """
-    lines = distinct_lines(raw)
+    lines = lines_of(raw)
     parsed = lines.select(
         *lines.columns,
         parse_integer("product_id").alias("product_id_value"),

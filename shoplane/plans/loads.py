@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from shoplane.functions.money import line_revenue, money_sum
 from shoplane.operators import catalog, repairs
-from shoplane.plans import jobs, product_totals, reports
+from shoplane.plans import jobs, order_counts, product_totals, reports
 from shoplane.session import scratch_path
 from shoplane.sources import catalog_files, exports, fact_table, tables
 
@@ -129,6 +129,29 @@ def maintain_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_totals.read_product_totals(spark, totals)
 
 
+#: Files landed before this time are loaded and counted first, all others later.
+COUNTED_UNTIL = "2025-01-01"
+
+
+def _counted_table(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    table, counts = scratch_path(spark, "order-facts"), scratch_path(spark, "order-counts")
+    raw, uploads = tables.raw_orders(spark, tables_dir), tables.catalog_uploads(spark, tables_dir)
+    for landed in (raw.where(F.col("landed_at") < F.lit(COUNTED_UNTIL).cast("timestamp")), raw):
+        jobs.load_order_lines(spark, landed, uploads, table)
+        order_counts.refresh_order_counts(spark, table, counts)
+    return table, counts
+
+
+def maintain_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact orders per date from stored bitmaps, brought up to date after each load."""
+    return order_counts.orders_per_date(spark, *_counted_table(spark, tables_dir))
+
+
+def maintain_order_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated orders per date from stored sketches, brought up to date after each load."""
+    return order_counts.orders_per_date_approx(spark, *_counted_table(spark, tables_dir))
+
+
 FIRST_REVERTED = "2025-01-01"
 
 

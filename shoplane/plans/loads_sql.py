@@ -10,7 +10,7 @@ from shoplane.plans.reports_sql import (
     CONVERT_PRICE_BY_ID_SQL,
     CONVERT_PRICE_BY_RATE_TABLE_SQL,
 )
-from shoplane.plans.sales_sql import ENRICH_WITH_CATEGORY_SQL, ORDER_FACTS_SQL, with_facts
+from shoplane.plans.sales_sql import ENRICH_WITH_CATEGORY_SQL, ORDER_FACTS_SQL, ORDERS_PER_DATE_SQL, with_facts
 
 INGEST_ORDERS_BATCH_SQL = ORDER_FACTS_SQL
 
@@ -91,6 +91,8 @@ WHERE v.id IS NULL OR f.product_name IS DISTINCT FROM v.name OR f.total_price IS
 """
 )
 
+MAINTAIN_ORDER_COUNTS_SQL = ORDERS_PER_DATE_SQL
+
 MAINTAIN_PRODUCT_TOTALS_SQL = f"""
 SELECT product_id, date_trunc('month', order_created_date)::DATE AS month, count(DISTINCT order_id)::BIGINT AS n_orders,
        sum(quantity)::BIGINT AS total_quantity, sum(quantity * total_price)::DOUBLE AS total_revenue

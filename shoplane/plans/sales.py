@@ -25,13 +25,20 @@ def facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.order_facts(raw, uploads)
 
 
+def delivered_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows in which a line delivered twice counts twice: enough to count distinct orders."""
+    raw = tables.raw_orders(spark, tables_dir)
+    uploads = tables.catalog_uploads(spark, tables_dir)
+    return ingest.order_facts(raw, uploads, lines_of=ingest.repeated_lines)
+
+
 def _product_categories(spark: SparkSession, tables_dir: str, fact_rows: DataFrame) -> DataFrame:
     uploads = tables.catalog_uploads(spark, tables_dir)
     return catalog.with_final_category(kpis.product_totals(fact_rows), uploads)
 
 
 def busiest_order_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.busiest_order_date(facts(spark, tables_dir), 1)
+    return kpis.busiest_order_date(delivered_facts(spark, tables_dir), 1)
 
 
 def top_product(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,11 +61,11 @@ def top_categories_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.orders_per_date(facts(spark, tables_dir))
+    return kpis.orders_per_date(delivered_facts(spark, tables_dir))
 
 
 def orders_per_date_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.orders_per_date_approx(facts(spark, tables_dir))
+    return kpis.orders_per_date_approx(delivered_facts(spark, tables_dir))
 
 
 def units_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,15 +129,21 @@ def write_facts(facts: DataFrame, table: str, slots: int | None = None) -> None:
     write_partitions(out, _path(table, FACTS), ["order_month", "load_id"])
 
 
+def in_force(rows: DataFrame, table: str) -> DataFrame:
+    """Of rows with order_month and load_id, those of partitions that are committed and not replaced."""
+    spark = rows.sparkSession
+    if replaced := replaced_partitions(spark, table):
+        rows = rows.where(~partition_name().isin(replaced))
+    return rows.join(committed_loads(spark, table), "load_id", "left_semi")
+
+
 def committed_rows(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """Rows of the facts in force, as stored, and the path of their file (``file``)."""
     try:
         rows = spark.read.schema(schema).parquet(_path(table, FACTS)).select("*", F.col("_metadata.file_path").alias("file"))
     except AnalysisException:
         return spark.createDataFrame([], schema).withColumn("file", F.lit(None).cast("string"))
-    if replaced := replaced_partitions(spark, table):
-        rows = rows.where(~partition_name().isin(replaced))
-    return rows.join(committed_loads(spark, table), "load_id", "left_semi")
+    return in_force(rows, table)
 
 
 def read_facts(

@@ -66,6 +66,7 @@ JOB_PAIRS = {
     "apply_price_fixes_job": (loads.apply_price_fixes, loads_sql.APPLY_PRICE_FIXES_SQL),
     "audit_price_fixes_job": (loads.audit_price_fixes, loads_sql.AUDIT_PRICE_FIXES_SQL),
     "maintain_product_totals": (loads.maintain_product_totals, loads_sql.MAINTAIN_PRODUCT_TOTALS_SQL),
+    "maintain_order_counts": (loads.maintain_order_counts, loads_sql.MAINTAIN_ORDER_COUNTS_SQL),
     "retract_catalog_upload": (loads.retract_catalog_upload, loads_sql.RETRACT_CATALOG_UPLOAD_SQL),
     "revert_price_fixes": (loads.revert_price_fixes, loads_sql.REVERT_PRICE_FIXES_SQL),
     "convert_price_by_id_job": (loads.convert_price_by_id, loads_sql.CONVERT_PRICE_BY_ID_SQL),

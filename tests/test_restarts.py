@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplane.operators import repairs
-from shoplane.plans import jobs, product_totals
+from shoplane.plans import jobs, order_counts, product_totals
 from shoplane.schemas import CATALOG_UPLOADS, FX_RATES, PRICE_FIXES, RAW_ORDER_LINES
 from shoplane.sources import catalog_files, exports, fact_table, order_files
 from shoplane.streaming import catalog_stream, orders_stream
@@ -290,3 +290,24 @@ def test_retracted_upload_leaves_no_trace(spark, tmp, monkeypatch):
         jobs.merge_catalog_uploads(spark, uploads.where("upload_file = 'u2'"), products)
     versions = catalog_files.product_versions(spark, products).collect()
     assert sorted((r.v_key, r.v_from, r.product_price) for r in versions) == [(1, at(1), 10.0), (1, at(5), 12.0), (2, at(5), 6.0)]
+
+
+def test_order_counts_read_only_new_partitions(spark, two_months, tmp):
+    refresh = lambda: order_counts.refresh_order_counts(spark, two_months, f"{tmp}/counts")
+    exact = lambda: {str(r[0]): r[1] for r in order_counts.orders_per_date(spark, two_months, f"{tmp}/counts").collect()}
+    estimate = lambda: {str(r[0]): r[1] for r in order_counts.orders_per_date_approx(spark, two_months, f"{tmp}/counts").collect()}
+    assert exact() == {} and refresh() == 4 and refresh() == 0
+    assert exact() == estimate() == {"2024-01-01": 1, "2024-01-02": 1, "2024-02-01": 1, "None": 1}
+    late = spark.sql(
+        "SELECT DATE'2024-01-01' AS order_created_date, explode(array(0L, 40000L, -7L, NULL)) AS order_id, 1L AS product_id,"
+        " 'Mug' AS product_name, 1L AS quantity, 10D AS total_price, 'L3' AS load_id"
+    )
+    no_id = late.where("order_id IS NULL").withColumn("order_created_date", F.lit(dt.date(2024, 3, 1)))
+    fact_table.write_facts(late.union(no_id), two_months)
+    assert refresh() == 0, "the late load isn't committed yet"
+    fact_table.commit_load(spark.sql("SELECT 'late' AS src_file, 'L3' AS load_id"), two_months)
+    assert refresh() == 2
+    expected = {"2024-01-01": 3, "2024-01-02": 1, "2024-02-01": 1, "2024-03-01": 0, "None": 1}
+    assert exact() == estimate() == expected
+    jobs.convert_table_by_date(spark, two_months, [dt.date(2024, 1, 1)], 0.5, "fix")
+    assert refresh() == 1 and exact() == estimate() == expected
