@@ -37,13 +37,26 @@ _END = 0  # code of what fills up a block
 
 @dataclass
 class Model:
-    """Suffix automata of all languages in one table of next states."""
+    """Suffix automata of all languages.
+
+    Only moves that exist are stored: that of a state with a code lies at the state's base
+    plus the code, if the owner of that place is the state. Rows of different states interlock,
+    so a language takes about half a megabyte.
+    """
 
     languages: list[str]
     codes: np.ndarray  # of each byte
-    moves: np.ndarray  # next state by state and code; 0: none
+    base: np.ndarray  # of each state
+    owner: np.ndarray  # state whose move lies at a place
+    after: np.ndarray  # the state that it leads to
     roots: np.ndarray  # first state of each language
 
+    def move(self, state: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next states, and where there is none."""
+        place = self.base.take(state)
+        place += code
+        return self.after.take(place), self.owner.take(place) != state
+
 
 def _normal(text: str) -> bytes:
     return text.lower().encode("utf-8", "replace")
@@ -77,6 +90,45 @@ def _automaton(text: bytes) -> list[dict[int, int]]:
     return moves
 
 
+def _interlocked(moves: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """base, owner and after of an automaton; owner is -1 at unused places.
+
+    States with many moves are placed first, each where its moves fall on free places;
+    those with a single move fill the gaps.
+    """
+    total = sum(map(len, moves))
+    base, window = np.zeros(len(moves), dtype=np.int32), 1024
+    free = np.ones(2 * total + window + 2 * width, dtype=bool)
+    several = sorted((s for s in range(len(moves)) if len(moves[s]) > 1), key=lambda s: -len(moves[s]))
+    start, size = 0, 0
+    for state in several:
+        codes = list(moves[state])
+        if len(codes) != size:
+            start, size = 0, len(codes)
+        while True:
+            if start + window + width > len(free):
+                free = np.concatenate([free, np.ones(len(free), dtype=bool)])
+            fits = free[start + codes[0] : start + codes[0] + window].copy()
+            for code in codes[1:]:
+                fits &= free[start + code : start + code + window]
+            if fits[at := int(fits.argmax())]:
+                break
+            start += window
+        base[state] = start + at
+        free[[start + at + code for code in codes]] = False
+    single = np.array([s for s in range(len(moves)) if len(moves[s]) == 1], dtype=np.int64)
+    codes = np.array([next(iter(moves[s])) for s in single], dtype=np.int64)
+    gaps = np.flatnonzero(free[width:])[: len(single)] + width
+    gaps = np.concatenate([gaps, len(free) + width + np.arange(len(single) - len(gaps))])
+    base[single] = gaps - codes
+    places = np.array([base[s] + c for s, out in enumerate(moves) for c in out], dtype=np.int64)
+    owner = np.full(max(places.max(initial=0), base.max()) + width + 1, -1, dtype=np.int32)
+    after = np.zeros(len(owner), dtype=np.int32)
+    owner[places] = [s for s, out in enumerate(moves) for _ in out]
+    after[places] = [to for out in moves for to in out.values()]
+    return base, owner, after
+
+
 def learn(samples: dict[str, str]) -> Model:
     """A model from a text per language."""
     languages = sorted(samples)
@@ -90,13 +142,16 @@ def learn(samples: dict[str, str]) -> Model:
     codes = codes[plain]
     automata = [_automaton(bytes(codes[np.frombuffer(t, dtype=np.uint8)])) for t in texts]
     roots = 1 + np.concatenate([[0], np.cumsum([len(a) for a in automata])]).astype(np.int32)
-    moves = np.zeros((roots[-1] + 1, len(seen) + 2), dtype=np.int32)  # the last state has no moves
+    none = np.zeros(1, dtype=np.int32)
+    bases, owners, afters, size = [none], [], [], 0
     for root, automaton in zip(roots, automata):
-        for state, out in enumerate(automaton):
-            for code, to in out.items():
-                moves[root + state, code] = root + to
-    moves[:, _END] = np.arange(len(moves))
-    return Model(languages, codes, moves, roots[:-1])
+        base, owner, after = _interlocked(automaton, len(seen) + 2)
+        bases.append(base + size)
+        owners.append(np.where(owner < 0, -1, owner + root))
+        afters.append(after + root)
+        size += len(owner)
+    parts = [[*bases, none], [*owners, np.full(len(seen) + 2, -1)], [*afters, none]]  # the last state has no moves
+    return Model(languages, codes, *(np.concatenate(p).astype(np.int32) for p in parts), roots[:-1])
 
 
 def phrases(model: Model, texts: list[bytes]) -> np.ndarray:
@@ -104,17 +159,19 @@ def phrases(model: Model, texts: list[bytes]) -> np.ndarray:
     filled = [-(-len(t) // BLOCK) for t in texts]
     raw = np.frombuffer(b"".join(t.ljust(n * BLOCK, b"\0") for t, n in zip(texts, filled, strict=True)), dtype=np.uint8)
     codes = np.where(raw == 0, _END, model.codes[raw]).reshape(-1, BLOCK).T.astype(np.int32)
-    width, flat = model.moves.shape[1], model.moves.ravel()
     roots = np.repeat(model.roots, codes.shape[1])
-    last = len(model.moves) - 1  # before the first phrase, and after a byte that the sample lacks
+    last = len(model.base) - 1  # before the first phrase, and after a byte that the sample lacks
     state, count = np.full(len(roots), last, dtype=np.int32), np.zeros(len(roots), dtype=np.int32)
     for column in codes:
         code = np.tile(column, len(model.roots))
-        state = flat.take(state * width + code)
-        ended = np.flatnonzero(state == 0)
+        state, stuck = model.move(state, code)
+        if not column.all():
+            stuck &= code != _END  # a block that has ended stays so
+        ended = np.flatnonzero(stuck)
         count[ended] += 1
-        fresh = flat.take(roots[ended] * width + code[ended])
-        state[ended] = np.where(fresh == 0, last, fresh)
+        fresh, unseen = model.move(roots[ended], code[ended])
+        fresh[unseen] = last
+        state[ended] = fresh
     by_text = np.concatenate([[0], np.cumsum(filled)])
     sums = np.concatenate([np.zeros((len(model.roots), 1), int), np.cumsum(count.reshape(len(model.roots), -1), axis=1)], axis=1)
     return (sums[:, by_text[1:]] - sums[:, by_text[:-1]]).T

@@ -313,3 +313,19 @@ def test_pipeline_keeps_columns_and_ordinary_texts(spark, tmp):
     got = docs.distinct().collect()
     assert {r.text for r in got} == set(texts) and {r.lang for r in got} == {"en"} and {(r.score, r.lang_pred, r.findings) for r in got} == {(0.5, "x", "y")}
     assert corpus_pipeline.run(spark, tmp).select("doc_id").distinct().count() == 40
+
+
+def test_stored_moves_are_those_of_the_automaton():
+    text = ("the cat sat on the mat, the rat ate the hat; " * 3 + "zebra quilt jumps vexing fjord").encode()
+    codes = {c: i + 2 for i, c in enumerate(sorted(set(text)))}
+    moves = language_id._automaton(bytes(codes[c] for c in text))
+    base, owner, after = language_id._interlocked(moves, len(codes) + 2)
+    stored = [{c: int(after[b + c]) for c in range(len(codes) + 2) if owner[b + c] == state} for state, b in enumerate(base)]
+    assert stored == moves and len(owner) < 2 * sum(map(len, moves)) + 200
+
+
+def test_model_stays_small_with_many_languages():
+    """Texts of random letters, each standing for a language."""
+    letters = np.random.default_rng(1).integers(97, 123, (3, language_id.SAMPLE)).astype(np.uint8)
+    model = language_id.learn({str(i): bytes(row).decode() for i, row in enumerate(letters)})
+    assert sum(a.nbytes for a in (model.base, model.owner, model.after)) < 3 * 1_000_000
