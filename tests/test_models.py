@@ -102,3 +102,23 @@ def test_demand_follows_pace_season_and_growth(spark):
     got = {r[0]: r[1:] for r in demand.forecast_demand(lines, dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)).collect()}
     assert set(got) == {1, 2, 4} and got[4] == (0.0, 0)
     assert got[1] == (pytest.approx(540, rel=0.02), 540) and got[2] == (pytest.approx(270, rel=0.02), 270)
+
+
+@pytest.mark.parametrize("block", [1000, 70])
+def test_best_items_equal_full_scoring(spark, block):
+    """Random factors; some items are alike, so that scores tie, and some users have no taste at all."""
+    draw = np.random.default_rng(3)
+    items = (draw.normal(size=(600, 4)) * draw.pareto(2, (600, 1))).round(1)
+    items[300:330] = items[:30]
+    users = draw.normal(size=(50, 4)).round(1)
+    users[:2] = 0
+    frame = lambda rows: spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "id int, features array<float>")
+    got = {}
+    for r in recommend.best_items(frame(users), frame(items), 5, block).orderBy("u", "rank").collect():
+        got.setdefault(r.u, []).append(r.i)
+    scores = users.astype(np.float32).astype(float) @ items.astype(np.float32).astype(float).T
+    for u, row in enumerate(scores):
+        assert len(set(got[u])) == 5
+        assert np.allclose(row[got[u]], np.sort(row)[::-1][:5])
+    few = recommend.best_items(frame(users[:3]), frame(items[:2]), 5, block)
+    assert few.count() == 6
