@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
@@ -47,3 +49,34 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def stream_name(checkpoint: str) -> str:
+    """A short name for the stream that keeps its progress in this folder."""
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:10]
+
+
+_FILE_LOG = "label string, src_file string"
+
+
+def log_files(spark: SparkSession, log: str, label: str, files: DataFrame | None = None) -> None:
+    """Note in one step that a micro-batch is done, with the files that it took; noting it twice does no harm."""
+    done = spark.range(1).select(F.lit(label).alias("label"), F.lit(None).cast("string").alias("src_file"))
+    if files is not None:
+        done = done.union(files.select(F.lit(label), "src_file").distinct())
+    done.repartition(1).write.mode("append").parquet(log)
+
+
+def done_labels(spark: SparkSession, log: str) -> DataFrame:
+    """Labels of the micro-batches that are done."""
+    return read_or_empty(spark, log, _FILE_LOG).select("label").distinct()
+
+
+def new_files(spark: SparkSession, lines: DataFrame, log: str, label: str) -> DataFrame:
+    """Lines of files that no other micro-batch took, of this stream or of one with an earlier checkpoint.
+
+    The files of this same micro-batch count as new, so a replay sees exactly the lines of
+    its first attempt.
+    """
+    taken = read_or_empty(spark, log, _FILE_LOG).where((F.col("label") != label) & F.col("src_file").isNotNull())
+    return lines.join(taken.select("src_file").distinct(), "src_file", "left_anti")

@@ -1,18 +1,21 @@
 """Streaming jobs on small made-up feeds: equal to batch, safe across crashes."""
 
 import datetime as dt
+import json
 import os
-
 import shutil
 import tempfile
+from functools import reduce
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.operators import catalog, ingest
 from shoplane.plans import jobs
 from shoplane.schemas import CATALOG_UPLOADS, RAW_ORDER_LINES, STAGED_CHUNK, WEB_EVENTS
-from shoplane.sources import exports, fact_table
+from shoplane.sources import catalog_files, exports, fact_table
 from shoplane.streaming import catalog_stream, orders_stream, web_stream
 
 
@@ -192,3 +195,62 @@ def test_lines_wait_for_their_product(spark, tmp):
     got = fact_table.read_facts(spark, table, extra=jobs.LINE_FIELDS).select("line_no", "loaded_at", "waited", "total_price").collect()
     assert sorted(map(tuple, got)) == [(1, day(2).replace(tzinfo=None), False, 10.0), (2, day(4).replace(tzinfo=None), True, 20.0)]
     assert [r.product_id for r in fact_table.read_quarantine(spark, table).collect()] == ["9"]
+
+
+def _remembered(checkpoint):
+    """Files that a stream's checkpoint lists."""
+    logs = [f for f in Path(f"{checkpoint}/sources/0").iterdir() if not f.name.startswith(".")]
+    return {json.loads(line)["path"] for f in logs for line in f.read_text().splitlines() if line.startswith("{")}
+
+
+def test_order_streams_go_on_with_new_checkpoints(spark, tmp, uploads_path, monkeypatch):
+    inbox, archive, work, table = f"{tmp}/inbox", Path(tmp) / "archive", f"{tmp}/work", f"{tmp}/facts"
+    archive.mkdir()
+    base = dt.datetime(2024, 6, 2, tzinfo=dt.timezone.utc)
+    raw = []
+
+    def deliver(k, days_old=0):
+        lines = _orders(spark, f"f{k}.csv", 100 * k, 5 + k, base.replace(tzinfo=None) + dt.timedelta(hours=k))
+        raw.append(lines.replace({"1": "9"}, subset=["product_id"]))  # no catalog lists product 9
+        _drop_file(spark, raw[-1], inbox, f"f{k}.parquet", base + dt.timedelta(hours=k) - dt.timedelta(days=days_old))
+
+    def run(month):
+        orders_stream.land_orders_stream(spark, inbox, uploads_path, work, f"{tmp}/land-{month}")
+        orders_stream.load_chunks_stream(spark, f"{work}/staging", table, f"{tmp}/load-{month}", trigger=None)
+        orders_stream.daily_sales_stream(spark, inbox, uploads_path, f"{tmp}/daily", f"{tmp}/daily-{month}")
+
+    lengths = []
+    for month in range(3):
+        deliver(2 * month)
+        deliver(2 * month + 1, days_old=400 * month)  # files with old dates are taken too
+        if month == 1:  # this landing stops when its chunks are written, and never goes on
+            with monkeypatch.context() as stopped:
+                stopped.setattr(orders_stream, "mark_complete", lambda *_: 1 / 0)
+                with pytest.raises(Exception, match="division by zero"):
+                    orders_stream.land_orders_stream(spark, inbox, uploads_path, work, f"{tmp}/land-stopped")
+        run(month)
+        lengths.append(len(_remembered(f"{tmp}/land-{month}")))
+        (Path(inbox) / f"f{2 * month}.parquet").rename(archive / f"f{2 * month}.parquet")
+        if month:  # one consumed file is left behind each month
+            (Path(inbox) / f"f{2 * month - 1}.parquet").rename(archive / f"f{2 * month - 1}.parquet")
+    assert lengths == [2, 3, 3]
+    every = reduce(DataFrame.unionByName, raw)
+    uploads = spark.read.parquet(uploads_path)
+    want = ingest.order_facts(every, uploads)
+    assert sorted(map(tuple, fact_table.read_facts(spark, table).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    rejected = ingest.quarantine(ingest.classify_lines(every, uploads))
+    assert orders_stream.read_rejected(spark, work).count() == rejected.count() > 0
+    daily = orders_stream.read_daily_totals(spark, f"{tmp}/daily").agg(F.sum("n_units")).first()[0]
+    assert daily == want.agg(F.sum("quantity")).first()[0]
+
+
+def test_catalog_stream_goes_on_with_a_new_checkpoint(spark, tmp):
+    row = lambda day, price: ("u%d.csv" % day, dt.datetime(2024, 1, day), 1, 7, "Mug", "Kitchen", price)
+    for day, price in ((1, 10.0), (2, 12.0)):
+        at = dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc)
+        _drop_file(spark, spark.createDataFrame([row(day, price)], CATALOG_UPLOADS), f"{tmp}/inbox", f"u{day}.parquet", at)
+        # The first upload is still there at the second run, and must not bring its price back.
+        catalog_stream.merge_catalog_stream(spark, f"{tmp}/inbox", f"{tmp}/products", f"{tmp}/checkpoint-{day}", max_files_per_trigger=1)
+    catalog_stream.merge_catalog_stream(spark, f"{tmp}/inbox", f"{tmp}/products", f"{tmp}/checkpoint-3", max_files_per_trigger=1)
+    changes = catalog_files.read_changes(spark, f"{tmp}/products")
+    assert sorted(r.price for r in changes.collect()) == [10.0, 12.0]
