@@ -254,3 +254,28 @@ def test_catalog_stream_goes_on_with_a_new_checkpoint(spark, tmp):
     catalog_stream.merge_catalog_stream(spark, f"{tmp}/inbox", f"{tmp}/products", f"{tmp}/checkpoint-3", max_files_per_trigger=1)
     changes = catalog_files.read_changes(spark, f"{tmp}/products")
     assert sorted(r.price for r in changes.collect()) == [10.0, 12.0]
+
+
+def _count_states(monkeypatch):
+    """How often an order stream works out the catalog's states."""
+    made, real = [], orders_stream.catalog_versions
+    monkeypatch.setattr(orders_stream, "catalog_versions", lambda uploads: made.append(1) or real(uploads))
+    return made
+
+
+def test_landing_works_out_the_catalog_again_only_when_it_changed(spark, tmp, uploads_path, monkeypatch):
+    """Made-up feed: three files of three lines, each its own micro-batch; the third is ordered after product 3 got a new name."""
+    made, base = _count_states(monkeypatch), dt.datetime(2024, 6, 2, tzinfo=dt.timezone.utc)
+    for k in range(3):
+        lines = _orders(spark, f"f{k}.csv", 10 * k, 3, base.replace(tzinfo=None) + dt.timedelta(days=k))
+        _drop_file(spark, lines, f"{tmp}/inbox", f"f{k}.parquet", base + dt.timedelta(days=k))
+
+    def rename(batch_id):
+        if batch_id == 1:
+            row = ("d.csv", dt.datetime(2024, 6, 3, 12), 1, 3, "New", "Cat", 3.0)
+            spark.createDataFrame([row], CATALOG_UPLOADS).write.mode("append").parquet(uploads_path)
+
+    orders_stream.land_orders_stream(spark, f"{tmp}/inbox", uploads_path, f"{tmp}/work", f"{tmp}/cp", max_files_per_trigger=1, after_write=rename)
+    staged = exports.read_csv(spark, f"{tmp}/work/staging/*", STAGED_CHUNK).where("product_id = 3").collect()
+    assert sorted((r.order_id, r.product_name) for r in staged) == [(2, "P3"), (12, "P3"), (22, "New")]
+    assert len(made) == 2
