@@ -279,3 +279,13 @@ def test_landing_works_out_the_catalog_again_only_when_it_changed(spark, tmp, up
     staged = exports.read_csv(spark, f"{tmp}/work/staging/*", STAGED_CHUNK).where("product_id = 3").collect()
     assert sorted((r.order_id, r.product_name) for r in staged) == [(2, "P3"), (12, "P3"), (22, "New")]
     assert len(made) == 2
+
+
+def test_daily_sales_work_out_an_unchanged_catalog_once(spark, tmp, uploads_path, monkeypatch):
+    made, base = _count_states(monkeypatch), dt.datetime(2024, 6, 2, tzinfo=dt.timezone.utc)
+    for k in range(2):  # made-up order lines, all of one date
+        lines = _orders(spark, f"f{k}.csv", 10 * k, 3, base.replace(tzinfo=None) + dt.timedelta(days=k))
+        _drop_file(spark, lines, f"{tmp}/inbox", f"f{k}.parquet", base + dt.timedelta(days=k))
+    orders_stream.daily_sales_stream(spark, f"{tmp}/inbox", uploads_path, f"{tmp}/work", f"{tmp}/cp", max_files_per_trigger=1)
+    assert [tuple(r) for r in orders_stream.read_daily_totals(spark, f"{tmp}/work").collect()] == [(dt.date(2024, 6, 1), 6, 6, 12.0)]
+    assert len(made) == 1
