@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplane.operators import repairs
-from shoplane.plans import jobs
+from shoplane.plans import jobs, loads
 from shoplane.schemas import CATALOG_UPLOADS, FX_RATES, PRICE_FIXES, RAW_ORDER_LINES
 from shoplane.sources import fact_table
 
@@ -160,3 +160,18 @@ def test_price_proposals_cover_whole_dates_and_single_orders(spark):
     assert sorted(map(tuple, repairs.propose_price_fixes(rows).collect()), key=str) == sorted(
         [("dates", day[0], None, 3, 2), ("orders", None, 4, 1, 1), ("orders", None, None, 1, 1)], key=str
     )
+
+
+def test_totals_upkeep_loads_each_order_line_once(spark, tmp, monkeypatch):
+    """Made-up feed: a file a day for four days, and repairs requested after the first and the third."""
+    day = lambda n, hour=0: dt.datetime(2024, 6, n, hour)
+    raw = [(f"f{n}.csv", 1, day(n), str(n), "1", "1", "2024-06-01", None) for n in (1, 2, 3, 4)]
+    fixes = [(f"fix{n}", day(n, 12), "dates", [dt.date(2024, 6, 1)], None, 0.5, None) for n in (1, 3)]
+    for name, rows, schema in (("raw_orders", raw, RAW_ORDER_LINES), ("price_fixes", fixes, PRICE_FIXES), ("catalog_uploads", [], CATALOG_UPLOADS), ("fx_rates", [], FX_RATES)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp}/{name}.parquet")
+    loaded = []
+    monkeypatch.setattr(loads.jobs, "load_order_lines", lambda spark, lines, *_, **__: loaded.append(sorted(r.src_file for r in lines.collect())))
+    monkeypatch.setattr(loads.jobs, "apply_price_fixes_job", lambda *_: None)
+    monkeypatch.setattr(loads.product_totals, "refresh_product_totals", lambda *_: 0)
+    loads.maintain_product_totals(spark, tmp)
+    assert loaded == [["f1.csv"], ["f2.csv", "f3.csv"], ["f4.csv"]]
