@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplane.session import kept
+
 _NULL_CATEGORY = "\u0000null"
 
 
@@ -45,12 +46,7 @@ def cluster_users(affinity: DataFrame, k: int = 5, seed: int = 7, min_events: in
     empty is retried from another seed.
     """
     features, cols = category_features(affinity, min_events)
-    vectors = (
-        VectorAssembler(inputCols=cols, outputCol="features")
-        .transform(features)
-        .select("user_id", "features")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    vectors = kept(VectorAssembler(inputCols=cols, outputCol="features").transform(features).select("user_id", "features"))
     assigned = None
     for attempt in range(5):
         model = KMeans(k=k, seed=seed + attempt, maxIter=500, tol=0.0, featuresCol="features").fit(vectors)
