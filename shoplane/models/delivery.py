@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.functions.time import iso_weekday, utc_date
+from shoplane.session import kept
 
 CATEGORICAL = ["warehouse", "dest_region", "service", "carrier", "route", "weekday", "month"]
 
@@ -40,19 +40,20 @@ def shipment_features(shipments: DataFrame) -> DataFrame:
     )
 
 
-def delivery_model(seed: int = 7) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
-    )
+def delivery_features() -> Pipeline:
+    """Each category is one feature with its values as they are: trees split by sets of values."""
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     imputer = Imputer(inputCols=["weight_kg"], outputCols=["weight_kg_f"], strategy="median")
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["items", "weight_kg_f", "weight_missing"],
-        outputCol="features",
-    )
+    assembler = VectorAssembler(inputCols=[*indexer.getOutputCols(), "items", "weight_kg_f", "weight_missing"], outputCol="features")
+    return Pipeline(stages=[indexer, imputer, assembler])
+
+
+def fit_delivery_model(train: DataFrame, seed: int = 7) -> PipelineModel:
+    features = delivery_features().fit(train)
+    most_values = max(map(len, features.stages[0].labelsArray)) + 1  # and one for values that come later
     model = GBTRegressor(labelCol="days", featuresCol="features", maxDepth=5, maxIter=40, stepSize=0.2,
-                         seed=seed, lossType="absolute")
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, model])
+                         seed=seed, lossType="absolute", maxBins=max(32, most_values))
+    return PipelineModel([*features.stages, model.fit(features.transform(train))])
 
 
 def estimate_delivery(shipments: DataFrame, cutoff: dt.datetime) -> DataFrame:
@@ -62,12 +63,12 @@ def estimate_delivery(shipments: DataFrame, cutoff: dt.datetime) -> DataFrame:
     (fractional) days.
     """
     # Every stage of the pipeline fit reads the features; keep them once.
-    feats = shipment_features(shipments).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = kept(shipment_features(shipments))
     train = feats.where(
         (F.col("status") == "delivered") & F.col("delivered_at").isNotNull() & (F.col("ordered_at") < F.lit(cutoff))
     )
     todo = feats.where(F.col("ordered_at") >= F.lit(cutoff))
-    model = delivery_model().fit(train)
+    model = fit_delivery_model(train)
     scored = model.transform(todo)
     predicted_days = F.col("prediction").cast("double")
     arrival = F.timestamp_micros(

@@ -122,3 +122,22 @@ def test_best_items_equal_full_scoring(spark, block):
         assert np.allclose(row[got[u]], np.sort(row)[::-1][:5])
     few = recommend.best_items(frame(users[:3]), frame(items[:2]), 5, block)
     assert few.count() == 6
+
+
+def test_each_delivery_category_is_one_feature(spark):
+    """Made-up shipments of 40 warehouses; the time depends on the warehouse alone, also for more values than 32."""
+    from shoplane.models import delivery
+
+    at = F.timestamp_seconds(F.lit(1_735_689_600) + (F.col("id") % 50) * 86_400)
+    place = F.col("id") % 40
+    shipments = spark.range(2000).select(
+        F.col("id").alias("shipment_id"), F.col("id").alias("order_id"), at.alias("ordered_at"), F.lit("delivered").alias("status"),
+        F.timestamp_seconds(F.unix_seconds(at) + (1 + place % 2 * 4) * 86_400).alias("delivered_at"),
+        place.cast("string").alias("warehouse"), *[F.lit("x").alias(c) for c in ("dest_region", "service", "carrier")],
+        F.lit(1).alias("items"), F.lit(1.0).alias("weight_kg"),
+    )
+    features = delivery.shipment_features(shipments)
+    assert delivery.delivery_features().fit(features).transform(features).first()["features"].size == len(delivery.CATEGORICAL) + 3
+    est = delivery.estimate_delivery(shipments, dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc))
+    wrong = est.where(F.abs(F.col("predicted_days") - (1 + F.col("shipment_id") % 40 % 2 * 4)) > 0.5)
+    assert est.count() > 0 and wrong.count() == 0
