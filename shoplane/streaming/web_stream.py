@@ -22,6 +22,8 @@ from shoplane.streaming.common import ANY_AGE, AfterWrite, read_or_empty, run_to
 
 # Longest delay between an event and its delivery (4 days), plus a margin.
 DEDUP_DELAY = "5 days"
+#: How many tasks share the events of one date in a micro-batch.
+FILES_PER_DATE = 4
 
 
 def _arriving_events(spark: SparkSession, source: str, max_files_per_trigger: int) -> DataFrame:
@@ -47,8 +49,13 @@ def ingest_web_events_stream(
     trigger: str | None = None,
     max_files_per_trigger: int = 10,
 ):
-    """Write each event once, partitioned by its UTC event date."""
+    """Write each event once, partitioned by its UTC event date.
+
+    The events of a date go to a few tasks, so a micro-batch adds a few files to each date
+    and not one from every task.
+    """
     events = event_stream(spark, source, max_files_per_trigger).withColumn("event_date", utc_date("event_ts"))
+    events = events.repartition("event_date", F.pmod(F.xxhash64("event_id"), F.lit(FILES_PER_DATE)))
     writer = (
         events.writeStream.format("parquet")
         .option("path", out)

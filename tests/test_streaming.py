@@ -289,3 +289,15 @@ def test_daily_sales_work_out_an_unchanged_catalog_once(spark, tmp, uploads_path
     orders_stream.daily_sales_stream(spark, f"{tmp}/inbox", uploads_path, f"{tmp}/work", f"{tmp}/cp", max_files_per_trigger=1)
     assert [tuple(r) for r in orders_stream.read_daily_totals(spark, f"{tmp}/work").collect()] == [(dt.date(2024, 6, 1), 6, 6, 12.0)]
     assert len(made) == 1
+
+
+def test_web_events_of_a_date_share_few_files(spark, tmp):
+    """Made-up events: 400 page views of one day, in one micro-batch."""
+    at = F.timestamp_seconds(F.lit(1_735_689_600) + F.col("id"))
+    known = {"event_id": F.col("id"), "user_id": F.col("id") % 9, "session_id": F.lit("s"), "event_name": F.lit("page_view"), "event_ts": at, "received_at": at}
+    events = spark.range(400).select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in WEB_EVENTS])
+    events.write.parquet(f"{tmp}/inbox")
+    web_stream.ingest_web_events_stream(spark, f"{tmp}/inbox", f"{tmp}/events", f"{tmp}/checkpoint")
+    got = web_stream.read_web_events(spark, f"{tmp}/events")
+    assert got.count() == 400
+    assert len(spark.read.parquet(f"{tmp}/events").inputFiles()) <= web_stream.FILES_PER_DATE
