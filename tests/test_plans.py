@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from shoplane.operators import ingest
 from shoplane.plans import jobs, reports, sales
-from shoplane.sources import fact_table
+from shoplane.sources import fact_table, order_files
 
 
 def executed(df) -> str:
@@ -50,3 +51,11 @@ def test_fact_reads_prune_month_partitions(spark, folder, tmp):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_month" in plan
     assert rows.count() > 0
+
+
+def test_small_order_files_are_read_and_shuffled_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,product_id,quantity,created_date\n1,7,2,2024-01-01\n2,7,1,2024-01-02\n")
+    lines = ingest.distinct_lines(order_files.read_order_csv(spark, str(tmp_path)))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 1 and plan.count("Exchange hashpartitioning") == 1, plan
+    assert sorted((r.line_no, r.id) for r in lines.collect()) == [(1, "1"), (2, "2")]
