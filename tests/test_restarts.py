@@ -236,6 +236,24 @@ def test_compaction_keeps_rows_and_then_rests(spark, tmp, rows_per_file):
     assert jobs.compact_fact_table(spark, table, rows_per_file) is None
 
 
+def test_one_write_of_many_loads_leaves_few_files(spark, tmp):
+    """Made-up rows of 20 loads in one month, written by several tasks."""
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    rows = spark.range(2000).selectExpr(
+        "DATE'2024-01-05' AS order_created_date", "id AS order_id", "id % 97 AS product_id", "'Mug' AS product_name",
+        "1L AS quantity", "10D AS total_price", "concat('L', id % 20) AS load_id",
+    )
+    spark.conf.set(merge, False)
+    try:
+        fact_table.write_facts(rows, tmp)
+    finally:
+        spark.conf.unset(merge)
+    fact_table.commit_load(rows.select(F.col("load_id").alias("src_file"), "load_id").distinct(), tmp)
+    (month,) = fact_table.month_files(spark, tmp).collect()
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert month.n_rows == 2000 and 20 <= month.n_files <= 20 + slices
+
+
 def test_totals_follow_loads_and_repairs(spark, two_months, tmp):
     refresh = lambda: product_totals.refresh_product_totals(spark, two_months, f"{tmp}/totals")
     totals = lambda: sorted((str(r.month), r.n_orders, r.total_revenue) for r in product_totals.read_product_totals(spark, f"{tmp}/totals").collect())
